@@ -140,3 +140,34 @@ SELECT n.id, CASE WHEN n.id IN (SELECT start FROM cyc) THEN NULL ELSE t.s END::B
        CASE WHEN n.id IN (SELECT start FROM cyc) THEN NULL ELSE t.v END::DECIMAL(38,2) AS subtree_revenue
 FROM n LEFT JOIN t USING (id)
 """
+
+SNAPSHOT_DIFF_ACCOUNTS_SQL = """
+WITH RECURSIVE
+p AS (SELECT DISTINCT ON (page_id) page_id, fetched_at, body FROM query_pages WHERE object_name = 'Account'),
+ok AS (SELECT * FROM p WHERE json_valid(body) AND json_type(body, '$.records') = 'ARRAY'),
+idx AS (SELECT page_id, fetched_at, body, unnest(range(json_array_length(body, '$.records')::BIGINT)) AS i FROM ok),
+r AS (SELECT page_id, fetched_at, i AS record_index, json_extract(body, '$.records[' || i || ']') AS rec FROM idx),
+d AS (SELECT page_id, fetched_at, record_index, json_extract_string(rec, '$.Id') AS id,
+             json_extract_string(rec, '$.Name') AS name, json_extract_string(rec, '$.Industry') AS industry,
+             (CASE WHEN json_type(rec, '$.AnnualRevenue') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract_string(rec, '$.AnnualRevenue')
+                   WHEN json_type(rec, '$.AnnualRevenue') = 'VARCHAR' AND regexp_matches(trim(json_extract_string(rec, '$.AnnualRevenue')), '^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$')
+                   THEN trim(json_extract_string(rec, '$.AnnualRevenue')) END)::DECIMAL(18,2) AS annual_revenue,
+             CASE WHEN json_type(rec, '$.NumberOfEmployees') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(rec, '$.NumberOfEmployees')::BIGINT END AS number_of_employees,
+             CASE WHEN json_type(rec, '$.IsDeleted') = 'BOOLEAN' THEN json_extract(rec, '$.IsDeleted')::BOOLEAN END AS is_deleted
+      FROM r),
+s AS (SELECT id, arg_max({'name': name, 'industry': industry, 'annual_revenue': annual_revenue,
+                          'number_of_employees': number_of_employees, 'is_deleted': is_deleted},
+                         (fetched_at, page_id, record_index)) AS v
+      FROM d WHERE id IS NOT NULL GROUP BY id),
+j AS (SELECT coalesce(s.id, a.id) AS id, s.id IS NOT NULL AS in_s, a.id IS NOT NULL AS in_c,
+             list_filter(['name', 'industry', 'annual_revenue', 'number_of_employees', 'is_deleted'], lambda f:
+               CASE f WHEN 'name' THEN s.v.name IS DISTINCT FROM a.name
+                      WHEN 'industry' THEN s.v.industry IS DISTINCT FROM a.industry
+                      WHEN 'annual_revenue' THEN s.v.annual_revenue IS DISTINCT FROM a.annual_revenue
+                      WHEN 'number_of_employees' THEN s.v.number_of_employees IS DISTINCT FROM a.number_of_employees
+                      ELSE s.v.is_deleted IS DISTINCT FROM a.is_deleted END) AS diffs
+      FROM s FULL JOIN accounts a ON s.id = a.id)
+SELECT id, CASE WHEN NOT in_s THEN 'new' WHEN NOT in_c THEN 'removed' WHEN len(diffs) > 0 THEN 'changed' ELSE 'unchanged' END AS status,
+       CASE WHEN in_s AND in_c AND len(diffs) > 0 THEN diffs ELSE []::VARCHAR[] END AS changed_fields
+FROM j
+"""
