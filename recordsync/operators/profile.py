@@ -48,9 +48,19 @@ def field_profile(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column, a HyperLogLog++ estimate of distinct non-null values."""
-    row = df.agg(*[F.approx_count_distinct(c, rsd).cast("bigint").alias(c) for c in df.columns])
-    return row.unpivot([], df.columns, "column_name", "approx_distinct")
+    """Per column, a HyperLogLog++ estimate of distinct non-null values.
+
+    Columns are stacked so each column keeps one sketch in its own group; the
+    sketches merge map-side, so only a few kilobytes per column are shuffled.
+    """
+    spark = df.sparkSession
+    sketches = _stacked(df).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct")
+    )
+    names = spark.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
+    return names.join(F.broadcast(sketches), "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
+    )
 
 
 def top_keys(df: DataFrame, key: str, k: int = 10) -> DataFrame:
