@@ -106,9 +106,14 @@ def new_id_width(spec: LoadSpec) -> int:
 
 
 def sequence_input(data: DataFrame, order_by: list[str], drop: list[str] | None = None) -> DataFrame:
-    """Number the input records 0.. in ``order_by`` order and drop ordering-only columns."""
+    """Number the input records 0.. in ``order_by`` order and drop ordering-only columns.
+
+    The numbered input is cut from its lineage with ``checkpoint()`` (written
+    to the shared checkpoint folder), so the numbering shuffle runs once and
+    every later action of the load sees exactly the same rows.
+    """
     seq = with_row_seq(data, order_by)
-    return seq.drop(*(drop or []))
+    return seq.drop(*(drop or [])).checkpoint()
 
 
 def check_input(target: DataFrame, records: DataFrame, spec: LoadSpec) -> list[str]:
@@ -357,7 +362,7 @@ def retry(
     failed = previous.failures.select(F.col("row_seq").alias("original_row_seq"), "original_record.*")
     if repair is not None:
         failed = repair(failed)
-    seq = with_row_seq(failed, ["original_row_seq"])
+    seq = with_row_seq(failed, ["original_row_seq"]).checkpoint()
     keep = seq.drop("original_row_seq")
     ledger = build_ledger(previous.target, keep, spec)
     origin = seq.select("row_seq", "original_row_seq")

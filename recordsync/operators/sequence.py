@@ -14,9 +14,33 @@ import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 
+_QUANTILE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                   T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _bucket_edges(df: DataFrame, column: str, buckets: int) -> list:
+    """Sorted distinct bucket edges of ``column``: approximate quantiles for
+    numbers and times, a bounded sample (about 100 rows per bucket) otherwise."""
+    lead = F.col(column)
+    if isinstance(df.schema[column].dataType, _QUANTILE_TYPES):
+        levels = [i / buckets for i in range(1, buckets)]
+        q = df.agg(F.percentile_approx(lead, levels, 10_000).alias("q")).first()["q"]
+        return sorted({v for v in (q or []) if v is not None})
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, 100.0 * buckets / total)
+    sample = sorted(r[0] for r in df.select(lead).where(lead.isNotNull()).sample(fraction, seed=17).collect())
+    if not sample:
+        return []
+    step = len(sample) / buckets
+    return sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
+
+
 def with_row_seq(
     df: DataFrame,
     order_by: list[str],
@@ -33,11 +57,7 @@ def with_row_seq(
     tie_breaks = [c for c in df.columns if c not in order_by]
     order_cols = [F.col(c).asc_nulls_first() for c in order_by + tie_breaks]
 
-    edges: list = []
-    if buckets > 1:
-        levels = [i / buckets for i in range(1, buckets)]
-        q = df.agg(F.percentile_approx(lead, levels, 10_000).alias("q")).first()["q"]
-        edges = sorted(set(q)) if q else []
+    edges = _bucket_edges(df, order_by[0], buckets) if buckets > 1 else []
     if edges:
         bucket = sum((F.when(lead >= F.lit(e), 1).otherwise(0) for e in edges[1:]), F.when(lead >= F.lit(edges[0]), 1).otherwise(0))
         bucket = F.coalesce(bucket, F.lit(0))

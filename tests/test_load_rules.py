@@ -111,3 +111,10 @@ def test_incremental_two_runs_equal_one(spark, small):
     first = extracts.incremental_extract(spark, small, run_id="inc-case")
     second = extracts.incremental_extract(spark, small, run_id="inc-case")
     assert first.count() > 0 and second.count() == 0
+
+
+def test_row_seq_on_text_order(spark):
+    # made-up keys; text ordering takes the sampled-edge path
+    df = spark.createDataFrame([(f"k{i:04d}", i) for i in range(500)], "o string, x int")
+    seq = with_row_seq(df, ["o"], buckets=5).collect()
+    assert all(r.row_seq == r.x for r in seq)
