@@ -182,18 +182,14 @@ class RestartableExtract:
         return self.read(spark, labelled.schema, done)
 
     def read(self, spark, schema: T.StructType, done: dict[int, str]) -> DataFrame:
+        """Every completed range in one read; ``range_id`` comes from the folder names."""
         paths = [f"{self.out_dir}/data/range_id={k}/attempt={a}" for k, a in sorted(done.items())]
-        data_schema = T.StructType([f for f in schema.fields if f.name != "range_id"])
-        parts = [
-            spark.read.schema(data_schema).parquet(p).withColumn("range_id", F.lit(k).cast("int"))
-            for (k, _), p in zip(sorted(done.items()), paths)
-        ]
-        if not parts:
+        if not paths:
             return spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select(*schema.fieldNames())
+        data = T.StructType([f for f in schema.fields if f.name != "range_id"])
+        df = spark.read.schema(data).parquet(*paths)
+        range_id = F.regexp_extract(F.col("_metadata.file_path"), r"/range_id=(\d+)/", 1).cast("int")
+        return df.withColumn("range_id", range_id).select(*schema.fieldNames())
 
 
 class IncrementalExtract:

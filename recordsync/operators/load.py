@@ -305,6 +305,7 @@ def restartable_load(
     out_dir: str,
     batches_per_commit: int = 1,
     max_commits: int | None = None,
+    max_groups: int = 256,
 ) -> LoadResult | None:
     """A load whose ledger is persisted batch by batch and resumes after a stop.
 
@@ -313,23 +314,30 @@ def restartable_load(
     writes the others again in full.  New ids depend only on ``load_id`` and
     ``row_seq``, so every run produces the same ledger.  ``max_commits`` bounds
     the work of one call (``None`` until the load is complete).
+
+    The ledger is computed once and cut from its lineage with ``checkpoint()``;
+    each commit then filters that copy.  Batches are grouped so that a load has
+    at most ``max_groups`` commits, which bounds the rescans on huge inputs.
     """
     spec.validate()
     if batches_per_commit < 1:
         raise ValueError("batches_per_commit must be positive")
     spark = target.sparkSession
-    ledger = build_ledger(target, records, spec)
     n_batches = records.agg(F.max("row_seq")).first()[0]
     n_batches = 0 if n_batches is None else n_batches // spec.batch_size + 1
+    batches_per_commit = max(batches_per_commit, -(-n_batches // max_groups))
     groups = range(0, n_batches, batches_per_commit)
     done = {}
     for name in workspace.list_names(spark, f"{out_dir}/_committed"):
         if name.startswith("first_batch=") and not name.endswith(".tmp"):
             done[int(name.split("=", 1)[1])] = workspace.read_text(spark, f"{out_dir}/_committed/{name}")
     commits = 0
+    ledger = None
     for first in groups:
         if first in done:
             continue
+        if ledger is None:
+            ledger = build_ledger(target, records, spec).checkpoint()
         if max_commits is not None and commits >= max_commits:
             return None
         attempt = uuid.uuid4().hex
@@ -338,11 +346,12 @@ def restartable_load(
         workspace.write_text(spark, f"{out_dir}/_committed/first_batch={first}", attempt)
         done[first] = attempt
         commits += 1
+    schema = build_ledger(target, records, spec).schema
     paths = [f"{out_dir}/ledger/first_batch={b}/attempt={a}" for b, a in sorted(done.items())]
     if paths:
-        written = spark.read.schema(ledger.schema).parquet(*paths)
+        written = spark.read.schema(schema).parquet(*paths)
     else:
-        written = spark.createDataFrame([], ledger.schema)
+        written = spark.createDataFrame([], schema)
     return _finish(target, written, spec, out_dir)
 
 
