@@ -271,6 +271,23 @@ def batch_stats(ledger: DataFrame) -> DataFrame:
     )
 
 
+def failure_messages(ledger: DataFrame) -> DataFrame:
+    """Failed records per operation and single message, with each message's share.
+
+    A record failing for two reasons counts once under each.
+    """
+    failed = ledger.where(~F.coalesce(F.col("success"), F.lit(False)))
+    per_op = failed.groupBy("operation").agg(F.count(F.lit(1)).alias("_failures"))
+    messages = (
+        failed.select("operation", F.explode(F.split("error_message", "; ")).alias("message"))
+        .groupBy("operation", "message")
+        .agg(F.count(F.lit(1)).alias("failed_records"))
+    )
+    return messages.join(per_op, "operation").select(
+        "operation", "message", "failed_records", (F.col("failed_records") / F.col("_failures")).alias("share")
+    )
+
+
 def _read_back(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

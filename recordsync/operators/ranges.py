@@ -286,7 +286,7 @@ def predicate_text(plan: RangePlan, k: int, field_name: str | None = None) -> st
         return ""
     text = " AND ".join(parts)
     if k == 0:
-        text = f"({text} OR {name} = null)"
+        text = f"{text} OR {name} = null"
     return f"({text})"
 
 

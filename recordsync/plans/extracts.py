@@ -314,3 +314,31 @@ INCREMENTAL_EXTRACT_SQL = """
 SELECT id, name, is_deleted, last_modified_date, system_modstamp FROM accounts
 WHERE system_modstamp > TIMESTAMPTZ '2026-10-01 00:00:00+00'
 """
+
+
+def range_predicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The filter text of each of ten created_date ranges of accounts, as sent to a
+    remote source (field named as the service spells it), with the range bounds."""
+    accounts = read_table(spark, folder, "accounts").select("created_date")
+    plan = R.plan_ranges(accounts, "created_date", 10)
+    texts = spark.createDataFrame(
+        [(k, R.predicate_text(plan, k, "CreatedDate")) for k in range(plan.num_ranges)], "range_id int, predicate string"
+    )
+    return R.edges_frame(spark, plan).join(texts, "range_id").orderBy("range_id")
+
+
+RANGE_PREDICATES_SQL = """
+WITH b AS (SELECT epoch_us(min(created_date)) AS lo, epoch_us(max(created_date)) AS hi FROM accounts),
+e AS (SELECT i, (lo + (hi - lo) * i // 10) - (lo + (hi - lo) * i // 10) % 1000000 AS us FROM b, range(1, 10) t(i) WHERE lo IS NOT NULL),
+x AS (SELECT ids.i AS range_id,
+             to_timestamp((SELECT us FROM e WHERE e.i = ids.i) // 1000000) AS range_start,
+             to_timestamp((SELECT us FROM e WHERE e.i = ids.i + 1) // 1000000) AS range_end
+      FROM range(0, CASE WHEN (SELECT count(*) FROM e) = 0 THEN 1 ELSE 10 END) ids(i))
+SELECT range_id::INTEGER AS range_id, range_start, range_end,
+       CASE WHEN range_start IS NULL AND range_end IS NULL THEN ''
+            WHEN range_start IS NULL THEN '(CreatedDate < ' || strftime(range_end AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '.000Z OR CreatedDate = null)'
+            WHEN range_end IS NULL THEN '(CreatedDate >= ' || strftime(range_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '.000Z)'
+            ELSE '(CreatedDate >= ' || strftime(range_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '.000Z AND CreatedDate < '
+                 || strftime(range_end AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '.000Z)' END AS predicate
+FROM x
+"""

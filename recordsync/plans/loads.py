@@ -262,3 +262,24 @@ SELECT row_seq, original_row_seq, row_seq // 10000 AS batch_id, 'upsert' AS oper
        rec AS original_record, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS created_date
 FROM s
 """
+
+
+def load_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why change-feed records fail in each load: failed records per operation and
+    message, with the message's share of that operation's failures."""
+    parts = []
+    for op, ledger in zip(L.OPERATIONS, _lazy_ledgers(spark, folder)):
+        parts.append(L.failure_messages(ledger))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+LOAD_FAILURE_REASONS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (WITH f AS (SELECT operation, unnest(string_split(error_message, '; ')) AS message FROM ({sql}) WHERE NOT success),
+           n AS (SELECT count(*) AS total FROM ({sql}) WHERE NOT success)
+      SELECT operation, message, count(*)::BIGINT AS failed_records, count(*) / any_value(n.total) AS share
+      FROM f, n GROUP BY operation, message)"""
+    for sql in [LOAD_ACCOUNTS_INSERT_LEDGER_SQL, LOAD_ACCOUNTS_UPDATE_LEDGER_SQL, LOAD_ACCOUNTS_UPSERT_LEDGER_SQL]
+)

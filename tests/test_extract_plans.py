@@ -23,6 +23,7 @@ CASES = [
     (P.extract_restart, P.EXTRACT_RESTART_SQL),
     (P.extract_activities_partitioned, P.EXTRACT_ACTIVITIES_PARTITIONED_SQL),
     (P.incremental_extract, P.INCREMENTAL_EXTRACT_SQL),
+    (P.range_predicates, P.RANGE_PREDICATES_SQL),
 ]
 
 
