@@ -97,6 +97,19 @@ def _with_range_id(schema: T.StructType | None) -> T.StructType | None:
     return T.StructType(list(schema.fields) + [T.StructField("range_id", T.IntegerType(), False)])
 
 
+def union_slices(slices: list[DataFrame]) -> DataFrame:
+    """Concatenate separately extracted slices, keeping duplicates.
+
+    Columns are matched by name; a column missing from a slice is null there.
+    """
+    if not slices:
+        raise ValueError("no slices to union")
+    out = slices[0]
+    for s in slices[1:]:
+        out = out.unionByName(s, allowMissingColumns=True)
+    return out
+
+
 def export_parquet(df: DataFrame, path: str, partition_by: str | None = "range_id") -> DataFrame:
     """Write ``df`` to ``path`` as Parquet, one sub-folder per range, and read it back.
 

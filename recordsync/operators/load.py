@@ -372,6 +372,36 @@ def restartable_load(
     return _finish(target, written, spec, out_dir)
 
 
+def load_data(
+    target: DataFrame,
+    data,
+    spec: LoadSpec,
+    out_dir: str,
+    order_by: list[str] | None = None,
+    schema=None,
+) -> LoadResult:
+    """Load a DataFrame or a list of field-to-value dicts into ``target``.
+
+    Arguments are validated before any work.  Records are numbered in
+    ``order_by`` order (default: the key, then the other columns); a list
+    enters through ``createDataFrame`` with ``schema`` (default: the target's
+    columns the records name), so nothing is inferred from values.
+    """
+    spec.validate()
+    spark = target.sparkSession
+    if isinstance(data, list):
+        names = sorted({k for row in data for k in row})
+        extra = [n for n in names if n not in target.columns]
+        if extra:
+            raise ValueError(f"input columns the target lacks: {extra}")
+        if schema is None:
+            schema = T.StructType([f for f in target.schema.fields if f.name in names])
+        data = spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields) for row in data], schema)
+    order = order_by or ([spec.key] if spec.key in data.columns else data.columns[:1])
+    records = sequence_input(data, order)
+    return load(target, records, spec, out_dir)
+
+
 def retry(
     previous: LoadResult,
     spec: LoadSpec,
