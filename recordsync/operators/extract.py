@@ -111,17 +111,33 @@ def union_slices(slices: list[DataFrame]) -> DataFrame:
 
 
 def export_parquet(df: DataFrame, path: str, partition_by: str | None = "range_id") -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet, one sub-folder per range, and read it back.
+    """Write ``df`` under ``path`` as Parquet, one sub-folder per range, and read it back.
 
-    A re-run replaces the folder's content.  The read-back uses the written
-    schema, so column types survive the round trip.
+    Each run writes a new version folder and then advances a numbered pointer
+    in ``path/_versions``; :func:`read_export` reads only the version the
+    pointer names, so a re-run replaces what readers see without deleting
+    anything.  The read-back uses the written schema, so column types survive.
     """
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
-    return back.select(*df.columns)
+    writer.parquet(f"{path}/version={version}")
+    pointers = [n for n in workspace.list_names(spark, f"{path}/_versions") if n.isdigit()]
+    seq = max((int(n) for n in pointers), default=0) + 1
+    workspace.write_text(spark, f"{path}/_versions/{seq:012d}", version)
+    return read_export(spark, path, df.schema)
+
+
+def read_export(spark, path: str, schema: T.StructType) -> DataFrame:
+    """The current version of an export written by :func:`export_parquet`."""
+    pointers = [n for n in workspace.list_names(spark, f"{path}/_versions") if n.isdigit()]
+    if not pointers:
+        return spark.createDataFrame([], schema)
+    version = workspace.read_text(spark, f"{path}/_versions/{max(pointers)}").strip()
+    back = spark.read.schema(schema).parquet(f"{path}/version={version}")
+    return back.select(*schema.fieldNames())
 
 
 class RestartableExtract:

@@ -45,3 +45,12 @@ def test_load_data_from_list(spark, scratch):
     assert (summary.total_records, summary.successful_records, summary.failed_records) == (3, 2, 1)
     names = {r.id: r.name for r in res.target.collect()}
     assert names["a"] == "A2" and len(names) == 2
+
+
+def test_export_rerun_replaces_what_readers_see(spark, scratch):
+    path = os.path.join(scratch, "export")
+    first = spark.createDataFrame([(1, 0), (2, 1)], "id int, range_id int")
+    second = spark.createDataFrame([(3, 1)], "id int, range_id int")
+    assert sorted(r.id for r in X.export_parquet(first, path).collect()) == [1, 2]
+    assert sorted(r.id for r in X.export_parquet(second, path).collect()) == [3]
+    assert [r.id for r in X.read_export(spark, path, second.schema).collect()] == [3]
