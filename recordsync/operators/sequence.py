@@ -1,44 +1,71 @@
-"""Global row numbers without a single-task window.
-
-An unpartitioned ``row_number()`` moves every row into one task.  Here rows are
-cut into buckets by approximate quantiles of the first ordering column, each
-bucket is numbered by its own window, and the bucket's offset (the rows in all
-earlier buckets, from one small grouped count) is added.  Only the bucket edges
-and counts reach the driver.  Ties are broken by the remaining columns, so the
-numbering is the same on every evaluation.
+"""Global row numbers without a single-task window, even under heavy repeats.
+
+An unpartitioned ``row_number()`` moves every row into one task, and a
+bucketed window still does when one value holds a large share of the rows.
+So:
+
+1. identical rows are collapsed first with a multiplicity ``_n`` (a grouped
+   count with map-side combining, so a huge group of copies shrinks to one row
+   per partition before any shuffle);
+2. the sort key is the ordering columns, then a 64-bit hash of the other
+   columns, then the other columns themselves, so ties break the same way on
+   every run;
+3. bucket edges are key prefixes ``(order columns, hash)`` from a bounded sample
+   (about 100 rows per bucket) and a row's bucket is the number of edges at or
+   below its prefix, which keeps buckets in key order;
+4. each bucket is numbered by a running sum of ``_n`` in its own window and the
+   bucket's offset (from one small grouped sum) is added;
+5. copies are regenerated: rows repeated at most ``chunk`` times expand in
+   place, and larger groups are first cut into chunk descriptors that are
+   spread over tasks, so no task generates more than ``chunk`` rows of a group.
+
+Only the sample of key prefixes and the per-bucket sums reach the driver.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+_HASH = "_rs_hash"
+_N = "_rs_n"
+_BUCKET = "_rs_bucket"
+_START = "_rs_start"
 
-_QUANTILE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-                   T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
+def _sort_key(value):
+    """Python ordering matching Spark's ascending, nulls-first, binary order."""
+    return tuple((v is not None, v) for v in value)
 
-def _bucket_edges(df: DataFrame, column: str, buckets: int) -> list:
-    """Sorted distinct bucket edges of ``column``: approximate quantiles for
-    numbers and times, a bounded sample (about 100 rows per bucket) otherwise."""
-    lead = F.col(column)
-    if isinstance(df.schema[column].dataType, _QUANTILE_TYPES):
-        levels = [i / buckets for i in range(1, buckets)]
-        q = df.agg(F.percentile_approx(lead, levels, 10_000).alias("q")).first()["q"]
-        return sorted({v for v in (q or []) if v is not None})
-    total = df.count()
-    if total == 0:
+
+def _edges(prefixes: DataFrame, key_cols: list[str], buckets: int) -> list[tuple]:
+    total = prefixes.count()
+    if total == 0 or buckets <= 1:
         return []
     fraction = min(1.0, 100.0 * buckets / total)
-    sample = sorted(r[0] for r in df.select(lead).where(lead.isNotNull()).sample(fraction, seed=17).collect())
+    sample = sorted((tuple(r) for r in prefixes.sample(fraction, seed=17).collect()), key=_sort_key)
     if not sample:
         return []
     step = len(sample) / buckets
-    return sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
+    picked = [sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)]
+    out = []
+    for e in picked:
+        if not out or _sort_key(e) != _sort_key(out[-1]):
+            out.append(e)
+    return out
+
+
+def _bucket_of(prefix: Column, edges: list[tuple], dtypes: list) -> Column:
+    if not edges:
+        return F.lit(0)
+    terms = []
+    for e in edges:
+        lit = F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(e, dtypes))])
+        terms.append(F.when(prefix >= lit, 1).otherwise(0))
+    return sum(terms[1:], terms[0])
 
 
 def with_row_seq(
@@ -46,6 +73,7 @@ def with_row_seq(
     order_by: list[str],
     name: str = "row_seq",
     buckets: int | None = None,
+    chunk: int = 100_000,
 ) -> DataFrame:
     """``df`` with a 0-based ``name`` column giving each row's position in ``order_by`` order."""
     if not order_by:
@@ -53,19 +81,40 @@ def with_row_seq(
     spark = df.sparkSession
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    lead = F.col(order_by[0])
-    tie_breaks = [c for c in df.columns if c not in order_by]
-    order_cols = [F.col(c).asc_nulls_first() for c in order_by + tie_breaks]
-
-    edges = _bucket_edges(df, order_by[0], buckets) if buckets > 1 else []
-    if edges:
-        bucket = sum((F.when(lead >= F.lit(e), 1).otherwise(0) for e in edges[1:]), F.when(lead >= F.lit(edges[0]), 1).otherwise(0))
-        bucket = F.coalesce(bucket, F.lit(0))
-    else:
-        bucket = F.lit(0)
-    keyed = df.withColumn("_bucket", bucket.cast("int"))
-    counts = {r["_bucket"]: r["n"] for r in keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets = list(itertools.accumulate([counts.get(b, 0) for b in range(len(edges) + 1)], initial=0))[:-1]
-    offset = F.element_at(F.array(*[F.lit(int(o)) for o in offsets]), F.col("_bucket") + 1)
-    w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return keyed.withColumn(name, (offset + F.row_number().over(w) - 1).cast("bigint")).drop("_bucket")
+    rest = [c for c in df.columns if c not in order_by]
+    collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_N))
+    row_hash = F.xxhash64(*[F.col(c) for c in rest]) if rest else F.lit(0).cast("bigint")
+    keyed = collapsed.withColumn(_HASH, row_hash)
+
+    key_cols = order_by + [_HASH]
+    dtypes = [keyed.schema[c].dataType for c in key_cols]
+    edges = _edges(keyed.select(*key_cols), key_cols, buckets)
+    prefix = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(key_cols)])
+    keyed = keyed.withColumn(_BUCKET, _bucket_of(prefix, edges, dtypes).cast("int"))
+
+    sums = {r[_BUCKET]: r["w"] for r in keyed.groupBy(_BUCKET).agg(F.sum(_N).alias("w")).collect()}
+    n_buckets = len(edges) + 1
+    offsets = list(itertools.accumulate([sums.get(b, 0) for b in range(n_buckets)], initial=0))[:-1]
+    offset = F.element_at(F.array(*[F.lit(int(o)) for o in offsets]), F.col(_BUCKET) + 1)
+    order_cols = [F.col(c).asc_nulls_first() for c in key_cols + rest]
+    w = Window.partitionBy(_BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started = keyed.withColumn(_START, offset + F.sum(_N).over(w) - F.col(_N))
+
+    zero = F.lit(0).cast("bigint")
+    light = (
+        started.where(F.col(_N) <= chunk)
+        .select(*df.columns, _START, F.explode(F.sequence(zero, F.col(_N) - 1)).alias("_i"))
+        .select(*df.columns, (F.col(_START) + F.col("_i")).alias(name))
+    )
+    pieces = started.where(F.col(_N) > chunk).select(
+        *df.columns, _START, _N, F.explode(F.sequence(zero, F.floor((F.col(_N) - 1) / chunk).cast("bigint"))).alias("_j")
+    )
+    spread = pieces.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))), "_j", _START)
+    first = F.col(_START) + F.col("_j") * chunk
+    length = F.least(F.lit(chunk).cast("bigint"), F.col(_N) - F.col("_j") * chunk)
+    heavy = (
+        spread.select(*df.columns, first.alias("_first"), F.explode(F.sequence(zero, length - 1)).alias("_i"))
+        .select(*df.columns, (F.col("_first") + F.col("_i")).alias(name))
+    )
+    return light.unionByName(heavy).withColumn(name, F.col(name).cast("bigint"))
+

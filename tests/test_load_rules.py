@@ -118,3 +118,15 @@ def test_row_seq_on_text_order(spark):
     df = spark.createDataFrame([(f"k{i:04d}", i) for i in range(500)], "o string, x int")
     seq = with_row_seq(df, ["o"], buckets=5).collect()
     assert all(r.row_seq == r.x for r in seq)
+
+
+def test_row_seq_with_a_huge_group_of_copies(spark):
+    # made-up feed: one delivery repeated many times among ordinary rows
+    hot = spark.range(0, 2500).select(F.lit(7).cast("bigint").alias("o"), F.lit("same").alias("v"))
+    cold = spark.range(0, 300).select((F.col("id") * 3).alias("o"), F.col("id").cast("string").alias("v"))
+    seq = with_row_seq(hot.unionByName(cold), ["o"], buckets=4, chunk=100)
+    rows = seq.collect()
+    assert sorted(r.row_seq for r in rows) == list(range(2800))
+    hot_seqs = sorted(r.row_seq for r in rows if r.o == 7 and r.v == "same")
+    assert hot_seqs == list(range(hot_seqs[0], hot_seqs[0] + 2500))
+    assert hot_seqs[0] == len([r for r in rows if r.o < 7])
