@@ -237,6 +237,7 @@ class LoadResult:
     ledger: DataFrame
     target: DataFrame
     out_dir: str
+    spec: LoadSpec | None = None
 
     @property
     def successes(self) -> DataFrame:
@@ -312,7 +313,7 @@ def _finish(target: DataFrame, ledger: DataFrame, spec: LoadSpec, out_dir: str)
         check_new_ids(target, ledger, spec.key)
     new_target = apply_ledger(target, ledger, spec.operation, spec.key)
     new_target.write.mode("errorifexists").parquet(f"{out_dir}/target")
-    return LoadResult(ledger, _read_back(spark, f"{out_dir}/target", new_target.schema), out_dir)
+    return LoadResult(ledger, _read_back(spark, f"{out_dir}/target", new_target.schema), out_dir, spec)
 
 
 def restartable_load(
@@ -404,17 +405,24 @@ def load_data(
 
 def retry(
     previous: LoadResult,
-    spec: LoadSpec,
+    spec: LoadSpec | None,
     out_dir: str,
     repair=None,
 ) -> LoadResult:
     """Load the failed records of ``previous`` once more against its target.
 
+    With ``spec`` None the retry repeats the original load's verb, key, checks
+    and batch size as the next attempt.
+
     Records keep their original values unless ``repair`` (a function from
     DataFrame to DataFrame over the record columns) changes them.  The retry
     ledger reports only the retried records, numbered from 0 in their original
     order, with ``original_row_seq`` kept.
     """
+    if spec is None:
+        if previous.spec is None:
+            raise ValueError("the previous load carries no spec; pass one")
+        spec = dataclasses.replace(previous.spec, attempt=previous.spec.attempt + 1)
     failed = previous.failures.select(F.col("row_seq").alias("original_row_seq"), "original_record.*")
     if repair is not None:
         failed = repair(failed)

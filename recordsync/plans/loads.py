@@ -165,7 +165,7 @@ def load_retry_with_repair(spark: SparkSession, folder: str) -> DataFrame:
     return L.retry(first, spec, out, repair=repair_from_target(first.target)).ledger
 
 
-# Reference SQL ----------------------------------------------------------------
+# Result SQL: each job's result stated for DuckDB; the tests compare the two
 
 _SEQ = """
 seq AS (SELECT (row_number() OVER (ORDER BY change_id) - 1)::BIGINT AS row_seq,

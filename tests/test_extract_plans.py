@@ -1,4 +1,4 @@
-"""Extract and range jobs against their reference SQL, plus fixture counts."""
+"""Extract and range jobs against the SQL that states their results."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small, job, sql):
+def test_matches_result_sql(spark, small, job, sql):
     assert_same(job(spark, small), duck(small), sql)
 
 

@@ -1,4 +1,4 @@
-"""Load jobs of the change feed against their reference SQL."""
+"""Load jobs of the change feed against their result SQL."""
 
 from __future__ import annotations
 
@@ -23,5 +23,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small, job, sql):
+def test_matches_result_sql(spark, small, job, sql):
     assert_same(job(spark, small), duck(small), sql)

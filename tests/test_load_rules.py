@@ -130,3 +130,12 @@ def test_row_seq_with_a_huge_group_of_copies(spark):
     hot_seqs = sorted(r.row_seq for r in rows if r.o == 7 and r.v == "same")
     assert hot_seqs == list(range(hot_seqs[0], hot_seqs[0] + 2500))
     assert hot_seqs[0] == len([r for r in rows if r.o < 7])
+
+
+def test_retry_defaults_to_the_original_verb(spark, scratch):
+    rows = [(0, "a", "", 1.0), (1, "q", "Q", 2.0)]
+    first = L.load(_target(spark), _records(spark, rows), _spec("update"), os.path.join(scratch, "first"))
+    again = L.retry(first, None, os.path.join(scratch, "again"),
+                    repair=lambda df: df.withColumn("name", F.lit("fixed")))
+    got = [(r.row_seq, r.original_row_seq, r.operation, r.attempt, r.success, r.error_message) for r in again.ledger.collect()]
+    assert sorted(got) == [(0, 0, "update", 2, True, None), (1, 1, "update", 2, False, "Id not found")]

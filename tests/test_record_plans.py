@@ -1,4 +1,4 @@
-"""Record decoding jobs against reference SQL and brute-force Python."""
+"""Record decoding jobs against result SQL and brute-force Python."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_result_sql(spark, scale, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, folder), duck(folder), sql)
 
