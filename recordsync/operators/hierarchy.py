@@ -77,8 +77,10 @@ def subtree_totals(
     key: str = "id",
     parent: str = "parent_id",
     total_type: str = "decimal(38,2)",
+    total_name: str | None = None,
 ) -> DataFrame:
-    """``id, subtree_size, subtree_<value>`` for acyclic nodes; null for cyclic ones."""
+    """``id, subtree_size, <total_name>`` (default ``subtree_<value>``) for acyclic
+    nodes; null for cyclic ones."""
     acyclic = walk.where(~F.col("is_cyclic")).select("id", "depth")
     max_depth = acyclic.agg(F.max("depth")).first()[0] or 0
     links = _parents(nodes, key, parent)
@@ -106,5 +108,5 @@ def subtree_totals(
             .checkpoint()
         )
         reach *= 2
-    totals = state.select("id", F.col("s").alias("subtree_size"), F.col("t").alias(f"subtree_{value}"))
+    totals = state.select("id", F.col("s").alias("subtree_size"), F.col("t").alias(total_name or f"subtree_{value}"))
     return walk.select("id").join(totals, "id", "left")

@@ -73,7 +73,7 @@ def hierarchy_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's subtree size and annual revenue over itself and all descendants."""
     accounts = read_table(spark, folder, "accounts").select("id", "parent_id", "annual_revenue")
     walk = H.walk_to_roots(accounts)
-    return H.subtree_totals(accounts, walk, "annual_revenue")
+    return H.subtree_totals(accounts, walk, "annual_revenue", total_name="subtree_revenue")
 
 
 ORPHAN_CONTACTS_SQL = """
