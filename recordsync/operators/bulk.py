@@ -165,3 +165,30 @@ __all__ = [
     "NO_RESPONSE", "COUNT_MISMATCH", "TRANSIENT_CODES", "batch_stats", "batch_status", "build_ledger",
     "distinct_responses", "failure_reasons", "job_summary", "outcome_rows", "retry_set",
 ]
+
+
+def final_status(ledger: DataFrame) -> DataFrame:
+    """Each distinct record sent (object and payload) with its sends and latest result.
+
+    Retry jobs resend a record's payload unchanged, so all sends of one record
+    share ``(object_name, payload)``; the latest send is the one with the
+    greatest ``(attempt, request_id)``.  ``recovered`` marks records whose first
+    send failed and whose latest send succeeded.
+    """
+    latest = F.struct("attempt", "request_id")
+    grouped = ledger.groupBy("object_name", F.col("original_record").alias("payload")).agg(
+        F.count(F.lit(1)).alias("sends"),
+        F.min_by(F.struct("request_id", "success"), latest).alias("first"),
+        F.max_by(F.struct("request_id", "attempt", "success", "error_message"), latest).alias("last"),
+    )
+    return grouped.select(
+        "object_name",
+        "payload",
+        "sends",
+        F.col("first.request_id").alias("first_request_id"),
+        F.col("last.request_id").alias("final_request_id"),
+        F.col("last.attempt").alias("final_attempt"),
+        F.col("last.success").alias("final_success"),
+        F.col("last.error_message").alias("final_error_message"),
+        (~F.col("first.success") & F.col("last.success")).alias("recovered"),
+    )
