@@ -19,7 +19,10 @@ So:
    place, and larger groups are first cut into chunk descriptors that are
    spread over tasks, so no task generates more than ``chunk`` rows of a group.
 
-Only the sample of key prefixes and the per-bucket sums reach the driver.
+Only the sample of key prefixes and the per-bucket sums reach the driver.  On
+the bucketed path the collapsed rows are checkpointed once
+(``spark.checkpoint.dir``), so the collapsing shuffle runs a single time
+however many passes read it.
 """
 
 from __future__ import annotations
@@ -74,8 +77,13 @@ def with_row_seq(
     name: str = "row_seq",
     buckets: int | None = None,
     chunk: int = 100_000,
+    small_rows: int = 1_000_000,
 ) -> DataFrame:
-    """``df`` with a 0-based ``name`` column giving each row's position in ``order_by`` order."""
+    """``df`` with a 0-based ``name`` column giving each row's position in ``order_by`` order.
+
+    Inputs of at most ``small_rows`` distinct rows are numbered in one bucket,
+    which saves the sampling and bucket-sum passes.
+    """
     if not order_by:
         raise ValueError("order_by must name at least one column")
     spark = df.sparkSession
@@ -85,17 +93,23 @@ def with_row_seq(
     collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_N))
     row_hash = F.xxhash64(*[F.col(c) for c in rest]) if rest else F.lit(0).cast("bigint")
     keyed = collapsed.withColumn(_HASH, row_hash)
-
     key_cols = order_by + [_HASH]
     dtypes = [keyed.schema[c].dataType for c in key_cols]
-    edges = _edges(keyed.select(*key_cols), key_cols, buckets)
+    edges = []
+    if buckets > 1 and df.count() > small_rows:
+        # The collapsed rows feed the sample, the bucket sums and the numbering;
+        # checkpointing them once keeps the collapsing shuffle to a single pass.
+        keyed = keyed.checkpoint()
+        edges = _edges(keyed.select(*key_cols), key_cols, buckets)
     prefix = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(key_cols)])
     keyed = keyed.withColumn(_BUCKET, _bucket_of(prefix, edges, dtypes).cast("int"))
 
-    sums = {r[_BUCKET]: r["w"] for r in keyed.groupBy(_BUCKET).agg(F.sum(_N).alias("w")).collect()}
-    n_buckets = len(edges) + 1
-    offsets = list(itertools.accumulate([sums.get(b, 0) for b in range(n_buckets)], initial=0))[:-1]
-    offset = F.element_at(F.array(*[F.lit(int(o)) for o in offsets]), F.col(_BUCKET) + 1)
+    if edges:
+        sums = {r[_BUCKET]: r["w"] for r in keyed.groupBy(_BUCKET).agg(F.sum(_N).alias("w")).collect()}
+        offsets = list(itertools.accumulate([sums.get(b, 0) for b in range(len(edges) + 1)], initial=0))[:-1]
+        offset = F.element_at(F.array(*[F.lit(int(o)) for o in offsets]), F.col(_BUCKET) + 1)
+    else:
+        offset = F.lit(0).cast("bigint")
     order_cols = [F.col(c).asc_nulls_first() for c in key_cols + rest]
     w = Window.partitionBy(_BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     started = keyed.withColumn(_START, offset + F.sum(_N).over(w) - F.col(_N))
