@@ -92,3 +92,14 @@ def snapshot_diff(snapshot: DataFrame, current: DataFrame, fields: list[str], ke
     return with_diffs.withColumn("status", status).select(
         key, "status", F.when(F.col("status") == "changed", F.col("_d")).otherwise(empty).alias("changed_fields")
     )
+
+
+def load_gate(children: DataFrame, parents: DataFrame, fk: str, key: str = "id") -> DataFrame:
+    """Children with a load ``status``: 'loadable', 'missing_parent' or 'deleted_parent'.
+
+    A child without a parent reference is loadable; one whose parent is missing
+    or deleted is held back, so a child load never points at a dead parent.
+    """
+    held = orphan_children(children, parents, fk, key).select(key, F.col("reason").alias("_reason"))
+    status = F.when(F.col("_reason").isNull(), F.lit("loadable")).otherwise(F.concat(F.col("_reason"), F.lit("_parent")))
+    return children.join(held, key, "left").select(*children.columns, status.alias("status"))

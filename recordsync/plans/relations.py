@@ -171,3 +171,24 @@ SELECT id, CASE WHEN NOT in_s THEN 'new' WHEN NOT in_c THEN 'removed' WHEN len(d
        CASE WHEN in_s AND in_c AND len(diffs) > 0 THEN diffs ELSE []::VARCHAR[] END AS changed_fields
 FROM j
 """
+
+
+def contact_load_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts split into loadable ones and ones held back because their parent
+    account is missing or deleted; both sets are written as load input."""
+    contacts = read_table(spark, folder, "contacts").select("id", "account_id", "first_name", "last_name", "email")
+    gated = RL.load_gate(contacts, read_table(spark, folder, "accounts"), "account_id")
+    out = workspace.run_dir(spark, "contact_load_gate")
+    gated.write.mode("errorifexists").parquet(f"{out}/gated")
+    written = spark.read.schema(gated.schema).parquet(f"{out}/gated")
+    written.where("status = 'loadable'").drop("status").write.parquet(f"{out}/loadable")
+    written.where("status <> 'loadable'").write.parquet(f"{out}/held")
+    return written
+
+
+CONTACT_LOAD_GATE_SQL = """
+SELECT c.id, c.account_id, c.first_name, c.last_name, c.email,
+       CASE WHEN c.account_id IS NULL THEN 'loadable' WHEN a.id IS NULL THEN 'missing_parent'
+            WHEN a.is_deleted THEN 'deleted_parent' ELSE 'loadable' END AS status
+FROM contacts c LEFT JOIN accounts a ON c.account_id = a.id
+"""

@@ -27,6 +27,8 @@ CASES = [
     (RE.denormalized_contact_export, RE.DENORMALIZED_CONTACT_EXPORT_SQL),
     (RE.account_hierarchy_roots, RE.ACCOUNT_HIERARCHY_ROOTS_SQL),
     (RE.hierarchy_revenue_rollup, RE.HIERARCHY_REVENUE_ROLLUP_SQL),
+    (RE.snapshot_diff_accounts, RE.SNAPSHOT_DIFF_ACCOUNTS_SQL),
+    (RE.contact_load_gate, RE.CONTACT_LOAD_GATE_SQL),
 ]
 
 
