@@ -131,7 +131,7 @@ def check_input(target: DataFrame, records: DataFrame, spec: LoadSpec) -> list[s
 
 
 def build_ledger(target: DataFrame, records: DataFrame, spec: LoadSpec) -> DataFrame:
-    """One ledger row per input record (lazy; persist it with :func:`write_ledger`)."""
+    """One ledger row per input record (lazy; :func:`load` writes it once)."""
     supplied = check_input(target, records, spec)
     key = spec.key
     has_key = key in supplied
@@ -223,8 +223,14 @@ def apply_ledger(target: DataFrame, ledger: DataFrame, operation: str, key: str
 
 def check_new_ids(target: DataFrame, ledger: DataFrame, key: str = "id") -> None:
     """Raise if a created id collides with an existing key or another input key."""
-    created = ledger.where(F.col("success") & F.col("original_record").getField(key).isNull()).select(F.col("record_id").alias(key))
-    given = ledger.where(F.col("original_record").getField(key).isNotNull()).select(F.col("original_record").getField(key).alias(key))
+    supplied = [f.name for f in ledger.schema["original_record"].dataType.fields]
+    if key not in supplied:
+        created = ledger.where(F.col("success")).select(F.col("record_id").alias(key))
+        given = target.select(key).limit(0)
+    else:
+        given_key = F.col("original_record").getField(key)
+        created = ledger.where(F.col("success") & given_key.isNull()).select(F.col("record_id").alias(key))
+        given = ledger.where(given_key.isNotNull()).select(given_key.alias(key))
     clash = created.join(target.select(key).unionByName(given), key, "left_semi").limit(1).count()
     if clash:
         raise RuntimeError("a generated id collides with an existing id; choose another load_id")

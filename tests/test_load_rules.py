@@ -139,3 +139,11 @@ def test_retry_defaults_to_the_original_verb(spark, scratch):
                     repair=lambda df: df.withColumn("name", F.lit("fixed")))
     got = [(r.row_seq, r.original_row_seq, r.operation, r.attempt, r.success, r.error_message) for r in again.ledger.collect()]
     assert sorted(got) == [(0, 0, "update", 2, True, None), (1, 1, "update", 2, False, "Id not found")]
+
+
+def test_insert_without_key_column_creates_every_valid_record(spark, scratch):
+    recs = L.sequence_input(spark.createDataFrame([(0, "X"), (1, " ")], "o int, name string"), ["o"], drop=["o"])
+    res = L.load(_target(spark), recs, _spec("insert"), os.path.join(scratch, "nokey"))
+    got = sorted((r.row_seq, r.success, r.record_id is not None) for r in res.ledger.collect())
+    assert got == [(0, True, True), (1, False, False)]
+    assert res.target.count() == 3
