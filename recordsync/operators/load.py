@@ -318,8 +318,11 @@ def _finish(target: DataFrame, ledger: DataFrame, spec: LoadSpec, out_dir: str)
     if spec.operation != "update":
         check_new_ids(target, ledger, spec.key)
     new_target = apply_ledger(target, ledger, spec.operation, spec.key)
-    new_target.write.mode("errorifexists").parquet(f"{out_dir}/target")
-    return LoadResult(ledger, _read_back(spark, f"{out_dir}/target", new_target.schema), out_dir, spec)
+    # The target is derived from the written ledger, so deriving it again (say,
+    # when a finished restartable load is called once more) gives the same rows.
+    path = f"{out_dir}/target/run={uuid.uuid4().hex}"
+    new_target.write.mode("errorifexists").parquet(path)
+    return LoadResult(ledger, _read_back(spark, path, new_target.schema), out_dir, spec)
 
 
 def restartable_load(

@@ -16,6 +16,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,8 +85,10 @@ def changes_upsert_stream(spark: SparkSession, folder: str, work_dir: str, max_f
     run_to_end(stream.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
     valid = sink.read(spark, "valid", schema).drop("epoch")
     target, _ = C.sync_upsert(accounts, valid)
-    target.write.mode("errorifexists").parquet(f"{work_dir}/target")
-    return spark.read.schema(target.schema).parquet(f"{work_dir}/target")
+    # Every run (including a resumed one) writes the target it ends with to its own folder.
+    out = f"{work_dir}/target/run={uuid.uuid4().hex}"
+    target.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(target.schema).parquet(out)
 
 
 def decode_pages_stream(spark: SparkSession, folder: str, work_dir: str, max_files_per_trigger: int | None = None,

@@ -97,6 +97,8 @@ def test_restart_resumes_without_repeats(spark, small):
     assert [(r.row_seq, r.success, r.record_id, r.error_message) for r in got] == \
            [(r.row_seq, r.success, r.record_id, r.error_message) for r in want]
     assert {r.batch_id for r in got} == set(range(5))
+    again = loads.load_restart(spark, small, run_id=run, batch_size=200)
+    assert again.count() == done.count()
 
 
 def test_extract_restart_keeps_written_ranges(spark, small):

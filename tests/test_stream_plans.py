@@ -56,3 +56,16 @@ def test_pages_stream_equals_batch(spark, small, scratch):
     folder = _split(spark, small, scratch, "query_pages", "fetched_at", parts=3)
     got = S.decode_pages_stream(spark, folder, os.path.join(scratch, "work"), max_files_per_trigger=1)
     _same(got, records.decode_account_pages(spark, small))
+
+
+def test_stream_resumes_when_more_files_arrive(spark, small, scratch):
+    src = spark.read.parquet(os.path.join(small, "account_changes.parquet"))
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(small, "accounts.parquet")).write.parquet(os.path.join(folder, "accounts.parquet"))
+    feed = os.path.join(folder, "account_changes.parquet")
+    src.where("change_id % 2 = 0").write.parquet(feed)
+    work = os.path.join(scratch, "work")
+    S.changes_upsert_stream(spark, folder, work, max_files_per_trigger=1)
+    src.where("change_id % 2 = 1").write.mode("append").parquet(feed)
+    resumed = S.changes_upsert_stream(spark, folder, work, max_files_per_trigger=1)
+    _same(resumed, changes.sync_latest_changes_upsert(spark, small))
