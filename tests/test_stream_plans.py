@@ -69,3 +69,32 @@ def test_stream_resumes_when_more_files_arrive(spark, small, scratch):
     src.where("change_id % 2 = 1").write.mode("append").parquet(feed)
     resumed = S.changes_upsert_stream(spark, folder, work, max_files_per_trigger=1)
     _same(resumed, changes.sync_latest_changes_upsert(spark, small))
+
+
+def test_activity_counts_resume_with_new_files(spark, small, scratch):
+    folder = os.path.join(scratch, "tables")
+    acts = spark.read.parquet(os.path.join(small, "activities.parquet"))
+    path = os.path.join(folder, "activities.parquet")
+    acts.where("created_date < timestamp'2025-01-01 00:00:00'").write.parquet(path)
+    work = os.path.join(scratch, "work")
+    S.activity_daily_counts(spark, folder, work, max_files_per_trigger=1)
+    acts.where("NOT (created_date < timestamp'2025-01-01 00:00:00')").write.mode("append").parquet(path)
+    resumed = S.activity_daily_counts(spark, folder, work, max_files_per_trigger=1)
+    assert_same(resumed, duck(small), streams.STREAM_ACTIVITY_DAILY_COUNTS_SQL)
+
+
+def test_bulk_stream_applies_a_late_repeat_once(spark, small, scratch):
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(small, "bulk_requests.parquet")).write.parquet(os.path.join(folder, "bulk_requests.parquet"))
+    outcomes = spark.read.parquet(os.path.join(small, "bulk_outcomes.parquet"))
+    first_key = outcomes.select("job_id", "batch_no").orderBy("job_id", "batch_no").first()
+    late = (outcomes["job_id"] == first_key.job_id) & (outcomes["batch_no"] == first_key.batch_no)
+    path = os.path.join(folder, "bulk_outcomes.parquet")
+    outcomes.where(~late).write.parquet(path)
+    work = os.path.join(scratch, "work")
+    S.bulk_ledger_stream(spark, folder, work, max_files_per_trigger=1)
+    # the late batch arrives, together with a second copy of an already applied response
+    seen = outcomes.where(~late).orderBy("job_id", "batch_no").limit(1)
+    outcomes.where(late).unionByName(seen).write.mode("append").parquet(path)
+    resumed = S.bulk_ledger_stream(spark, folder, work, max_files_per_trigger=1)
+    _same(resumed.select(*bulk.LEDGER_COLUMNS), bulk.bulk_ledger(spark, small))
