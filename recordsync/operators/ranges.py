@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The capital letters A to Z in order; the text range rule steps through them.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 KINDS = ("timestamp", "timestamp_ntz", "date", "number", "string")
 
