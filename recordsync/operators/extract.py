@@ -3,7 +3,9 @@
 * :func:`extract` selects fields under a filter with a declared schema.
 * :func:`extract_partitioned` labels every row with its range of a field, with
   bounds taken after the filter, so the union of the ranges is the extract.
-* :func:`export_parquet` writes an extract as Parquet split by range.
+* :func:`union_slices` concatenates separately extracted slices.
+* :func:`export_parquet` writes an extract as Parquet split by range, each run
+  a new version behind a pointer (:func:`read_export` reads the current one).
 * :class:`RestartableExtract` writes an extract range by range and resumes a
   stopped run without writing any range twice.
 * :class:`IncrementalExtract` extracts rows changed after a stored watermark.
