@@ -1,9 +1,11 @@
 """Removing the ``attributes`` envelope from raw records at every depth.
 
-Spark has no built-in that drops a member by name from arbitrary nested JSON,
-so this one step is a vectorised pandas UDF over record texts.  Numbers are
-kept as their exact decimal text and strings are re-escaped; member order and
-white space are not preserved.
+Spark has no built-in that drops a member by name from arbitrary nested JSON.
+Envelopes are flat objects of scalar members, so on compact JSON text a JVM
+regular expression removes them; only a record in which an ``attributes``
+member survives (a nested or non-object envelope) goes to a vectorised pandas
+UDF, which parses it and removes the member at every depth.  Numbers keep their
+exact decimal text; member order and white space are not preserved.
 """
 
 from __future__ import annotations
@@ -12,11 +14,23 @@ import decimal
 import json
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordsync import workspace
+
+# The UDF runs on executors; ship this module's code with it.
+workspace.ship_by_value(__name__)
+
 ENVELOPE = "attributes"
 
+_STRING = r'"(?:[^"\\]|\\.)*"'
+_SCALAR = r"(?:" + _STRING + r"|null|true|false|-?[0-9][0-9.eE+-]*)"
+_MEMBER = _STRING + ":" + _SCALAR
+_FLAT_OBJECT = r"\{(?:" + _MEMBER + r"(?:," + _MEMBER + r")*)?\}"
+_KEY = '"' + ENVELOPE + '":'
+
 
 def _strip(value):
     if isinstance(value, dict):
@@ -58,3 +72,15 @@ def strip_envelope_text(text: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def strip_envelope_json(texts: pd.Series) -> pd.Series:
     return texts.map(strip_envelope_text)
+
+
+def strip_envelope(text: Column) -> Column:
+    """Compact record JSON with every ``attributes`` member removed.
+
+    Flat envelopes are removed in the JVM; the Python helper receives text only
+    for records where an envelope member survives, and null otherwise.
+    """
+    after_first = F.regexp_replace(text, "," + _KEY + _FLAT_OBJECT, "")
+    fast = F.regexp_replace(after_first, _KEY + _FLAT_OBJECT + ",?", "")
+    leftover = fast.contains(_KEY)
+    return F.coalesce(strip_envelope_json(F.when(leftover, text)), F.when(~leftover, fast))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordsync import workspace
 from recordsync.operators.load import OPERATIONS
 
 OUTCOME_SCHEMA = T.StructType([
@@ -37,6 +38,8 @@ OUTCOME_SCHEMA = T.StructType([
 
 COUNT_MISMATCH = "Outcome count mismatch"
 
+# The batch function runs on executors; ship this module's code with it.
+workspace.ship_by_value(__name__)
 
 def _message(errors) -> str:
     return "; ".join((e or {}).get("message") or "Unknown error" for e in (errors or []))

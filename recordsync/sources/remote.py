@@ -24,8 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from recordsync import workspace
 from recordsync.operators import ranges as R
 
+# The range function runs on executors; ship this module's code with it.
+workspace.ship_by_value(__name__)
+
 
 def _edge_value(edge, kind: str):
     if edge is None:

@@ -9,8 +9,10 @@ missing the caller must provide one.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -98,3 +100,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(conf)
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when Spark ships them.
+
+    Code that runs on executors (pandas UDFs, ``mapInArrow`` and
+    ``applyInArrow`` functions) would otherwise be pickled as a reference to
+    its module, which executors can import only when the package is installed
+    there.  By value, the code travels with the task.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

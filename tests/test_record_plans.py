@@ -88,3 +88,25 @@ def test_format_ignores_session_zone(spark, small):
         assert_same(P.format_timestamps(spark, small), duck(small), P.FORMAT_TIMESTAMPS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_strip_envelope_fast_and_fallback_paths(spark):
+    from pyspark.sql import functions as F
+
+    from recordsync.functions.envelope import strip_envelope
+
+    # made-up records: flat envelopes (JVM path), a nested and a null envelope (Python path)
+    docs = [
+        '{"attributes":{"type":"A","url":"/x"},"Id":"1","O":{"Name":"n","attributes":{"type":"U"}}}',
+        '{"L":[{"attributes":{"type":"C"},"Id":"2"},{"Id":"3","attributes":{}}],"N":null,"V":1.50}',
+        '{"Id":"4","attributes":{"type":"A","meta":{"deep":true}}}',
+        '{"Id":"5","attributes":null,"S":"say \\"attributes\\":{} here"}',
+    ]
+    df = spark.createDataFrame([(d,) for d in docs], "d string").select(F.to_json(F.parse_json("d")).alias("t"))
+    got = [json.loads(r[0], parse_float=decimal.Decimal) for r in df.select(strip_envelope(F.col("t"))).collect()]
+    assert got == [
+        {"Id": "1", "O": {"Name": "n"}},
+        {"L": [{"Id": "2"}, {"Id": "3"}], "N": None, "V": decimal.Decimal("1.50")},
+        {"Id": "4"},
+        {"Id": "5", "S": 'say "attributes":{} here'},
+    ]
