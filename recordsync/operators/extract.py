@@ -146,8 +146,9 @@ class RestartableExtract:
     """A partitioned extract written range by range into ``out_dir``.
 
     The first run records the range plan in ``_plan.json``; later runs reuse it
-    even if the source has changed since.  Each range is written to a fresh
-    attempt folder and then marked complete in ``_done/``.  A restart skips
+    even if the source has changed since.  Ranges are written to a fresh
+    attempt folder (split by ``range_id``) and then marked complete in
+    ``_done/``.  A restart skips
     completed ranges and writes any other range again in full; folders of cut-off
     attempts are never read.
     """
@@ -186,35 +187,50 @@ class RestartableExtract:
         where=None,
         schema: T.StructType | None = None,
         max_ranges: int | None = None,
+        ranges_per_job: int = 1,
     ) -> DataFrame | None:
         """Write the ranges not yet complete; return the full extract when all are.
 
         ``max_ranges`` bounds how many ranges this call writes, so a long
         extract can be spread over several runs; it returns ``None`` while
-        ranges remain.
+        ranges remain.  ``ranges_per_job`` ranges are written by one scan of
+        the source (split by ``range_id``) and then marked complete together;
+        the default of one range per job gives the finest restart points,
+        larger values save source scans on big extracts.
         """
         spark = source.sparkSession
         base = extract(source, None, where)
         plan = self.plan(spark, base, partition_field, num_partitions)
         labelled, _ = extract_partitioned(source, partition_field, num_partitions, fields, where, schema, plan=plan)
+        if ranges_per_job < 1:
+            raise ValueError("ranges_per_job must be positive")
         done = self.completed(spark)
+        pending = [k for k in range(plan.num_ranges) if k not in done]
         written = 0
-        for k in range(plan.num_ranges):
-            if k in done:
-                continue
-            if max_ranges is not None and written >= max_ranges:
+        while pending:
+            room = len(pending) if max_ranges is None else max_ranges - written
+            if room <= 0:
                 return None
+            group, pending = pending[: min(ranges_per_job, room)], pending[min(ranges_per_job, room):]
             attempt = uuid.uuid4().hex
-            part = labelled.where(R.range_filter(plan, k, include_nulls=True)).drop("range_id")
-            part.write.mode("errorifexists").parquet(f"{self.out_dir}/data/range_id={k}/attempt={attempt}")
-            workspace.write_text(spark, self._done_path(k), attempt)
-            done[k] = attempt
-            written += 1
+            cond = R.range_filter(plan, group[0], include_nulls=True)
+            for k in group[1:]:
+                cond = cond | R.range_filter(plan, k, include_nulls=True)
+            part = labelled.where(cond)
+            part.write.mode("errorifexists").partitionBy("range_id").parquet(f"{self.out_dir}/data/attempt={attempt}")
+            for k in group:
+                workspace.write_text(spark, self._done_path(k), attempt)
+                done[k] = attempt
+            written += len(group)
         return self.read(spark, labelled.schema, done)
 
     def read(self, spark, schema: T.StructType, done: dict[int, str]) -> DataFrame:
-        """Every completed range in one read; ``range_id`` comes from the folder names."""
-        paths = [f"{self.out_dir}/data/range_id={k}/attempt={a}" for k, a in sorted(done.items())]
+        """Every completed range in one read; ``range_id`` comes from the folder names.
+
+        An empty range writes no folder, so only existing folders are read.
+        """
+        paths = [f"{self.out_dir}/data/attempt={a}/range_id={k}" for k, a in sorted(done.items())]
+        paths = [p for p in paths if workspace.path_exists(spark, p)]
         if not paths:
             return spark.createDataFrame([], schema)
         data = T.StructType([f for f in schema.fields if f.name != "range_id"])

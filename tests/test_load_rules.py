@@ -149,3 +149,17 @@ def test_insert_without_key_column_creates_every_valid_record(spark, scratch):
     got = sorted((r.row_seq, r.success, r.record_id is not None) for r in res.ledger.collect())
     assert got == [(0, True, True), (1, False, False)]
     assert res.target.count() == 3
+
+
+def test_extract_restart_with_several_ranges_per_job(spark, small):
+    from recordsync.operators import extract as X
+    from recordsync.sources.tables import read_table
+    from recordsync import workspace
+
+    job = X.RestartableExtract(workspace.run_dir(spark, "extract-restart-groups"))
+    accounts = read_table(spark, small, "accounts")
+    assert job.run(accounts, "created_date", 10, extracts.ACCOUNT_FIELDS, extracts.HOT_ACCOUNTS,
+                   max_ranges=4, ranges_per_job=3) is None
+    done = job.run(accounts, "created_date", 10, extracts.ACCOUNT_FIELDS, extracts.HOT_ACCOUNTS, ranges_per_job=3)
+    want = extracts.extract_accounts_partitioned(spark, small)
+    assert sorted(map(tuple, done.collect())) == sorted(map(tuple, want.select(*done.columns).collect()))
