@@ -221,8 +221,13 @@ def apply_ledger(target: DataFrame, ledger: DataFrame, operation: str, key: str
     return existing.unionByName(new_rows)
 
 
-def check_new_ids(target: DataFrame, ledger: DataFrame, key: str = "id") -> None:
-    """Raise if a created id collides with an existing key or another input key."""
+def check_new_ids(target: DataFrame, ledger: DataFrame, key: str = "id", stem: str | None = None) -> None:
+    """Raise if a created id collides with an existing key or another input key.
+
+    Created ids all start with the load's ``stem``, so only keys with that
+    start can collide; filtering by it first (a pushed-down ``startswith`` on
+    the target scan) keeps the check from shuffling the whole target.
+    """
     supplied = [f.name for f in ledger.schema["original_record"].dataType.fields]
     if key not in supplied:
         created = ledger.where(F.col("success")).select(F.col("record_id").alias(key))
@@ -231,7 +236,10 @@ def check_new_ids(target: DataFrame, ledger: DataFrame, key: str = "id") -> None
         given_key = F.col("original_record").getField(key)
         created = ledger.where(F.col("success") & given_key.isNull()).select(F.col("record_id").alias(key))
         given = ledger.where(given_key.isNotNull()).select(given_key.alias(key))
-    clash = created.join(target.select(key).unionByName(given), key, "left_semi").limit(1).count()
+    existing = target.select(key).unionByName(given)
+    if stem:
+        existing = existing.where(F.col(key).startswith(stem))
+    clash = created.join(existing, key, "left_semi").limit(1).count()
     if clash:
         raise RuntimeError("a generated id collides with an existing id; choose another load_id")
 
@@ -316,7 +324,7 @@ def load(
 def _finish(target: DataFrame, ledger: DataFrame, spec: LoadSpec, out_dir: str) -> LoadResult:
     spark = target.sparkSession
     if spec.operation != "update":
-        check_new_ids(target, ledger, spec.key)
+        check_new_ids(target, ledger, spec.key, new_id_stem(spec))
     new_target = apply_ledger(target, ledger, spec.operation, spec.key)
     # The target is derived from the written ledger, so deriving it again (say,
     # when a finished restartable load is called once more) gives the same rows.

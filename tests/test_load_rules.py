@@ -163,3 +163,12 @@ def test_extract_restart_with_several_ranges_per_job(spark, small):
     done = job.run(accounts, "created_date", 10, extracts.ACCOUNT_FIELDS, extracts.HOT_ACCOUNTS, ranges_per_job=3)
     want = extracts.extract_accounts_partitioned(spark, small)
     assert sorted(map(tuple, done.collect())) == sorted(map(tuple, want.select(*done.columns).collect()))
+
+
+def test_generated_id_collision_is_refused(spark, scratch):
+    spec = _spec("insert")
+    clash = L.new_id_stem(spec) + "0" * L.new_id_width(spec)
+    target = spark.createDataFrame([(clash, "X", 1.0, "x")], TARGET)
+    recs = _records(spark, [(0, None, "new", 1.0)])
+    with pytest.raises(RuntimeError):
+        L.load(target, recs, spec, os.path.join(scratch, "clash"))
