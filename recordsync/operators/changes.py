@@ -67,7 +67,25 @@ def apply_latest(accounts: DataFrame, latest: DataFrame, created: DataFrame, key
     return existing.unionByName(as_rows(unknown)).unionByName(as_rows(created))
 
 
-def new_ids_for(changes: DataFrame, prefix: str = "001", tag: str = "CHG", width: int = 18, key: str = "id") -> DataFrame:
+NEW_ID_PREFIX = "001"
+NEW_ID_TAG = "CHG"
+
+
+def check_new_ids(accounts: DataFrame, changes: DataFrame, key: str = "id") -> None:
+    """Raise if an id created for a null-id change equals an existing or supplied id.
+
+    Only ids that start like created ones can collide, so both sides are
+    filtered by that start first (a pushed-down ``startswith``).
+    """
+    stem = NEW_ID_PREFIX + NEW_ID_TAG
+    created = new_ids_for(changes, key=key).select(key)
+    taken = accounts.select(key).unionByName(changes.where(F.col(key).isNotNull()).select(key))
+    clash = created.join(taken.where(F.col(key).startswith(stem)), key, "left_semi").limit(1).count()
+    if clash:
+        raise RuntimeError("an id created for a new account equals an existing id")
+
+
+def new_ids_for(changes: DataFrame, prefix: str = NEW_ID_PREFIX, tag: str = NEW_ID_TAG, width: int = 18, key: str = "id") -> DataFrame:
     """Null-id changes with a new id from their ``change_id``: stable across replays."""
     digits = width - len(prefix) - len(tag)
     return changes.where(F.col(key).isNull()).withColumn(

@@ -38,7 +38,9 @@ def validate_changes_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def sync_latest_changes_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts with each id's latest valid change upserted; invalid changes quarantined."""
     accounts = read_table(spark, folder, "accounts")
-    target, quarantine = C.sync_upsert(accounts, read_table(spark, folder, "account_changes"))
+    feed = read_table(spark, folder, "account_changes")
+    C.check_new_ids(accounts, feed)
+    target, quarantine = C.sync_upsert(accounts, feed)
     out = workspace.run_dir(spark, "sync_latest_changes_upsert")
     quarantine.write.parquet(f"{out}/quarantine")
     return _write(spark, f"{out}/accounts", target)

@@ -84,6 +84,7 @@ def changes_upsert_stream(spark: SparkSession, folder: str, work_dir: str, max_f
 
     run_to_end(stream.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
     valid = sink.read(spark, "valid", schema).drop("epoch")
+    C.check_new_ids(accounts, valid)
     target, _ = C.sync_upsert(accounts, valid)
     # Every run (including a resumed one) writes the target it ends with to its own folder.
     out = f"{work_dir}/target/run={uuid.uuid4().hex}"
