@@ -78,7 +78,9 @@ def test_dates_and_sub_second_span(spark):
     t = spark.createDataFrame([(0, dt.datetime(2024, 1, 1, 0, 0, 0, 100, tzinfo=UTC)),
                                (1, dt.datetime(2024, 1, 1, 0, 0, 0, 900, tzinfo=UTC))], "k int, t timestamp")
     plan = R.plan_ranges(t, "t", 10)
-    assert sorted(_ids(t, plan)) == [0, 9] or set(_ids(t, plan)) <= set(range(10))
+    # every edge is cut down to the same whole second, below both values
+    assert set(plan.edges) == {1704067200 * 1_000_000}
+    assert _ids(t, plan) == [9, 9]
 
 
 def test_range_filter_partitions_non_null_rows(spark):
