@@ -136,6 +136,18 @@ def load_restart(spark: SparkSession, folder: str, run_id: str | None = None, ma
     return None if result is None else result.ledger
 
 
+def load_insert_restart(spark: SparkSession, folder: str, run_id: str | None = None, max_commits: int | None = None,
+                        batch_size: int = BATCH_SIZE) -> DataFrame | None:
+    """The insert load persisted batch by batch; created ids are the same on every run."""
+    accounts = read_table(spark, folder, "accounts")
+    records = change_records(spark, folder)
+    spec = change_spec("insert")
+    spec.batch_size = batch_size
+    out = workspace.run_dir(spark, "load_insert_restart", run_id)
+    result = L.restartable_load(accounts, records, spec, out, max_commits=max_commits)
+    return None if result is None else result.ledger
+
+
 def repair_from_target(target: DataFrame):
     """A repair for failed account records: a blank name takes the account's
     current name, and a negative revenue is dropped to null."""
@@ -247,6 +259,7 @@ LOAD_BATCH_STATS_SQL = " UNION ALL ".join(
 )
 
 LOAD_RESTART_SQL = LOAD_ACCOUNTS_UPSERT_LEDGER_SQL
+LOAD_INSERT_RESTART_SQL = LOAD_ACCOUNTS_INSERT_LEDGER_SQL
 
 LOAD_UPSERT_RETRY_SQL = f"""
 WITH f AS (SELECT row_seq AS original_row_seq, original_record AS rec FROM ({LOAD_ACCOUNTS_UPSERT_LEDGER_SQL}) WHERE NOT success),

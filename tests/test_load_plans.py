@@ -17,6 +17,7 @@ CASES = [
     (P.load_summary, P.LOAD_SUMMARY_SQL),
     (P.load_batch_stats, P.LOAD_BATCH_STATS_SQL),
     (P.load_restart, P.LOAD_RESTART_SQL),
+    (P.load_insert_restart, P.LOAD_INSERT_RESTART_SQL),
     (P.load_upsert_retry, P.LOAD_UPSERT_RETRY_SQL),
     (P.load_failure_reasons, P.LOAD_FAILURE_REASONS_SQL),
 ]

@@ -172,3 +172,13 @@ def test_generated_id_collision_is_refused(spark, scratch):
     recs = _records(spark, [(0, None, "new", 1.0)])
     with pytest.raises(RuntimeError):
         L.load(target, recs, spec, os.path.join(scratch, "clash"))
+
+
+def test_insert_restart_reproduces_created_ids(spark, small):
+    run = "insert-restart-case"
+    assert loads.load_insert_restart(spark, small, run_id=run, max_commits=1, batch_size=100) is None
+    done = loads.load_insert_restart(spark, small, run_id=run, batch_size=100)
+    full = loads.load_accounts_insert_ledger(spark, small)
+    got = sorted((r.row_seq, r.success, r.record_id) for r in done.collect())
+    want = sorted((r.row_seq, r.success, r.record_id) for r in full.collect())
+    assert got == want
