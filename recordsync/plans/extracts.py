@@ -342,3 +342,15 @@ SELECT range_id::INTEGER AS range_id, range_start, range_end,
                  || strftime(range_end AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '.000Z)' END AS predicate
 FROM x
 """
+
+
+def extract_activities_balanced(spark: SparkSession, folder: str) -> DataFrame:
+    """Live activities labelled with ten created_date ranges of nearly equal row
+    count (edges from approximate quantiles of the filtered rows), so that a hot
+    period or late arrivals do not make one range much larger than the others."""
+    acts = read_table(spark, folder, "activities")
+    live = X.extract(acts, None, ~F.col("is_deleted"))
+    plan = R.balanced_plan(live, "created_date", 10)
+    labelled, _ = X.extract_partitioned(acts, "created_date", 10, ["id", "what_id", "who_id", "created_date"],
+                                        ~F.col("is_deleted"), plan=plan)
+    return labelled

@@ -80,3 +80,18 @@ def test_balanced_ranges_within_bounds(spark, scale):
 def test_snapshot_diff_matches_sql(spark, scale):
     folder = _folder(scale)
     assert_same(RE.snapshot_diff_accounts(spark, folder), duck(folder), RE.SNAPSHOT_DIFF_ACCOUNTS_SQL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_balanced_extract_keeps_rows_and_balances(spark, scale):
+    folder = _folder(scale)
+    got = EX.extract_activities_balanced(spark, folder)
+    con = duck(folder)
+    live = con.execute("SELECT id FROM activities WHERE NOT is_deleted").fetchall()
+    rows = got.select("id", "range_id").collect()
+    assert sorted(r.id for r in rows) == sorted(r[0] for r in live)
+    n = len(live)
+    counts = {}
+    for r in rows:
+        counts[r.range_id] = counts.get(r.range_id, 0) + 1
+    assert max(counts.values()) <= n / 10 + 0.02 * n
