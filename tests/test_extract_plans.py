@@ -32,9 +32,10 @@ def test_matches_result_sql(spark, small, job, sql):
     assert_same(job(spark, small), duck(small), sql)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_jobs_on_odd_rows(spark, scale, job=None):
+def test_jobs_on_odd_rows(spark):
     import os
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duck(folder)
     for job, sql in CASES:
-        assert_same(job(spark, folder), duck(folder), sql)
+        assert_same(job(spark, folder), con, sql)
