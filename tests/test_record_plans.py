@@ -110,3 +110,26 @@ def test_strip_envelope_fast_and_fallback_paths(spark):
         {"Id": "4"},
         {"Id": "5", "S": 'say "attributes":{} here'},
     ]
+
+
+def test_invalid_pages_are_quarantined(spark):
+    from recordsync.sources import pages as PG
+
+    # made-up landed pages: a good one, a repeated copy, a truncated body and one without records
+    good = '{"totalSize":1,"done":true,"records":[{"attributes":{"type":"Account"},"Id":"001A","Name":"Acme",' \
+           '"AnnualRevenue":"12.345","NumberOfEmployees":7,"CreatedDate":"2024-01-01T00:00:07.5+0200","IsDeleted":false,' \
+           '"Owner":null}]}'
+    rows = [
+        (1, "Account", "q", dt.datetime(2026, 1, 1), good),
+        (1, "Account", "q", dt.datetime(2026, 1, 1), good),
+        (2, "Account", "q", dt.datetime(2026, 1, 1), '{"totalSize":3,"records":[{"Id":'),
+        (3, "Account", "q", dt.datetime(2026, 1, 1), '{"totalSize":0,"done":true}'),
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, object_name string, query_text string, fetched_at timestamp, body string")
+    decoded = PG.decode_accounts(PG.page_records(pages, "Account")).collect()
+    assert len(decoded) == 1
+    r = decoded[0]
+    assert (r.id, r.name, str(r.annual_revenue), r.number_of_employees, r.owner_name) == ("001A", "Acme", "12.35", 7, None)
+    assert r.created_date.astimezone(dt.timezone.utc) == dt.datetime(2023, 12, 31, 22, 0, 7, 500000, tzinfo=dt.timezone.utc)
+    quarantined = sorted(tuple(q) for q in PG.quarantined_pages(pages, "Account").select("page_id", "reason").collect())
+    assert quarantined == [(2, PG.INVALID_JSON), (3, PG.NO_RECORDS)]
