@@ -101,3 +101,19 @@ def sync_upsert(accounts: DataFrame, changes: DataFrame, key: str = "id") -> tup
     latest = latest_per_id(valid, key, count_name=None)
     created = new_ids_for(valid, key=key)
     return apply_latest(accounts, latest, created, key), quarantine
+
+
+def conflicts(changes: DataFrame, key: str = "id") -> DataFrame:
+    """Ids whose valid changes come from two or more source systems and carry
+    two or more different names: worth a review before a sync applies the latest.
+
+    One grouped aggregation per id (map-side combined); the set of source
+    systems is small by nature, so collecting it per id is bounded.
+    """
+    valid = reasons(dedupe(changes)).where(F.col("is_valid") & F.col(key).isNotNull())
+    per_id = valid.groupBy(key).agg(
+        F.count(F.lit(1)).alias("change_count"),
+        F.array_sort(F.collect_set("source_system")).alias("source_systems"),
+        F.count_distinct("name").alias("distinct_names"),
+    )
+    return per_id.where((F.size("source_systems") >= 2) & (F.col("distinct_names") >= 2))

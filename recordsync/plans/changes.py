@@ -90,3 +90,17 @@ SELECT '001CHG' || lpad(change_id::VARCHAR, 12, '0'), name, NULL, NULL, industry
        rating, NULL, NULL, NULL, NULL, NULL, NULL
 FROM v WHERE id IS NULL
 """
+
+
+def account_change_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts changed by several source systems with different names, to review before a sync."""
+    return C.conflicts(read_table(spark, folder, "account_changes"))
+
+
+ACCOUNT_CHANGE_CONFLICTS_SQL = f"""
+WITH {_DEDUPED},
+v AS (SELECT * FROM d WHERE id IS NOT NULL AND NOT (name IS NULL OR trim(name) = '') AND NOT coalesce(annual_revenue < 0, false)),
+g AS (SELECT id, count(*)::BIGINT AS change_count, list_sort(list(DISTINCT source_system)) AS source_systems,
+             count(DISTINCT name)::BIGINT AS distinct_names FROM v GROUP BY id)
+SELECT * FROM g WHERE len(source_systems) >= 2 AND distinct_names >= 2
+"""

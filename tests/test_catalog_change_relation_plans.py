@@ -20,6 +20,7 @@ CASES = [
     (CH.latest_change_per_account, CH.LATEST_CHANGE_PER_ACCOUNT_SQL),
     (CH.validate_changes_quarantine, CH.VALIDATE_CHANGES_QUARANTINE_SQL),
     (CH.sync_latest_changes_upsert, CH.SYNC_LATEST_CHANGES_UPSERT_SQL),
+    (CH.account_change_conflicts, CH.ACCOUNT_CHANGE_CONFLICTS_SQL),
     (RE.orphan_contacts, RE.ORPHAN_CONTACTS_SQL),
     (RE.contact_duplicate_emails, RE.CONTACT_DUPLICATE_EMAILS_SQL),
     (RE.activity_rollup, RE.ACTIVITY_ROLLUP_SQL),
