@@ -67,6 +67,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
     if not fs.rename(tmp, target):
+        # The temporary file was made by this call, so it is removed here.
+        fs.delete(tmp, False)
         raise RuntimeError(f"could not commit marker {path}")
 
 

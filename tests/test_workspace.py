@@ -26,6 +26,7 @@ def test_a_commit_marker_is_never_replaced(spark, scratch):
     with pytest.raises(Exception):
         workspace.write_text(spark, path, "y")
     assert workspace.read_text(spark, path) == "x"
+    assert [n for n in os.listdir(scratch) if n.endswith(".tmp")] == []
 
 
 def test_run_folders_live_under_the_shared_folder(spark):
