@@ -102,3 +102,15 @@ def test_every_row_in_exactly_one_range(spark, values, n):
     assert len(ids) == len(values)
     assert all(0 <= i < plan.num_ranges for i in ids)
     assert sum(r.row_count for r in R.range_table(df, plan).collect()) == len(values)
+
+
+def test_predicate_text_forms():
+    # made-up edges: a text edge with a quote, a date edge and a number edge
+    text = R.plan_from_edges("Name", "string", ["O'Neil"])
+    assert R.predicate_text(text, 0) == "(Name < 'O\\'Neil' OR Name = null)"
+    assert R.predicate_text(text, 1) == "(Name >= 'O\\'Neil')"
+    days = R.plan_from_edges("CloseDate", "date", [19723, 19733])
+    assert R.predicate_text(days, 1) == "(CloseDate >= 2024-01-01 AND CloseDate < 2024-01-11)"
+    nums = R.plan_from_edges("Amount", "number", [1.5])
+    assert R.predicate_text(nums, 1) == "(Amount >= 1.5)"
+    assert R.predicate_text(R.plan_from_edges("X", "number", []), 0) == ""
