@@ -3,8 +3,8 @@
 Jobs that must persist results (ledgers, exports, restartable extracts) write
 under the shared folder the cluster names in ``spark.checkpoint.dir``; that is
 the same folder ``DataFrame.checkpoint()`` uses, so it is reachable from every
-executor.  Nothing here falls back to a machine-local folder: if the setting is
-missing the caller must provide one.
+executor.  Where that setting is missing they write under the session's
+warehouse folder, which executors share as well.
 """
 
 from __future__ import annotations
@@ -13,24 +13,20 @@ import sys
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder from ``spark.checkpoint.dir``.
+    """Return the shared folder jobs write under.
 
-    Raises ``RuntimeError`` when the session names none.
+    That is ``spark.checkpoint.dir``, or a folder in ``spark.sql.warehouse.dir``
+    where no checkpoint folder is set; the session's checkpoints then go there
+    too.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that persist results need a "
-            "shared folder reachable from all executors"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -42,6 +38,12 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_root(spark)}/recordsync/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` in the folder of :func:`shared_root`."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
