@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.llm.storage import stored
-from recordsync.llm.words import Runs, word_hashes
+from recordsync.llm.words import BASE, Runs, mixed, word_hashes
 from recordsync.sources.tables import read_table
 from recordsync.workspace import ship_by_value
 
@@ -62,10 +62,11 @@ class _Path:
         before = np.concatenate([[0], self.at[:-1]])
         after = np.concatenate([self.at[1:] + kmer, [n]])
         self.reach = before, after
-        self.entry = self.runs(before, self.at + kmer)
-        self.exit = self.runs(self.at, after)
-        self.entry[0] ^= _EDGE_OF_TEXT
-        self.exit[-1] ^= _EDGE_OF_TEXT
+        entry = self.runs(before, self.at + kmer)
+        exit_ = self.runs(self.at, after)
+        entry[0] ^= _EDGE_OF_TEXT
+        exit_[-1] ^= _EDGE_OF_TEXT
+        self.edges = mixed(entry * BASE + exit_)
 
 
 def _long(values: np.ndarray) -> pa.Array:
@@ -73,10 +74,14 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def _nodes(window: int, kmer: int):
-    """One row per document and distinct node; ``entry`` or ``exit`` is null where the document itself branches."""
+    """One row per document and distinct node.
+
+    ``edges`` is one hash of the edges before and after the node, or a value of
+    the document's own where the document itself branches there.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["node", "doc", "entry", "exit"]
+        names = ["node", "doc", "edges"]
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = text.as_py().split()
@@ -84,12 +89,11 @@ def _nodes(window: int, kmer: int):
                     continue
                 path = _Path(word_hashes(words), window, kmer)
                 order = np.argsort(path.nodes, kind="stable")
-                node, entry, exit_ = path.nodes[order], path.entry[order], path.exit[order]
+                node, edges = path.nodes[order], path.edges[order]
                 first = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
-                columns = [_long(node[first]), pa.array(np.full(len(first), doc, np.int64))]
-                for edge in (entry, exit_):
-                    same = np.minimum.reduceat(edge, first) == np.maximum.reduceat(edge, first)
-                    columns.append(pa.array(edge[first].view(np.int64), mask=~same))
+                own = mixed(node[first] ^ mixed(np.full(1, doc).view(np.uint64)))
+                same = np.minimum.reduceat(edges, first) == np.maximum.reduceat(edges, first)
+                columns = [_long(node[first]), pa.array(np.full(len(first), doc)), _long(np.where(same, edges[first], own))]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return run
@@ -186,11 +190,6 @@ def _without_repeats(window: int, kmer: int):
     return run
 
 
-def _one(edge: str) -> Column:
-    """True when all rows of a group have the same edge and none is null."""
-    return (F.min(edge) == F.max(edge)) & (F.count(edge) == F.count(F.lit(1)))
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, kmer: int = KMER) -> DataFrame:
     """Remove every word that a window shared with an earlier document covers.
 
@@ -211,7 +210,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, kmer: int =
     texts = docs.where(F.col("doc").isNotNull() & (F.length("text") >= 2 * window - 1))
 
     nodes = stored(
-        texts.select("doc", "text").mapInArrow(_nodes(window, kmer), "node long, doc long, entry long, exit long"),
+        texts.select("doc", "text").mapInArrow(_nodes(window, kmer), "node long, doc long, edges long"),
         "passage_nodes",
     )
     shared = (
@@ -219,10 +218,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, kmer: int =
         .agg(
             F.min("doc").alias("first_doc"),
             F.max("doc").alias("last_doc"),
-            (_one("entry") & _one("exit")).alias("straight"),
+            (F.min("edges") == F.max("edges")).alias("straight"),
         )
         .where("first_doc < last_doc")
-        .select("node", "first_doc", F.coalesce("straight", F.lit(False)).alias("straight"))
+        .select("node", "first_doc", "straight")
     )
     marks = stored(
         nodes.select("node", "doc")
@@ -238,9 +237,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, kmer: int =
         .mapInArrow(_open_windows(window, kmer), "window long, doc long, digest long, at int"),
         "passage_windows",
     )
-    earliest = open_windows.groupBy("window").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    earliest = open_windows.groupBy("window").agg(F.min("doc").alias("first_doc"))
     found = (
-        open_windows.join(earliest.where("first_doc < last_doc"), "window")
+        open_windows.join(earliest, "window")
         .where("first_doc < doc")
         .groupBy("doc", "digest")
         .agg(F.collect_list("at").alias("found"))

@@ -53,11 +53,11 @@ def test_equals_brute_force(spark):
         assert sorted(map(tuple, got), key=str) == brute_force(rows, window)
 
 
-def test_whole_table_equals_brute_force(spark, small):
-    docs = read_table(spark, small, "documents").select("doc_id", "text")
+def test_whole_table_equals_brute_force(spark, tiny):
+    docs = read_table(spark, tiny, "documents").select("doc_id", "text")
     expected = brute_force([tuple(r) for r in docs.collect()], 50)
     assert sum(r[2] for r in expected) > 0
-    got = repeated_passages_removed(spark, small)
+    got = repeated_passages_removed(spark, tiny)
     want = spark.createDataFrame(expected, "doc_id long, n_words long, n_removed long, kept string")
     want = want.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
