@@ -46,14 +46,14 @@ _OUTER = ".,;:!?\"'()[]{}«»„“”‚‘’¿¡"
 class _Lexicon(dict):
     """Word to the hash of its plain form, with kind and sentence end in the lowest three bits."""
 
-    LIMIT = 300_000
+    LIMIT = 500_000
 
     def __missing__(self, word: bytes) -> int:
         text = word.decode("utf-8", "replace")
         plain = text.strip(_OUTER)
         lower = plain.lower()
         kind = _LITERAL
-        if any(c.isdigit() for c in plain):
+        if not plain.isalpha() and any(c.isdigit() for c in plain):
             kind = _NUMBER
         elif lower in UNITS or plain in ("%", "$", "€", "£"):
             kind = _UNIT

@@ -25,7 +25,7 @@ ROWS_PER_LANGUAGE = 300
 SAMPLE_CHARS = 240
 TRAINING_BYTES = 48
 PIECE_BYTES = 128
-PIECES = 4096  # at once
+PIECES = 2048  # at once
 HIDDEN = 8
 UNDETERMINED = "und"
 
@@ -38,46 +38,50 @@ class ByteNetwork:
         make = lambda *shape, scale=0.3: (scale * rng.standard_normal(shape)).astype(np.float32)
         self.languages, self.hidden = languages, hidden
         self.w = {
-            "in": make(2, 256, 3 * hidden),
-            "back": make(2, hidden, 3 * hidden),
-            "out": make(2, hidden, len(languages)),
+            "in": make(2, 3 * hidden, 256),
+            "back": make(2, 3 * hidden, hidden),
+            "out": make(2, len(languages), hidden),
             "bias": np.zeros(len(languages), np.float32),
         }
 
     def states(self, data: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-        """States ``(2, position, piece, hidden)`` for bytes ``(piece, position)``."""
+        """States ``(2, position, hidden, piece)`` for bytes ``(piece, position)``.
+
+        Pieces are the last axis, so that numpy runs over long rows.
+        """
         pieces, length = data.shape
-        h, n = np.zeros((2, pieces, self.hidden), np.float32), self.hidden
-        out, trace = np.empty((2, length, pieces, n), np.float32), []
-        both = np.stack([data.T, data.T[::-1]])
+        h, n = np.zeros((2, self.hidden, pieces), np.float32), self.hidden
+        out, trace = np.empty((2, length, n, pieces), np.float32), []
+        x = np.empty((2, 3 * n, pieces), self.w["in"].dtype)
         for t in range(length):
-            x = np.stack([self.w["in"][0][both[0, t]], self.w["in"][1][both[1, t]]])
-            g = h @ self.w["back"]
-            gates = sigmoid(x[..., : 2 * n] + g[..., : 2 * n])
-            z, r = gates[..., :n], gates[..., n:]
-            new = np.tanh(x[..., 2 * n :] + r * g[..., 2 * n :])
+            np.take(self.w["in"][0], data[:, t], axis=1, out=x[0], mode="clip")
+            np.take(self.w["in"][1], data[:, length - 1 - t], axis=1, out=x[1], mode="clip")
+            g = self.w["back"] @ h
+            gates = sigmoid(x[:, : 2 * n] + g[:, : 2 * n])
+            z, r = gates[:, :n], gates[:, n:]
+            new = np.tanh(x[:, 2 * n :] + r * g[:, 2 * n :])
             if keep:
-                trace.append((h, z, r, new, g[..., 2 * n :]))
+                trace.append((h, z, r, new, g[:, 2 * n :]))
             h = new + z * (h - new)
             out[0, t], out[1, length - 1 - t] = h
         return out, trace
 
     def positions(self, states: np.ndarray) -> np.ndarray:
-        """Language probabilities ``(position, piece, language)``."""
-        logits = states[0] @ self.w["out"][0] + states[1] @ self.w["out"][1] + self.w["bias"]
-        e = np.exp(logits - logits.max(axis=-1, keepdims=True))
-        return e / e.sum(axis=-1, keepdims=True)
+        """Language probabilities ``(position, language, piece)``."""
+        logits = self.w["out"][0] @ states[0] + self.w["out"][1] @ states[1] + self.w["bias"][:, None]
+        e = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return e / e.sum(axis=1, keepdims=True)
 
     def gradients(self, data: np.ndarray, truth: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross-entropy over all positions."""
         states, trace = self.states(data, keep=True)
         d = self.positions(states)
-        d[:, np.arange(len(data)), truth] -= 1
-        d /= d.shape[0] * d.shape[1]
+        d[:, truth, np.arange(len(data))] -= 1
+        d /= d.shape[0] * d.shape[2]
         grads = {k: np.zeros_like(v) for k, v in self.w.items()}
-        grads["bias"] = d.sum(axis=(0, 1))
-        grads["out"] = np.einsum("stbh,tbl->shl", states, d, optimize=True)
-        from_out = np.stack([d @ self.w["out"][0].T, (d @ self.w["out"][1].T)[::-1]])
+        grads["bias"] = d.sum(axis=(0, 2))
+        grads["out"] = (d @ states.transpose(0, 1, 3, 2)).sum(axis=1)
+        from_out = np.stack([self.w["out"][0].T @ d, (self.w["out"][1].T @ d)[::-1]])
         both = np.stack([data.T, data.T[::-1]])
         dh = np.zeros_like(trace[0][0])
         for t in reversed(range(len(trace))):
@@ -86,10 +90,10 @@ class ByteNetwork:
             dnew = dh * (1 - z) * (1 - new * new)
             dz, dr = dh * (h - new) * z * (1 - z), dnew * g * r * (1 - r)
             for side in (0, 1):
-                np.add.at(grads["in"][side], both[side, t], np.concatenate([dz[side], dr[side], dnew[side]], axis=-1))
-            into = np.concatenate([dz, dr, dnew * r], axis=-1)
-            grads["back"] += h.transpose(0, 2, 1) @ into
-            dh = dh * z + into @ self.w["back"].transpose(0, 2, 1)
+                np.add.at(grads["in"][side].T, both[side, t], np.concatenate([dz[side], dr[side], dnew[side]]).T)
+            into = np.concatenate([dz, dr, dnew * r], axis=1)
+            grads["back"] += into @ h.transpose(0, 2, 1)
+            dh = dh * z + self.w["back"].transpose(0, 2, 1) @ into
         return grads
 
     def fit(self, data: np.ndarray, truth: np.ndarray, steps: int = 240, batch: int = 96) -> ByteNetwork:
@@ -125,7 +129,7 @@ def _predict(network: ByteNetwork):
         for s in range(0, len(data), PIECES):
             part = slice(s, s + PIECES)
             p = network.positions(network.states(data[part])[0])
-            np.add.at(total, owner[part], np.einsum("tbl,bt->bl", p, counted[part].astype(np.float32)))
+            np.add.at(total, owner[part], np.einsum("tlp,pt->pl", p, counted[part].astype(np.float32)))
         return total / np.maximum([[len(t)] for t in texts], 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,22 +36,27 @@ _UNFIT = -1e6  # pieces scored below this are never better than bytes
 
 
 class Vocabulary:
-    """Pieces by text, with every prefix of a piece as a key so that searches can stop early."""
+    """Pieces in a tree by character; a node is its children, ids (None within a piece) and score."""
 
     def __init__(self, pieces: list[tuple[str, float, bool]]) -> None:
         """``pieces``: text, score and whether it is a byte piece ``<0xNN>``, by id; empty text for control pieces."""
         self.text = [bytes([int(t[3:5], 16)]) if is_byte else t.replace(_SPACE, " ").encode() for t, _, is_byte in pieces]
         self.byte = {self.text[i][0]: i for i, p in enumerate(pieces) if p[2]}
-        self.arcs: dict[str, tuple[tuple[int, ...], float] | None] = {}
+        self.tree: tuple = ({}, None, 0.0)
+        worst = 0.0
         for i, (text, score, is_byte) in enumerate(pieces):
             text = text.replace(_SPACE, " ")
             if text and not is_byte and score > _UNFIT:
                 if _WORDS.findall(text) != [text]:
                     raise ValueError(f"piece {i} crosses from one word to the next")
-                for end in range(1, len(text)):
-                    self.arcs.setdefault(text[:end], None)
-                self.arcs[text] = (i,), round(score * _GRID) / _GRID
-        self.fallback = min((a[1] for a in self.arcs.values() if a), default=0.0) - 10
+                children = self.tree[0]
+                for character in text[:-1]:
+                    children = children.setdefault(character, ({}, None, 0.0))[0]
+                score = round(score * _GRID) / _GRID
+                below = children[text[-1]][0] if text[-1] in children else {}
+                children[text[-1]] = below, (i,), score
+                worst = min(worst, score)
+        self.fallback = worst - 10
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -71,33 +76,39 @@ class Vocabulary:
 
     def from_here(self, word: str, start: int) -> list[tuple[int, tuple[int, ...], float]]:
         """``end, ids, score`` of every arc that starts at ``start``."""
-        found, end, arcs = [], start + 1, self.arcs
-        arc = arcs.get(word[start:end]) or self.as_bytes(word[start])
-        while arc is not False:
-            if arc:
-                found.append((end, *arc))
-            end += 1
-            arc = end <= len(word) and arcs.get(word[start:end], False)
+        found, children = [], self.tree[0]
+        for end in range(start, len(word)):
+            if word[end] not in children:
+                break
+            children, ids, score = children[word[end]]
+            if ids:
+                found.append((end + 1, ids, score))
+        if not found or found[0][0] > start + 1:
+            found.append((start + 1, *self.as_bytes(word[start])))
         return found
 
     def best(self, word: str) -> tuple[tuple[int, ...], float, float]:
         """Best ids, their score, and by how much the second-best path falls short."""
-        size, low, arcs = len(word), float("-inf"), self.arcs
+        size, low, tree = len(word), float("-inf"), self.tree[0]
         first, second, back = [0.0] + [low] * size, [low] * (size + 1), [None] * (size + 1)
         for start in range(size):
-            a, b, end = first[start], second[start], start + 1
-            arc = arcs.get(word[start:end]) or self.as_bytes(word[start])
-            while arc is not False:
-                if arc:
-                    ids, score = arc
+            a, b = first[start], second[start]
+            node = tree.get(word[start])
+            if not node or not node[1]:
+                ids, score = self.as_bytes(word[start])
+                node = node[0] if node else {}, ids, score
+            end = start
+            while node:
+                end += 1
+                children, ids, score = node
+                if ids:
                     total = a + score
                     if total > first[end]:
                         second[end] = max(first[end], b + score)
                         first[end], back[end] = total, (start, ids)
                     elif total > second[end]:
                         second[end] = total
-                end += 1
-                arc = end <= size and arcs.get(word[start:end], False)
+                node = end < size and children.get(word[end])
         parts, at = [], size
         while at:
             at, ids = back[at]
@@ -130,7 +141,7 @@ class Vocabulary:
 class Encoder:
     """Segments texts; words seen before are looked up."""
 
-    LIMIT = 250_000
+    LIMIT = 500_000
 
     def __init__(self, vocabulary: Vocabulary, n: int) -> None:
         self.vocabulary, self.n = vocabulary, n

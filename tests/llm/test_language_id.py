@@ -14,7 +14,7 @@ def test_gradients():
     net = ByteNetwork(["a", "b", "c"], hidden=3)
     net.w = {k: v.astype(np.float64) for k, v in net.w.items()}
     data, truth = rng.integers(0, 4, (5, 6)), np.array([0, 1, 2, 0, 1])
-    loss = lambda: -np.log(net.positions(net.states(data)[0])[:, np.arange(5), truth]).mean()
+    loss = lambda: -np.log(net.positions(net.states(data)[0])[:, truth, np.arange(5)]).mean()
     found = net.gradients(data, truth)
     for name, w in net.w.items():
         for at in ((0,) * w.ndim, tuple(min(s - 1, 2) for s in w.shape)):
