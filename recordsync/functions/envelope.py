@@ -25,7 +25,7 @@ workspace.ship_by_value(__name__)
 
 ENVELOPE = "attributes"
 
-_STRING = r'"(?:[^"\\]|\\.)*"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _SCALAR = r"(?:" + _STRING + r"|null|true|false|-?[0-9][0-9.eE+-]*)"
 _MEMBER = _STRING + ":" + _SCALAR
 _FLAT_OBJECT = r"\{(?:" + _MEMBER + r"(?:," + _MEMBER + r")*)?\}"

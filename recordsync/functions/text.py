@@ -17,3 +17,9 @@ def strip_ws(col: Column) -> Column:
 def is_blank(col: Column) -> Column:
     """True when the value is null or empty once outer white space is removed."""
     return col.isNull() | (strip_ws(col) == F.lit(""))
+
+
+def whole_number(value: Column, width: int) -> Column:
+    """``value`` as text of at least ``width`` digits; longer numbers keep all their digits."""
+    text = value.cast("string")
+    return F.lpad(text, F.greatest(F.lit(width), F.length(text)), F.lit("0"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsync.functions.text import is_blank
+from recordsync.functions.text import is_blank, whole_number
 
 NAME_REQUIRED = "Name is required"
 REVENUE_NEGATIVE = "Revenue is negative"
@@ -89,7 +89,7 @@ def new_ids_for(changes: DataFrame, prefix: str = NEW_ID_PREFIX, tag: str = NEW_
     """Null-id changes with a new id from their ``change_id``: stable across replays."""
     digits = width - len(prefix) - len(tag)
     return changes.where(F.col(key).isNull()).withColumn(
-        key, F.concat(F.lit(prefix + tag), F.lpad(F.col("change_id").cast("string"), digits, "0"))
+        key, F.concat(F.lit(prefix + tag), whole_number(F.col("change_id"), digits))
     )
 
 

@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordsync.workspace import checkpointed
+
 
 def _parents(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """``(id, parent)`` with parent null when it names no node."""
@@ -35,11 +37,11 @@ def _parents(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def walk_to_roots(nodes: DataFrame, key: str = "id", parent: str = "parent_id", max_rounds: int = 64) -> DataFrame:
+def walk_to_roots(nodes: DataFrame, key: str = "id", parent: str = "parent_id") -> DataFrame:
     """``id, root_id, depth, is_cyclic`` for every node."""
-    links = _parents(nodes, key, parent).checkpoint()
+    links = checkpointed(_parents(nodes, key, parent))
     grand = links.select(F.col("id").alias("parent"), F.col("parent").alias("_gp"))
-    state = (
+    state = checkpointed(
         links.join(grand, "parent", "left")
         .select(
             "id",
@@ -47,17 +49,14 @@ def walk_to_roots(nodes: DataFrame, key: str = "id", parent: str = "parent_id",
             F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("d"),
             (F.col("parent").isNull() | F.col("_gp").isNull()).alias("done"),
         )
-        .checkpoint()
     )
     active = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if active == 0:
-            break
+    while active:
         lookup = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("d").alias("d2"), F.col("done").alias("done2"))
         moved = state.where(~F.col("done")).join(lookup, "anc", "left").select(
             "id", F.col("anc2").alias("anc"), (F.col("d") + F.col("d2")).alias("d"), F.col("done2").alias("done")
         )
-        state = state.where(F.col("done")).unionByName(moved).checkpoint()
+        state = checkpointed(state.where(F.col("done")).unionByName(moved))
         still = state.where(~F.col("done")).count()
         if still == active:
             break
@@ -85,10 +84,9 @@ def subtree_totals(
     max_depth = acyclic.agg(F.max("depth")).first()[0] or 0
     links = _parents(nodes, key, parent)
     vals = nodes.select(F.col(key).alias("id"), F.coalesce(F.col(value), F.lit(0)).cast(total_type).alias("_v"))
-    state = (
+    state = checkpointed(
         acyclic.join(links, "id").join(vals, "id")
         .select("id", F.col("parent").alias("a"), F.col("_v").alias("t"), F.lit(1).cast("bigint").alias("s"))
-        .checkpoint()
     )
     reach = 1
     while reach <= max_depth:
@@ -96,7 +94,7 @@ def subtree_totals(
             F.sum("t").alias("_dt"), F.sum("s").alias("_ds")
         )
         hop = state.select(F.col("id").alias("a"), F.col("a").alias("_a2"))
-        state = (
+        state = checkpointed(
             state.join(up, "id", "left")
             .join(hop, "a", "left")
             .select(
@@ -105,7 +103,6 @@ def subtree_totals(
                 (F.col("t") + F.coalesce(F.col("_dt"), F.lit(0))).cast(total_type).alias("t"),
                 (F.col("s") + F.coalesce(F.col("_ds"), F.lit(0))).cast("bigint").alias("s"),
             )
-            .checkpoint()
         )
         reach *= 2
     totals = state.select("id", F.col("s").alias("subtree_size"), F.col("t").alias(total_name or f"subtree_{value}"))

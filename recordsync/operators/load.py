@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsync import workspace
+from recordsync.functions.text import whole_number
 from recordsync.operators.sequence import with_row_seq
 
 OPERATIONS = ("insert", "update", "upsert")
@@ -93,12 +94,12 @@ def _tag(load_id: str) -> str:
 
 def new_id(spec: LoadSpec, row_seq: Column) -> Column:
     """Reproducible new id of a created record: prefix, load tag, zero-padded row_seq."""
-    return F.concat(F.lit(new_id_stem(spec)), F.lpad(row_seq.cast("string"), new_id_width(spec), "0"))
+    return F.concat(F.lit(new_id_stem(spec)), whole_number(row_seq, new_id_width(spec)))
 
 
 def new_id_stem(spec: LoadSpec) -> str:
-    """The fixed start of every id created by a load: key prefix and load tag."""
-    return spec.id_prefix + _tag(spec.load_id)
+    """The fixed start of every id created by one attempt of a load: key prefix and tag."""
+    return spec.id_prefix + _tag(spec.load_id if spec.attempt == 1 else f"{spec.load_id}#{spec.attempt}")
 
 
 def new_id_width(spec: LoadSpec) -> int:
@@ -113,7 +114,7 @@ def sequence_input(data: DataFrame, order_by: list[str], drop: list[str] | None
     every later action of the load sees exactly the same rows.
     """
     seq = with_row_seq(data, order_by)
-    return seq.drop(*(drop or [])).checkpoint()
+    return workspace.checkpointed(seq.drop(*(drop or [])))
 
 
 def check_input(target: DataFrame, records: DataFrame, spec: LoadSpec) -> list[str]:
@@ -340,56 +341,57 @@ def restartable_load(
     out_dir: str,
     batches_per_commit: int = 1,
     max_commits: int | None = None,
-    max_groups: int = 256,
 ) -> LoadResult | None:
     """A load whose ledger is persisted batch by batch and resumes after a stop.
 
-    Each group of ``batches_per_commit`` batches is written to a fresh attempt
-    folder and then marked committed; a restart skips committed groups and
-    writes the others again in full.  New ids depend only on ``load_id`` and
-    ``row_seq``, so every run produces the same ledger.  ``max_commits`` bounds
+    The ledger is first written as a whole, sorted by batch, so that a commit
+    reads only its own part.  Each run of up to ``batches_per_commit`` batches is
+    then written to a fresh attempt folder and marked committed with its first and
+    last batch; a restart, also with another ``batches_per_commit``, commits just
+    the batches that no marker covers.  New ids depend only on the load, attempt
+    and ``row_seq``, so every run produces the same ledger.  ``max_commits`` bounds
     the work of one call (``None`` until the load is complete).
-
-    The ledger is computed once and cut from its lineage with ``checkpoint()``;
-    each commit then filters that copy.  Batches are grouped so that a load has
-    at most ``max_groups`` commits, which bounds the rescans on huge inputs.
     """
     spec.validate()
     if batches_per_commit < 1:
         raise ValueError("batches_per_commit must be positive")
     spark = target.sparkSession
-    n_batches = records.agg(F.max("row_seq")).first()[0]
-    n_batches = 0 if n_batches is None else n_batches // spec.batch_size + 1
-    batches_per_commit = max(batches_per_commit, -(-n_batches // max_groups))
-    groups = range(0, n_batches, batches_per_commit)
-    done = {}
+    last_row = records.agg(F.max("row_seq")).first()[0]
+    n_batches = 0 if last_row is None else last_row // spec.batch_size + 1
+    done: dict[tuple[int, int], str] = {}
     for name in workspace.list_names(spark, f"{out_dir}/_committed"):
-        if name.startswith("first_batch=") and not name.endswith(".tmp"):
-            done[int(name.split("=", 1)[1])] = workspace.read_text(spark, f"{out_dir}/_committed/{name}")
-    commits = 0
-    ledger = None
-    for first in groups:
-        if first in done:
-            continue
-        if ledger is None:
-            ledger = build_ledger(target, records, spec).checkpoint()
+        if name.startswith("batches=") and not name.endswith(".tmp"):
+            first, last = map(int, name.removeprefix("batches=").split("-"))
+            done[first, last] = workspace.read_text(spark, f"{out_dir}/_committed/{name}")
+    schema = build_ledger(target, records, spec).schema
+    staged = None
+    for commits, (first, last) in enumerate(_open_batches(sorted(done), n_batches, batches_per_commit)):
         if max_commits is not None and commits >= max_commits:
             return None
+        if staged is None:
+            path = f"{out_dir}/staged/run={uuid.uuid4().hex}"
+            ordered = build_ledger(target, records, spec).repartitionByRange("batch_id", "row_seq")
+            ordered.sortWithinPartitions("batch_id", "row_seq").write.parquet(path)
+            staged = _read_back(spark, path, schema)
         attempt = uuid.uuid4().hex
-        part = ledger.where((F.col("batch_id") >= first) & (F.col("batch_id") < first + batches_per_commit))
-        part.write.mode("errorifexists").parquet(f"{out_dir}/ledger/first_batch={first}/attempt={attempt}")
-        workspace.write_text(spark, f"{out_dir}/_committed/first_batch={first}", attempt)
-        done[first] = attempt
-        commits += 1
-    schema = build_ledger(target, records, spec).schema
-    paths = [f"{out_dir}/ledger/first_batch={b}/attempt={a}" for b, a in sorted(done.items())]
-    if paths:
-        written = spark.read.schema(schema).parquet(*paths)
-    else:
-        written = spark.createDataFrame([], schema)
+        part = staged.where(F.col("batch_id").between(first, last))
+        part.write.mode("errorifexists").parquet(f"{out_dir}/ledger/batches={first}-{last}/attempt={attempt}")
+        workspace.write_text(spark, f"{out_dir}/_committed/batches={first}-{last}", attempt)
+        done[first, last] = attempt
+    paths = [f"{out_dir}/ledger/batches={a}-{b}/attempt={run}" for (a, b), run in sorted(done.items())]
+    written = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     return _finish(target, written, spec, out_dir)
 
 
+def _open_batches(done: list[tuple[int, int]], n_batches: int, size: int) -> list[tuple[int, int]]:
+    """The batches outside the ``done`` intervals, in runs of at most ``size``."""
+    runs, start = [], 0
+    for first, last in [*done, (n_batches, n_batches)]:
+        runs += [(a, min(a + size, first) - 1) for a in range(start, first, size)]
+        start = last + 1
+    return runs
+
+
 def load_data(
     target: DataFrame,
     data,
@@ -443,7 +445,7 @@ def retry(
     failed = previous.failures.select(F.col("row_seq").alias("original_row_seq"), "original_record.*")
     if repair is not None:
         failed = repair(failed)
-    seq = with_row_seq(failed, ["original_row_seq"]).checkpoint()
+    seq = workspace.checkpointed(with_row_seq(failed, ["original_row_seq"]))
     keep = seq.drop("original_row_seq")
     ledger = build_ledger(previous.target, keep, spec)
     origin = seq.select("row_seq", "original_row_seq")

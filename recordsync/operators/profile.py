@@ -17,7 +17,10 @@ def _stacked(df: DataFrame) -> DataFrame:
     items = []
     for f in df.schema.fields:
         is_text = isinstance(f.dataType, T.StringType)
-        value = F.col(f.name) if is_text else F.col(f.name).cast("string")
+        value = F.col(f.name)
+        if isinstance(f.dataType, T.TimestampType):
+            value = F.unix_micros(value)  # local text is the same for two instants when clocks go back
+        value = value.cast("string")
         items.append(F.struct(F.lit(f.name).alias("column_name"), value.alias("value"), F.lit(is_text).alias("is_text")))
     return df.select(F.explode(F.array(*items)).alias("s")).select("s.*")
 

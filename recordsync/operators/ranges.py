@@ -218,21 +218,16 @@ def balanced_plan(df: DataFrame, field: str, n: int, accuracy: int = 10_000) ->
 
 
 def range_id(col: Column, plan: RangePlan) -> Column:
-    """Number of edges at or below the value; null values get 0."""
+    """Number of edges at or below the value; null values get 0.
+
+    The edges are one array literal, so the plan does not deepen with their number.
+    """
     if not plan.edges:
         return F.lit(0)
+    edge_type = {"number": float, "string": str}.get(plan.kind, int)
     key = key_column(col, plan.kind)
-    if plan.kind == "number":
-        lits = [F.lit(float(e)) for e in plan.edges]
-    elif plan.kind == "string":
-        lits = [F.lit(str(e)) for e in plan.edges]
-    else:
-        lits = [F.lit(int(e)) for e in plan.edges]
-    count = None
-    for lit in lits:
-        term = F.when(key >= lit, 1).otherwise(0)
-        count = term if count is None else count + term
-    return F.coalesce(count, F.lit(0)).cast("int")
+    below = F.filter(F.array(*(F.lit(edge_type(e)) for e in plan.edges)), lambda edge: edge <= key)
+    return F.when(key.isNull(), 0).otherwise(F.size(below)).cast("int")
 
 
 def assign_ranges(df: DataFrame, plan: RangePlan, name: str = "range_id") -> DataFrame:

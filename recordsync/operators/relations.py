@@ -30,8 +30,9 @@ def duplicate_emails(contacts: DataFrame) -> DataFrame:
     """Normalised emails held by two or more contacts, with the ids in binary order."""
     normal = contacts.select(F.col("id"), normal_email(F.col("email")).alias("email"))
     normal = normal.where(F.col("email").isNotNull() & (F.col("email") != ""))
-    grouped = normal.groupBy("email").agg(F.count(F.lit(1)).alias("contact_count"), F.collect_list("id").alias("ids"))
-    return grouped.where(F.col("contact_count") >= 2).select(
+    shared = normal.groupBy("email").agg(F.count(F.lit(1)).alias("contact_count")).where("contact_count >= 2")
+    grouped = normal.join(shared, "email").groupBy("email", "contact_count").agg(F.collect_list("id").alias("ids"))
+    return grouped.select(
         "email", "contact_count", F.array_sort("ids").alias("contact_ids")
     )
 

@@ -1,134 +1,46 @@
 """Global row numbers without a single-task window, even under heavy repeats.
 
-An unpartitioned ``row_number()`` moves every row into one task, and a
-bucketed window still does when one value holds a large share of the rows.
-So:
-
-1. identical rows are collapsed first with a multiplicity ``_n`` (a grouped
-   count with map-side combining, so a huge group of copies shrinks to one row
-   per partition before any shuffle);
-2. the sort key is the ordering columns, then a 64-bit hash of the other
-   columns, then the other columns themselves, so ties break the same way on
-   every run;
-3. bucket edges are key prefixes ``(order columns, hash)`` from a bounded sample
-   (about 100 rows per bucket) and a row's bucket is the number of edges at or
-   below its prefix, which keeps buckets in key order;
-4. each bucket is numbered by a running sum of ``_n`` in its own window and the
-   bucket's offset (from one small grouped sum) is added;
-5. copies are regenerated: rows repeated at most ``chunk`` times expand in
-   place, and larger groups are first cut into chunk descriptors that are
-   spread over tasks, so no task generates more than ``chunk`` rows of a group.
-
-Only the sample of key prefixes and the per-bucket sums reach the driver.  On
-the bucketed path the collapsed rows are checkpointed once
-(``spark.checkpoint.dir``), so the collapsing shuffle runs a single time
-however many passes read it.
+Rows are range-partitioned by the ordering columns, then a hash of the other
+columns, then the other columns themselves, so ties break the same way on every
+run; copies of a row, which are interchangeable, are told apart by an arbitrary
+number, so that a huge group of copies spreads over partitions.  The sorted rows
+are written once with their partition and place in it.  A row's number is its
+place plus the rows in all partitions before, from a small table with one row per
+partition.  Nothing reaches the driver, and the plan is the same for any number
+of partitions.
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_HASH = "_rs_hash"
-_N = "_rs_n"
-_BUCKET = "_rs_bucket"
-_START = "_rs_start"
-
-
-def _sort_key(value):
-    """Python ordering matching Spark's ascending, nulls-first, binary order."""
-    return tuple((v is not None, v) for v in value)
-
+from recordsync.workspace import checkpointed
 
-def _edges(prefixes: DataFrame, key_cols: list[str], buckets: int) -> list[tuple]:
-    total = prefixes.count()
-    if total == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, 100.0 * buckets / total)
-    sample = sorted((tuple(r) for r in prefixes.sample(fraction, seed=17).collect()), key=_sort_key)
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    picked = [sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)]
-    out = []
-    for e in picked:
-        if not out or _sort_key(e) != _sort_key(out[-1]):
-            out.append(e)
-    return out
+_HASH, _COPY, _PLACE, _PART, _BEFORE = "_rs_hash", "_rs_copy", "_rs_place", "_rs_part", "_rs_before"
+# monotonically_increasing_id() holds the partition above this many bits.
+_PLACE_BITS = 33
 
 
-def _bucket_of(prefix: Column, edges: list[tuple], dtypes: list) -> Column:
-    if not edges:
-        return F.lit(0)
-    terms = []
-    for e in edges:
-        lit = F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(e, dtypes))])
-        terms.append(F.when(prefix >= lit, 1).otherwise(0))
-    return sum(terms[1:], terms[0])
-
-
-def with_row_seq(
-    df: DataFrame,
-    order_by: list[str],
-    name: str = "row_seq",
-    buckets: int | None = None,
-    chunk: int = 100_000,
-    small_rows: int = 1_000_000,
-) -> DataFrame:
+def with_row_seq(df: DataFrame, order_by: list[str], name: str = "row_seq", partitions: int | None = None) -> DataFrame:
     """``df`` with a 0-based ``name`` column giving each row's position in ``order_by`` order.
 
-    Inputs of at most ``small_rows`` distinct rows are numbered in one bucket,
-    which saves the sampling and bucket-sum passes.
+    ``partitions`` defaults to the session's shuffle partitions.
     """
     if not order_by:
         raise ValueError("order_by must name at least one column")
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     rest = [c for c in df.columns if c not in order_by]
-    collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_N))
-    row_hash = F.xxhash64(*[F.col(c) for c in rest]) if rest else F.lit(0).cast("bigint")
-    keyed = collapsed.withColumn(_HASH, row_hash)
-    key_cols = order_by + [_HASH]
-    dtypes = [keyed.schema[c].dataType for c in key_cols]
-    edges = []
-    if buckets > 1 and df.count() > small_rows:
-        # The collapsed rows feed the sample, the bucket sums and the numbering;
-        # checkpointing them once keeps the collapsing shuffle to a single pass.
-        keyed = keyed.checkpoint()
-        edges = _edges(keyed.select(*key_cols), key_cols, buckets)
-    prefix = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(key_cols)])
-    keyed = keyed.withColumn(_BUCKET, _bucket_of(prefix, edges, dtypes).cast("int"))
-
-    if edges:
-        sums = {r[_BUCKET]: r["w"] for r in keyed.groupBy(_BUCKET).agg(F.sum(_N).alias("w")).collect()}
-        offsets = list(itertools.accumulate([sums.get(b, 0) for b in range(len(edges) + 1)], initial=0))[:-1]
-        offset = F.element_at(F.array(*[F.lit(int(o)) for o in offsets]), F.col(_BUCKET) + 1)
-    else:
-        offset = F.lit(0).cast("bigint")
-    order_cols = [F.col(c).asc_nulls_first() for c in key_cols + rest]
-    w = Window.partitionBy(_BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = keyed.withColumn(_START, offset + F.sum(_N).over(w) - F.col(_N))
-
-    zero = F.lit(0).cast("bigint")
-    light = (
-        started.where(F.col(_N) <= chunk)
-        .select(*df.columns, _START, F.explode(F.sequence(zero, F.col(_N) - 1)).alias("_i"))
-        .select(*df.columns, (F.col(_START) + F.col("_i")).alias(name))
-    )
-    pieces = started.where(F.col(_N) > chunk).select(
-        *df.columns, _START, _N, F.explode(F.sequence(zero, F.floor((F.col(_N) - 1) / chunk).cast("bigint"))).alias("_j")
-    )
-    spread = pieces.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))), "_j", _START)
-    first = F.col(_START) + F.col("_j") * chunk
-    length = F.least(F.lit(chunk).cast("bigint"), F.col(_N) - F.col("_j") * chunk)
-    heavy = (
-        spread.select(*df.columns, first.alias("_first"), F.explode(F.sequence(zero, length - 1)).alias("_i"))
-        .select(*df.columns, (F.col("_first") + F.col("_i")).alias(name))
-    )
-    return light.unionByName(heavy).withColumn(name, F.col(name).cast("bigint"))
-
+    row_hash = F.xxhash64(*rest) if rest else F.lit(0).cast("bigint")
+    keyed = df.withColumns({_HASH: row_hash, _COPY: F.monotonically_increasing_id()})
+    keys = [F.col(c).asc_nulls_first() for c in [*order_by, _HASH, *rest, _COPY]]
+    dealt = keyed.repartitionByRange(partitions, *keys) if partitions else keyed.repartitionByRange(*keys)
+    placed = checkpointed(
+        dealt.sortWithinPartitions(*keys).select(*df.columns, F.monotonically_increasing_id().alias(_PLACE))
+    ).withColumn(_PART, F.shiftright(_PLACE, _PLACE_BITS))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rs_rows"))
+    before = sizes.select(_PART, F.coalesce(F.sum("_rs_rows").over(earlier), F.lit(0)).alias(_BEFORE))
+    place = F.col(_PLACE).bitwiseAND((1 << _PLACE_BITS) - 1)
+    # One row per partition, so the broadcast side is bounded by the partition count.
+    return placed.join(F.broadcast(before), _PART).select(*df.columns, (F.col(_BEFORE) + place).cast("bigint").alias(name))

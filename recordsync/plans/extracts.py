@@ -168,7 +168,7 @@ def range_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     return (
         all_ids.join(F.broadcast(counts), ["field", "range_id"], "left")
         .select("field", "range_id", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
-        .withColumn("share", F.col("row_count") / total)
+        .withColumn("share", F.coalesce(F.try_divide("row_count", total), F.lit(0.0)))
     )
 
 

@@ -54,10 +54,11 @@ def change_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_load(spark: SparkSession, folder: str, operation: str) -> L.LoadResult:
+    spec = change_spec(operation)
+    spec.validate()
     accounts = read_table(spark, folder, "accounts")
     records = change_records(spark, folder)
-    out = workspace.run_dir(spark, f"load_accounts_{operation}")
-    return L.load(accounts, records, change_spec(operation), out)
+    return L.load(accounts, records, spec, workspace.run_dir(spark, f"load_accounts_{operation}"))
 
 
 def load_accounts_insert_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,8 +270,8 @@ s AS (SELECT (row_number() OVER (ORDER BY original_row_seq) - 1)::BIGINT AS row_
       FROM f)
 SELECT row_seq, original_row_seq, row_seq // 10000 AS batch_id, 'upsert' AS operation, 2 AS attempt,
        len(msgs) = 0 AS success,
-       CASE WHEN len(msgs) = 0 THEN coalesce(rec.id, '{L.new_id_stem(L.LoadSpec(load_id=_load_id("upsert", 2)))}'
-            || lpad(row_seq::VARCHAR, {L.new_id_width(L.LoadSpec(load_id=_load_id("upsert", 2)))}, '0')) END AS record_id,
+       CASE WHEN len(msgs) = 0 THEN coalesce(rec.id, '{L.new_id_stem(L.LoadSpec(load_id=_load_id("upsert", 2), attempt=2))}'
+            || lpad(row_seq::VARCHAR, {L.new_id_width(L.LoadSpec(load_id=_load_id("upsert", 2), attempt=2))}, '0')) END AS record_id,
        CASE WHEN len(msgs) > 0 THEN array_to_string(msgs, '; ') END AS error_message,
        rec AS original_record, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS created_date
 FROM s

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
+from recordsync.functions.envelope import strip_envelope_json
 from recordsync.functions.messages import join_error_messages
 from recordsync.functions.numbers import coerce_decimal, coerce_double, coerce_long
+from recordsync.functions.text import whole_number
 from recordsync.functions.timestamps import format_service_timestamp, parse_service_timestamp
 from recordsync.functions.types import spark_type_name, type_class
 
@@ -71,3 +74,11 @@ def test_number_coercion(spark):
     assert [str(r[1]) if r[1] is not None else None for r in got] == \
         ["12.35", "7.00", "1000.00", None, None, None, "0.01", None, None, "12.00", "12.50"]
     assert [r[2] for r in got] == [None, 7, 1000, None, None, None, None, None, None, 12, None]
+
+
+def test_long_envelope_values_and_whole_numbers(spark):
+    """The record is made up for the test."""
+    raw = json.dumps({"attributes": {"url": "x" * 100_000}, "Id": "1"}, separators=(",", ":"))
+    df = spark.createDataFrame([(raw, 1234567890123456789), (raw, 7)], "raw string, n long")
+    rows = df.select(strip_envelope_json(F.col("raw")).alias("r"), whole_number(F.col("n"), 4).alias("n")).collect()
+    assert [(json.loads(r.r), r.n) for r in rows] == [({"Id": "1"}, "1234567890123456789"), ({"Id": "1"}, "0007")]

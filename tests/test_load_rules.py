@@ -80,7 +80,7 @@ def test_empty_input_gives_zero_summary(spark, scratch):
 
 def test_row_seq_is_a_dense_order(spark):
     df = spark.range(0, 1000).select(((F.col("id") * 7919) % 1000).alias("o"), F.col("id").alias("x"))
-    seq = with_row_seq(df, ["o"], buckets=7, small_rows=0).collect()
+    seq = with_row_seq(df, ["o"], partitions=2000).collect()
     assert sorted(r.row_seq for r in seq) == list(range(1000))
     assert all(r.row_seq == r.o for r in seq)
 
@@ -115,10 +115,21 @@ def test_incremental_two_runs_equal_one(spark, small):
     assert first.count() > 0 and second.count() == 0
 
 
+def test_restart_with_another_commit_size(spark, scratch):
+    records = spark.range(40).select(F.col("id").alias("row_seq"), F.lit("n").alias("name"))
+    spec = _spec("insert")
+    spec.batch_size = 4
+    out = os.path.join(scratch, "sizes")
+    assert L.restartable_load(_target(spark), records, spec, out, batches_per_commit=1, max_commits=2) is None
+    assert L.restartable_load(_target(spark), records, spec, out, batches_per_commit=3, max_commits=1) is None
+    ledger = L.restartable_load(_target(spark), records, spec, out, batches_per_commit=4).ledger
+    assert sorted(r.row_seq for r in ledger.collect()) == list(range(40))
+
+
 def test_row_seq_on_text_order(spark):
     # made-up keys; text ordering takes the sampled-edge path
     df = spark.createDataFrame([(f"k{i:04d}", i) for i in range(500)], "o string, x int")
-    seq = with_row_seq(df, ["o"], buckets=5, small_rows=0).collect()
+    seq = with_row_seq(df, ["o"], partitions=5).collect()
     assert all(r.row_seq == r.x for r in seq)
 
 
@@ -126,7 +137,7 @@ def test_row_seq_with_a_huge_group_of_copies(spark):
     # made-up feed: one delivery repeated many times among ordinary rows
     hot = spark.range(0, 2500).select(F.lit(7).cast("bigint").alias("o"), F.lit("same").alias("v"))
     cold = spark.range(0, 300).select((F.col("id") * 3).alias("o"), F.col("id").cast("string").alias("v"))
-    seq = with_row_seq(hot.unionByName(cold), ["o"], buckets=4, chunk=100, small_rows=0)
+    seq = with_row_seq(hot.unionByName(cold), ["o"], partitions=40)
     rows = seq.collect()
     assert sorted(r.row_seq for r in rows) == list(range(2800))
     hot_seqs = sorted(r.row_seq for r in rows if r.o == 7 and r.v == "same")

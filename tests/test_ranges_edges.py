@@ -114,3 +114,9 @@ def test_predicate_text_forms():
     nums = R.plan_from_edges("Amount", "number", [1.5])
     assert R.predicate_text(nums, 1) == "(Amount >= 1.5)"
     assert R.predicate_text(R.plan_from_edges("X", "number", []), 0) == ""
+
+
+def test_five_thousand_ranges(spark):
+    df = spark.range(0, 50_000, 10).select(F.col("id").alias("v"))
+    plan = R.RangePlan("v", "number", tuple(float(10 * i) for i in range(1, 5000)))
+    assert R.assign_ranges(df, plan).where("range_id * 10 <> v").count() == 0
