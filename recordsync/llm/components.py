@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     among a node's neighbours and then that label's own label, so that the
     distance covered doubles; every round's state is a written table.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
+    turned = F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.where("a <> b").select(F.inline(turned)).distinct()  # one pass over the links
     both = stored(both, "component_links")
     state = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "component_labels")
     while True:
