@@ -146,13 +146,17 @@ def failure_reasons(ledger: DataFrame) -> DataFrame:
 
 
 def retry_set(ledger: DataFrame) -> DataFrame:
-    """Failed records worth resending, with the reason: no_response, count_mismatch or transient."""
+    """Failed records worth resending, with the reason: no_response, count_mismatch or transient.
+
+    ``ledger`` keeps the batch flags ``answered`` and ``mismatched``: the service's
+    own messages may read like ours.
+    """
     transient = (F.size("status_codes") > 0) & F.forall(
         "status_codes", lambda c: F.coalesce(c.isin(*TRANSIENT_CODES), F.lit(False))
     )
     reason = (
-        F.when(F.col("error_message") == NO_RESPONSE, F.lit("no_response"))
-        .when(F.col("error_message") == COUNT_MISMATCH, F.lit("count_mismatch"))
+        F.when(~F.col("answered"), F.lit("no_response"))
+        .when(F.col("mismatched"), F.lit("count_mismatch"))
         .when(transient, F.lit("transient"))
     )
     failed = ledger.where(~F.col("success")).withColumn("reason", reason)
@@ -172,10 +176,10 @@ def final_status(ledger: DataFrame) -> DataFrame:
 
     Retry jobs resend a record's payload unchanged, so all sends of one record
     share ``(object_name, payload)``; the latest send is the one with the
-    greatest ``(attempt, request_id)``.  ``recovered`` marks records whose first
+    greatest ``(sent_at, request_id)``.  ``recovered`` marks records whose first
     send failed and whose latest send succeeded.
     """
-    latest = F.struct("attempt", "request_id")
+    latest = F.struct("sent_at", "request_id")
     grouped = ledger.groupBy("object_name", F.col("original_record").alias("payload")).agg(
         F.count(F.lit(1)).alias("sends"),
         F.min_by(F.struct("request_id", "success"), latest).alias("first"),

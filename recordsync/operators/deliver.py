@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsync import workspace
+from recordsync.operators.sequence import with_row_seq
 from recordsync.operators.load import OPERATIONS
 
 OUTCOME_SCHEMA = T.StructType([
@@ -71,13 +72,22 @@ def send_batches(
     send: Callable[[str, list[dict]], list[dict]],
     operation: str,
     batch_size: int = 10_000,
+    key: str = "id",
 ) -> DataFrame:
-    """Outcome rows (lazy) for records with a ``row_seq`` column."""
+    """Outcome rows (lazy) for records with a ``row_seq`` column.
+
+    Batches are sent in parallel, so the records of an update or upsert must not
+    repeat a ``key``: which write came last would be left to chance.
+    """
     if operation not in OPERATIONS:
         raise ValueError(f"unsupported operation {operation!r}")
     if not isinstance(batch_size, int) or batch_size < 1:
         raise ValueError("batch_size must be a positive integer")
     cols = [c for c in records.columns if c != "row_seq"]
+    if operation != "insert" and key in cols:
+        repeated = records.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+        if not repeated.isEmpty():
+            raise ValueError(f"records repeat values of {key!r}; keep one record for each before sending")
     payloads = records.select(
         F.col("row_seq").cast("bigint").alias("row_seq"),
         (F.col("row_seq") / F.lit(batch_size)).cast("bigint").alias("batch_id"),
@@ -109,13 +119,14 @@ def deliver(
     batch_size: int = 10_000,
     attempt: int = 1,
     as_of=None,
+    key: str = "id",
 ) -> DataFrame:
     """Send every batch once, write the ledger, and return it read back.
 
     The ledger has the load ledger's columns plus ``status_codes``; the
     original record comes from the input by ``row_seq``.
     """
-    outcomes = send_batches(records, send, operation, batch_size)
+    outcomes = send_batches(records, send, operation, batch_size, key)
     cols = [c for c in records.columns if c != "row_seq"]
     created = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
     ledger = outcomes.join(records.select("row_seq", F.struct(*cols).alias("original_record")), "row_seq").select(
@@ -124,3 +135,24 @@ def deliver(
     )
     ledger.write.mode("errorifexists").parquet(out_path)
     return records.sparkSession.read.schema(ledger.schema).parquet(out_path)
+
+
+def redeliver(
+    ledger: DataFrame,
+    send: Callable[[str, list[dict]], list[dict]],
+    operation: str,
+    out_path: str,
+    batch_size: int = 10_000,
+    as_of=None,
+    repair: Callable[[DataFrame], DataFrame] | None = None,
+    key: str = "id",
+) -> DataFrame:
+    """Send the failed records of a delivery ledger once more, as the next attempt.
+
+    ``repair`` may change the records first.  They are numbered from 0 in their
+    original order; the returned ledger holds only them.
+    """
+    failed = ledger.where(~F.col("success")).select(F.col("row_seq").alias("_sent_as"), "original_record.*")
+    records = with_row_seq(repair(failed) if repair else failed, ["_sent_as"]).drop("_sent_as")
+    attempt = (ledger.agg(F.max("attempt")).first()[0] or 0) + 1
+    return deliver(records, send, operation, out_path, batch_size, attempt, as_of, key)
