@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from recordsync.functions.messages import join_error_messages
 
@@ -165,10 +166,26 @@ def retry_set(ledger: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "NO_RESPONSE", "COUNT_MISMATCH", "TRANSIENT_CODES", "batch_stats", "batch_status", "build_ledger",
-    "distinct_responses", "failure_reasons", "job_summary", "outcome_rows", "retry_set",
-]
+def retry_batches(requests: DataFrame, picked: DataFrame) -> DataFrame:
+    """The requests of a retry set, ready to be sent again.
+
+    Those of one batch form one retry batch in their order, with new positions from
+    0 and the next attempt number.  A batch is bounded by the service's batch size.
+    """
+    again = requests.join(picked.select("request_id"), "request_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy(*BATCH_KEY).orderBy("seq")) - 1
+    return again.withColumns({"seq": place.cast("int"), "attempt": F.col("attempt") + 1})
+
+
+def merge_retries(ledger: DataFrame, retried: DataFrame) -> DataFrame:
+    """``ledger`` with the latest result of each record that ``retried`` holds."""
+    results = ["attempt", "success", "record_id", "error_message", "status_codes", "created_date"]
+    latest = retried.select("request_id", F.struct(*results).alias("_retry"))
+    joined = ledger.join(latest, "request_id", "left")
+    resent = F.col("_retry").isNotNull()
+    return joined.select(
+        *[F.when(resent, F.col("_retry")[c]).otherwise(F.col(c)).alias(c) if c in results else F.col(c) for c in ledger.columns]
+    )
 
 
 def final_status(ledger: DataFrame) -> DataFrame:

@@ -117,3 +117,12 @@ def conflicts(changes: DataFrame, key: str = "id") -> DataFrame:
         F.count_distinct("name").alias("distinct_names"),
     )
     return per_id.where((F.size("source_systems") >= 2) & (F.col("distinct_names") >= 2))
+
+
+def refreshed(stored: DataFrame, changed: DataFrame, key: str = "id") -> DataFrame:
+    """``stored`` with the ``changed`` records in place of its own, without deleted ones.
+
+    Merging the same changes again alters nothing.
+    """
+    merged = stored.join(changed.select(key), key, "left_anti").unionByName(changed)
+    return merged.where(~F.coalesce("is_deleted", F.lit(False))).drop("is_deleted")

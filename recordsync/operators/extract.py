@@ -263,18 +263,24 @@ class IncrementalExtract:
         data = json.loads(workspace.read_text(spark, f"{self.state_dir}/watermarks/{latest}"))
         return int(latest.split(".")[0]), int(data["watermark_micros"])
 
-    def run(self, source: DataFrame, field: str, fields: list[str]) -> tuple[DataFrame, dt.datetime]:
+    def run(self, source: DataFrame, field: str, fields: list[str], apply=None) -> tuple[DataFrame, dt.datetime]:
+        """The changed rows and the new watermark.
+
+        ``apply`` takes the changed rows, writes what depends on them and returns it in
+        their place; the watermark is stored only afterwards.
+        """
         spark = source.sparkSession
         seq, mark = self.current(spark)
         rows = extract(source, fields, F.col(field) > F.timestamp_micros(F.lit(mark)))
         out = f"{self.state_dir}/runs/{seq + 1:08d}-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(out)
         written = spark.read.schema(rows.schema).parquet(out)
+        result = apply(written) if apply else written
         new_mark = written.agg(F.max(F.unix_micros(F.col(field)))).first()[0]
         new_mark = mark if new_mark is None else int(new_mark)
         payload = json.dumps({"watermark_micros": new_mark, "rows": out})
         workspace.write_text(spark, f"{self.state_dir}/watermarks/{seq + 1:08d}.json", payload)
-        return written, _from_micros(new_mark)
+        return result, _from_micros(new_mark)
 
 
 def _to_micros(t: dt.datetime) -> int:

@@ -10,6 +10,8 @@ Edge rules by the field's kind:
 * timestamp: ``lo + floor((hi - lo) * i / n)`` microseconds, cut down to the
   whole second;
 * date: ``lo + floor((hi - lo) * i / n)`` days;
+* time of day (text ``HH:mm:ss``, fraction and ``Z`` optional): the same in seconds
+  since midnight;
 * number: ``lo + ((hi - lo) / n) * i`` in double arithmetic, in that order;
 * text and ids: capital letters at alphabet positions ``step``, ``2 * step``, ...
   below 26 with ``step = max(1, 26 div n)``, compared in binary order.
@@ -28,9 +30,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordsync.functions.types import TYPE_CLASSES
+
 # The capital letters A to Z in order; the text range rule steps through them.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-KINDS = ("timestamp", "timestamp_ntz", "date", "number", "string")
+KINDS = ("timestamp", "timestamp_ntz", "date", "time", "number", "string")
+TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?Z?$"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -38,7 +43,8 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 @dataclasses.dataclass(frozen=True)
 class RangePlan:
     """Interior edges of one field.  ``edges`` hold epoch microseconds for
-    timestamps, epoch days for dates, floats for numbers and letters for text."""
+    timestamps, epoch days for dates, seconds since midnight for times of day,
+    floats for numbers and letters for text."""
 
     field: str
     kind: str
@@ -71,14 +77,11 @@ def kind_of(dtype: T.DataType) -> str:
     return "string"
 
 
-def kind_for_class(type_class: str, dtype: T.DataType) -> str:
-    """Range kind from a field-catalog type class, refined by the column type."""
-    if type_class == "datetime":
-        k = kind_of(dtype)
-        return k if k in ("timestamp", "timestamp_ntz", "date") else "timestamp"
-    if type_class == "number":
-        return "number"
-    return "string"
+def kind_for_type(declared: str | None) -> str:
+    """Range kind of a field's declared type, for values that carry no type of their own."""
+    if TYPE_CLASSES.get(declared) == "datetime":
+        return {"datetime": "timestamp"}.get(declared, declared)
+    return "number" if TYPE_CLASSES.get(declared) == "number" else "string"
 
 
 def key_column(col: Column, kind: str) -> Column:
@@ -89,11 +92,24 @@ def key_column(col: Column, kind: str) -> Column:
         return _ntz_micros(col)
     if kind == "date":
         return F.unix_date(col)
+    if kind == "time":
+        return _seconds_of_day(col)
     if kind == "number":
         return col.cast("double")
     return col.cast("string")
 
 
+def _seconds_of_day(text: Column) -> Column:
+    """Whole seconds since midnight of time-of-day text; any other text gives null."""
+    hours, minutes, seconds = (F.substring(text, at, 2).try_cast("int") for at in (1, 4, 7))
+    return F.when(text.rlike(TIME_OF_DAY), hours * 3600 + minutes * 60 + seconds)
+
+
+def _time_text(seconds: Column) -> Column:
+    parts = (F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
+    return F.format_string("%02d:%02d:%02d.000", *(part.cast("int") for part in parts))
+
+
 def _ntz_micros(col: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), col)
 
@@ -106,13 +122,15 @@ def _edge_literal(edge, kind: str) -> Column:
         return F.timestamp_add("MICROSECOND", F.lit(int(edge)), F.expr(_EPOCH_NTZ))
     if kind == "date":
         return F.date_from_unix_date(F.lit(int(edge)))
+    if kind == "time":
+        return F.lit(int(edge))
     if kind == "number":
         return F.lit(float(edge))
     return F.lit(str(edge))
 
 
 def _typed_value(col: Column, kind: str) -> Column:
-    return col.cast("double") if kind == "number" else col
+    return key_column(col, kind) if kind in ("number", "time") else col
 
 
 # ---------------------------------------------------------------- edge rules
@@ -131,12 +149,12 @@ def time_edges(lo_micros: int | None, hi_micros: int | None, n: int) -> tuple[in
     return tuple(edges)
 
 
-def date_edges(lo_days: int | None, hi_days: int | None, n: int) -> tuple[int, ...]:
-    """Equal-width interior edges in days."""
+def whole_edges(lo: int | None, hi: int | None, n: int) -> tuple[int, ...]:
+    """Equal-width interior edges in whole days (dates) or seconds (times of day)."""
     _check_n(n)
-    if lo_days is None or hi_days is None:
+    if lo is None or hi is None:
         return ()
-    return tuple(lo_days + ((hi_days - lo_days) * i) // n for i in range(1, n))
+    return tuple(lo + ((hi - lo) * i) // n for i in range(1, n))
 
 
 def number_edges(lo: float | None, hi: float | None, n: int) -> tuple[float, ...]:
@@ -182,10 +200,17 @@ def plan_ranges(df: DataFrame, field: str, n: int, kind: str | None = None) -> R
     if n == 1:
         return RangePlan(field, kind, ())
     lo, hi = bounds(df, field, kind)
+    return plan_from_bounds(field, kind, lo, hi, n)
+
+
+def plan_from_bounds(field: str, kind: str, lo, hi, n: int) -> RangePlan:
+    """Plan ``n`` ranges between known least and greatest keys; text needs none."""
+    if kind == "string":
+        return RangePlan(field, kind, alpha_edges(n))
     if kind in ("timestamp", "timestamp_ntz"):
         edges = time_edges(lo, hi, n)
-    elif kind == "date":
-        edges = date_edges(lo, hi, n)
+    elif kind in ("date", "time"):
+        edges = whole_edges(lo, hi, n)
     else:
         edges = number_edges(lo, hi, n)
     return RangePlan(field, kind, edges, lo, hi)
@@ -250,10 +275,22 @@ def range_filter(plan: RangePlan, k: int, include_nulls: bool = False) -> Column
     if k < len(plan.edges):
         cond = cond & (value < _edge_literal(plan.edges[k], plan.kind))
     if include_nulls and k == 0:
-        cond = cond | F.col(plan.field).isNull()
+        cond = cond | value.isNull()
     return cond
 
 
+def edge_text(plan: RangePlan, edge) -> str:
+    """An edge as the service writes values of its kind."""
+    if plan.kind in ("timestamp", "timestamp_ntz"):
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(edge) // 1_000_000)
+        return t.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+    if plan.kind == "date":
+        return (dt.date(1970, 1, 1) + dt.timedelta(days=int(edge))).isoformat()
+    if plan.kind == "time":
+        return (dt.datetime.min + dt.timedelta(seconds=int(edge))).strftime("%H:%M:%S.000Z")
+    return repr(float(edge)) if plan.kind == "number" else str(edge)
+
+
 def predicate_text(plan: RangePlan, k: int, field_name: str | None = None) -> str:
     """Range ``k`` as filter text for an external source, parenthesised.
 
@@ -263,15 +300,8 @@ def predicate_text(plan: RangePlan, k: int, field_name: str | None = None) -> st
     name = field_name or plan.field
 
     def lit(edge):
-        if plan.kind in ("timestamp", "timestamp_ntz"):
-            secs = int(edge) // 1_000_000
-            t = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=secs)
-            return t.strftime("%Y-%m-%dT%H:%M:%S.000Z")
-        if plan.kind == "date":
-            return (dt.date(1970, 1, 1) + dt.timedelta(days=int(edge))).isoformat()
-        if plan.kind == "number":
-            return repr(float(edge))
-        return "'" + str(edge).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        text = edge_text(plan, edge)
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" if plan.kind == "string" else text
 
     parts = []
     if k > 0:
@@ -295,7 +325,7 @@ def _edge_type(kind: str) -> str:
 
 def edges_frame(spark: SparkSession, plan: RangePlan) -> DataFrame:
     """One row per range: ``range_id``, ``range_start`` (null for 0), ``range_end`` (null for the last)."""
-    raw_type = {"timestamp": "bigint", "timestamp_ntz": "bigint", "date": "int", "number": "double"}.get(plan.kind, "string")
+    raw_type = {"timestamp": "bigint", "timestamp_ntz": "bigint", "date": "int", "time": "int", "number": "double"}.get(plan.kind, "string")
     edges = list(plan.edges)
     rows = [
         (k, edges[k - 1] if k > 0 else None, edges[k] if k < len(edges) else None)
@@ -311,6 +341,8 @@ def edges_frame(spark: SparkSession, plan: RangePlan) -> DataFrame:
             return F.timestamp_add("MICROSECOND", col, F.expr(_EPOCH_NTZ))
         if plan.kind == "date":
             return F.date_from_unix_date(col)
+        if plan.kind == "time":
+            return _time_text(col)
         return col
 
     return frame.select(

@@ -104,3 +104,41 @@ def load_gate(children: DataFrame, parents: DataFrame, fk: str, key: str = "id")
     held = orphan_children(children, parents, fk, key).select(key, F.col("reason").alias("_reason"))
     status = F.when(F.col("_reason").isNull(), F.lit("loadable")).otherwise(F.concat(F.col("_reason"), F.lit("_parent")))
     return children.join(held, key, "left").select(*children.columns, status.alias("status"))
+
+
+def account_overview(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, activities: DataFrame) -> DataFrame:
+    """One row per live account: contacts, open and won business and latest activity.
+
+    Each object is aggregated by itself before it is joined, so no figure multiplies
+    another.  Activities count for the account they name or whose opportunity they name.
+    """
+    owned = opportunities.where(F.col("account_id").isNotNull())
+    people = contacts.where(~F.col("is_deleted")).groupBy(F.col("account_id").alias("id")).agg(F.count(F.lit(1)).alias("contact_count"))
+    is_open, is_won = ~F.col("is_closed"), F.col("is_won")
+    business = owned.groupBy(F.col("account_id").alias("id")).agg(
+        F.count_if(is_open).alias("open_count"),
+        F.sum(F.when(is_open, F.col("amount"))).alias("open_amount"),
+        F.count_if(is_won).alias("won_count"),
+        F.sum(F.when(is_won, F.col("amount"))).alias("won_amount"),
+    )
+    per_record = activities.where(~F.col("is_deleted")).groupBy("what_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("created_date").alias("_last")
+    )
+    about = accounts.select(F.col("id").alias("what_id"), "id").unionByName(
+        owned.select(F.col("id").alias("what_id"), F.col("account_id").alias("id"))
+    ).distinct()
+    work = per_record.join(about, "what_id").groupBy("id").agg(
+        F.sum("_n").alias("activity_count"), F.max("_last").alias("last_activity_at")
+    )
+    live = accounts.where(~F.col("is_deleted")).select("id", "name")
+    joined = live.join(people, "id", "left").join(business, "id", "left").join(work, "id", "left")
+
+    def or_zero(name: str, ddl: str):
+        return F.coalesce(F.col(name), F.lit(0)).cast(ddl).alias(name)
+
+    return joined.select(
+        "id", "name", or_zero("contact_count", "bigint"),
+        or_zero("open_count", "bigint"), or_zero("open_amount", "decimal(28,2)"),
+        or_zero("won_count", "bigint"), or_zero("won_amount", "decimal(28,2)"),
+        or_zero("activity_count", "bigint"), "last_activity_at",
+    )

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recordsync import workspace
 from recordsync.operators import changes as C
+from recordsync.operators.extract import IncrementalExtract
+from recordsync.operators.history import versions
+from recordsync.sources.pages import account_snapshot
 from recordsync.sources.tables import read_table
 
 
-def _write(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def dedupe_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Each change of the at-least-once feed once, written as a table."""
     feed = C.dedupe(read_table(spark, folder, "account_changes"))
-    return _write(spark, workspace.run_dir(spark, "dedupe_change_feed") + "/changes", feed)
+    return workspace.written(feed, workspace.run_dir(spark, "dedupe_change_feed") + "/changes")
 
 
 def latest_change_per_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def validate_changes_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Each change's validity and reasons; clean and quarantined changes written apart."""
     checked = C.reasons(C.dedupe(read_table(spark, folder, "account_changes")))
     out = workspace.run_dir(spark, "validate_changes_quarantine")
-    written = _write(spark, f"{out}/checked", checked)
+    written = workspace.written(checked, f"{out}/checked")
     written.where("is_valid").drop("reasons", "is_valid").write.parquet(f"{out}/clean")
     written.where("NOT is_valid").write.parquet(f"{out}/quarantine")
     return written.select("change_id", "id", "is_valid", "reasons")
@@ -43,7 +43,34 @@ def sync_latest_changes_upsert(spark: SparkSession, folder: str) -> DataFrame:
     target, quarantine = C.sync_upsert(accounts, feed)
     out = workspace.run_dir(spark, "sync_latest_changes_upsert")
     quarantine.write.parquet(f"{out}/quarantine")
-    return _write(spark, f"{out}/accounts", target)
+    return workspace.written(target, f"{out}/accounts")
+
+
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's versions with their periods of validity, from its valid changes."""
+    checked = C.reasons(C.dedupe(read_table(spark, folder, "account_changes"))).where("is_valid")
+    return workspace.written(versions(checked, C.SUPPLIED), workspace.run_dir(spark, "account_history") + "/versions").select(
+        "id", "version_no", "name", "annual_revenue", "industry", "number_of_employees", "rating",
+        "valid_from", "valid_to", "is_current",
+    )
+
+
+COPY_FIELDS = ["name", "industry", "annual_revenue", "number_of_employees", "created_date", "last_modified_date"]
+COPY_WATERMARK = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def refresh_account_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed copy of accounts with all changes since its watermark, without deleted accounts.
+
+    The changes replace whole records.  The new watermark is stored once the copy is written.
+    """
+    out = workspace.run_dir(spark, "refresh_account_copy")
+    stored = account_snapshot(read_table(spark, folder, "query_pages"), [*COPY_FIELDS, "is_deleted"])
+    changes, _ = IncrementalExtract(out, COPY_WATERMARK).run(
+        read_table(spark, folder, "accounts"), "system_modstamp", ["id", *COPY_FIELDS, "is_deleted", "system_modstamp"],
+        apply=lambda changed: workspace.written(C.refreshed(stored, changed.drop("system_modstamp")), f"{out}/accounts"),
+    )
+    return changes
 
 
 _DEDUPED = "d AS (SELECT DISTINCT ON (change_id) * FROM account_changes)"
@@ -104,3 +131,16 @@ g AS (SELECT id, count(*)::BIGINT AS change_count, list_sort(list(DISTINCT sourc
              count(DISTINCT name)::BIGINT AS distinct_names FROM v GROUP BY id)
 SELECT * FROM g WHERE len(source_systems) >= 2 AND distinct_names >= 2
 """
+
+ACCOUNT_HISTORY_SQL = f"""
+WITH {_DEDUPED},
+v AS (SELECT DISTINCT ON (id, changed_at) * FROM d
+      WHERE id IS NOT NULL AND name IS NOT NULL AND trim(name) <> '' AND (annual_revenue IS NULL OR annual_revenue >= 0)
+      ORDER BY id, changed_at, change_id DESC),
+r AS (SELECT *, row(name, annual_revenue, industry, number_of_employees, rating) AS vals FROM v),
+p AS (SELECT *, lag(vals) OVER w AS before, row_number() OVER w AS n FROM r WINDOW w AS (PARTITION BY id ORDER BY changed_at)),
+s AS (SELECT * FROM p WHERE n = 1 OR vals IS DISTINCT FROM before)
+SELECT id, row_number() OVER w AS version_no, name, annual_revenue, industry, number_of_employees, rating,
+       changed_at AS valid_from, lead(changed_at) OVER w AS valid_to, lead(changed_at) OVER w IS NULL AS is_current
+FROM s WINDOW w AS (PARTITION BY id ORDER BY changed_at)
+"""

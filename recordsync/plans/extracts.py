@@ -11,7 +11,9 @@ from pyspark.sql.window import Window
 from recordsync import workspace
 from recordsync.operators import extract as X
 from recordsync.operators import ranges as R
-from recordsync.sources.describes import declared_schema
+from recordsync.operators.raw_ranges import declared_range_plan
+from recordsync.sources.describes import declared_schema, field_catalog
+from recordsync.sources.pages import page_records
 from recordsync.sources.tables import read_table
 
 ACCOUNT_FIELDS = ["id", "name", "industry", "annual_revenue", "created_date", "is_deleted"]
@@ -127,6 +129,36 @@ FROM ids ORDER BY 1
 """
 
 
+def ranges_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten equal-width ranges of the UTC time of day at which activities were created."""
+    # A time of day has no zone: counted from midnight UTC, it is written without one.
+    since_midnight = F.pmod(F.unix_micros("created_date"), F.lit(86_400_000_000))
+    time = F.date_format(F.timestamp_add("MICROSECOND", since_midnight, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")), "HH:mm:ss.SSS")
+    times = read_table(spark, folder, "activities").select(time.alias("created_time"))
+    return R.range_table(times, R.plan_ranges(times, "created_time", 10, kind=R.kind_for_type("time")))
+
+
+RANGES_TIME_OF_DAY_SQL = """
+WITH s AS (SELECT CASE WHEN created_date IS NULL THEN NULL ELSE (epoch_us(created_date) // 1000000) % 86400 END AS v FROM activities),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM s),
+e AS (SELECT i, lo + (hi - lo) * i // 10 AS x FROM b, range(1, 10) t(i) WHERE lo IS NOT NULL),
+lab AS (SELECT (SELECT count(*) FROM e WHERE e.x <= s.v) AS range_id FROM s),
+ids AS (SELECT i AS range_id FROM range(0, CASE WHEN (SELECT count(*) FROM e) = 0 THEN 1 ELSE 10 END) t(i))
+SELECT ids.range_id::INTEGER AS range_id,
+       (SELECT strftime(make_timestamp(x * 1000000), '%H:%M:%S.000') FROM e WHERE e.i = ids.range_id) AS range_start,
+       (SELECT strftime(make_timestamp(x * 1000000), '%H:%M:%S.000') FROM e WHERE e.i = ids.range_id + 1) AS range_end,
+       (SELECT count(*) FROM lab WHERE lab.range_id = ids.range_id)::BIGINT AS row_count
+FROM ids
+"""
+
+
+def catalog_range_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranges of every declared field of the landed records, written as a table."""
+    records = page_records(read_table(spark, folder, "query_pages"))
+    plan = declared_range_plan(records, field_catalog(read_table(spark, folder, "object_describes")), 10)
+    return workspace.written(plan, workspace.run_dir(spark, "catalog_range_plan") + "/plan")
+
+
 def range_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts in range 3 of ten created_date ranges; nulls never qualify."""
     accounts = read_table(spark, folder, "accounts")

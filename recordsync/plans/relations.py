@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordsync import workspace
 from recordsync.operators import hierarchy as H
+from recordsync.operators import merge as MG
 from recordsync.operators import relations as RL
 from recordsync.sources import pages as PG
 from recordsync.sources.tables import read_table
@@ -55,12 +56,7 @@ DIFF_FIELDS = ["name", "industry", "annual_revenue", "number_of_employees", "is_
 
 def snapshot_diff_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """New, removed, changed and unchanged accounts between the landed snapshot and now."""
-    records = PG.page_records(read_table(spark, folder, "query_pages"), "Account")
-    decoded = PG.decode_accounts(records).join(records.select("page_id", "record_index", "fetched_at"), ["page_id", "record_index"])
-    order = F.struct("fetched_at", "page_id", "record_index")
-    snap = decoded.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.max_by(F.struct(*DIFF_FIELDS), order).alias("r")
-    ).select("id", "r.*")
+    snap = PG.account_snapshot(read_table(spark, folder, "query_pages"), DIFF_FIELDS)
     return RL.snapshot_diff(snap, read_table(spark, folder, "accounts"), DIFF_FIELDS)
 
 
@@ -76,6 +72,29 @@ def hierarchy_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return H.subtree_totals(accounts, walk, "annual_revenue", total_name="subtree_revenue")
 
 
+def account_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per live account with its contacts, business and activities, written for sales reports."""
+    objects = [read_table(spark, folder, t) for t in ("accounts", "contacts", "opportunities", "activities")]
+    return workspace.written(RL.account_overview(*objects), workspace.run_dir(spark, "account_overview") + "/overview")
+
+
+def merge_duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """References moved from merged accounts to the ones that remain, written as update input.
+
+    The accounts that remain are written too.
+    """
+    accounts = read_table(spark, folder, "accounts")
+    out = workspace.run_dir(spark, "merge_duplicate_accounts")
+    merged = workspace.written(MG.merged_away(accounts), f"{out}/merged")
+    workspace.written(MG.without_merged(accounts, merged), f"{out}/accounts")
+    children = {
+        "Contact": (read_table(spark, folder, "contacts"), "account_id"),
+        "Opportunity": (read_table(spark, folder, "opportunities"), "account_id"),
+        "Task": (read_table(spark, folder, "activities"), "what_id"),
+    }
+    return workspace.written(MG.moved_references(accounts, merged, children), f"{out}/references")
+
+
 ORPHAN_CONTACTS_SQL = """
 SELECT c.id, c.account_id, CASE WHEN a.id IS NULL THEN 'missing' ELSE 'deleted' END AS reason
 FROM contacts c LEFT JOIN accounts a ON c.account_id = a.id
@@ -192,3 +211,30 @@ SELECT c.id, c.account_id, c.first_name, c.last_name, c.email,
             WHEN a.is_deleted THEN 'deleted_parent' ELSE 'loadable' END AS status
 FROM contacts c LEFT JOIN accounts a ON c.account_id = a.id
 """
+
+ACCOUNT_OVERVIEW_SQL = """
+WITH o AS (SELECT account_id, count(*) FILTER (WHERE NOT is_closed) AS open_count,
+                  sum(amount) FILTER (WHERE NOT is_closed) AS open_amount,
+                  count(*) FILTER (WHERE is_won) AS won_count, sum(amount) FILTER (WHERE is_won) AS won_amount
+           FROM opportunities GROUP BY account_id),
+c AS (SELECT account_id, count(*) AS n FROM contacts WHERE NOT is_deleted GROUP BY account_id),
+t AS (SELECT coalesce(a.id, p.account_id) AS account_id, count(*) AS n, max(t.created_date) AS last
+      FROM activities t LEFT JOIN accounts a ON t.what_id = a.id LEFT JOIN opportunities p ON t.what_id = p.id
+      WHERE NOT t.is_deleted GROUP BY ALL)
+SELECT a.id, a.name, coalesce(c.n, 0) AS contact_count, coalesce(o.open_count, 0) AS open_count,
+       coalesce(o.open_amount, 0) AS open_amount, coalesce(o.won_count, 0) AS won_count,
+       coalesce(o.won_amount, 0) AS won_amount, coalesce(t.n, 0) AS activity_count, t.last AS last_activity_at
+FROM accounts a LEFT JOIN c ON a.id = c.account_id LEFT JOIN o ON a.id = o.account_id LEFT JOIN t ON a.id = t.account_id
+WHERE NOT a.is_deleted
+"""
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = """
+WITH k AS (SELECT id, first_value(id) OVER (PARTITION BY account_number ORDER BY created_date, encode(id)) AS keeper
+           FROM accounts WHERE NOT is_deleted AND trim(account_number) <> ''),
+m AS (SELECT id AS old_id, keeper FROM k WHERE id <> keeper),
+r AS (SELECT 'Account' AS object_name, id, parent_id AS old_id FROM accounts WHERE id NOT IN (SELECT old_id FROM m)
+      UNION ALL SELECT 'Contact', id, account_id FROM contacts
+      UNION ALL SELECT 'Opportunity', id, account_id FROM opportunities
+      UNION ALL SELECT 'Task', id, what_id FROM activities)
+SELECT object_name, id, old_id AS old_account_id, nullif(keeper, id) AS new_account_id FROM r JOIN m USING (old_id)
+"""

@@ -38,6 +38,12 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_root(spark)}/recordsync/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` as Parquet and read back with the same schema."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` in the folder of :func:`shared_root`."""
     shared_root(df.sparkSession)
