@@ -92,37 +92,30 @@ def build_ledger(requests: DataFrame, outcomes: DataFrame, keep: list[str] | Non
     )
 
 
-def job_summary(requests: DataFrame, outcomes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Records sent, succeeded and failed per job, and batches unanswered or miscounted."""
-    status = batch_status(requests, distinct_responses(outcomes))
-    per_job_batches = status.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("batches"),
-        F.count_if(~F.col("answered")).alias("unanswered_batches"),
-        F.count_if(F.col("mismatched")).alias("mismatched_batches"),
-    )
-    per_job = ledger.groupBy("job_id").agg(
-        F.any_value("object_name").alias("object_name"),
-        F.any_value("operation").alias("operation"),
-        F.any_value("attempt").alias("attempt"),
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(F.col("success")).alias("successful_records"),
-        F.count_if(~F.col("success")).alias("failed_records"),
-    )
-    return per_job.join(per_job_batches, "job_id").select(
-        "job_id", "object_name", "operation", "attempt", "total_records", "successful_records",
-        "failed_records", "batches", "unanswered_batches", "mismatched_batches",
-    )
-
+def batch_stats(ledger: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Size, successes, failures, and whether the response was present, per batch.
 
-def batch_stats(requests: DataFrame, outcomes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Size, successes, failures, and whether the response was present, per batch."""
-    status = batch_status(requests, distinct_responses(outcomes))
-    counts = ledger.groupBy(*BATCH_KEY).agg(
-        F.count_if(F.col("success")).alias("successes"),
+    ``ledger`` keeps the batch flags; ``keep`` adds ledger columns that a batch shares.
+    """
+    return ledger.groupBy(*BATCH_KEY).agg(
+        F.count(F.lit(1)).alias("batch_size"),
+        F.count_if("success").alias("successes"),
         F.count_if(~F.col("success")).alias("failures"),
+        *[F.any_value(c).alias(c) for c in ("answered", "outcome_count", *(keep or []))],
     )
-    return status.join(counts, BATCH_KEY).select(
-        *BATCH_KEY, F.col("batch_size").cast("bigint"), "successes", "failures", "answered", "outcome_count"
+
+
+def job_summary(ledger: DataFrame) -> DataFrame:
+    """Records sent, succeeded and failed per job, and batches unanswered or miscounted."""
+    shared = ["object_name", "operation", "attempt"]
+    return batch_stats(ledger, keep=[*shared, "mismatched"]).groupBy("job_id").agg(
+        *[F.any_value(c).alias(c) for c in shared],
+        F.sum("batch_size").alias("total_records"),
+        F.sum("successes").alias("successful_records"),
+        F.sum("failures").alias("failed_records"),
+        F.count(F.lit(1)).alias("batches"),
+        F.count_if(~F.col("answered")).alias("unanswered_batches"),
+        F.count_if("mismatched").alias("mismatched_batches"),
     )
 
 

@@ -46,6 +46,12 @@ def latest_per_id(changes: DataFrame, key: str = "id", count_name: str | None =
     return grouped.select(key, "_latest.*", *([count_name] if count_name else []))
 
 
+def compacted(changes: DataFrame, key: str = "id") -> DataFrame:
+    """The changes that an upsert needs: the latest of each id and every one without an id."""
+    once = dedupe(changes)
+    return latest_per_id(once, key, count_name=None).unionByName(once.where(F.col(key).isNull()))
+
+
 def apply_latest(accounts: DataFrame, latest: DataFrame, created: DataFrame, key: str = "id") -> DataFrame:
     """Accounts with each id's latest change applied (nulls overwrite), unknown ids
     added, and ``created`` rows (already holding new ids) appended."""

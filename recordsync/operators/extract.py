@@ -186,14 +186,11 @@ class RestartableExtract:
         fields: list[str] | None = None,
         where=None,
         schema: T.StructType | None = None,
-        max_ranges: int | None = None,
         ranges_per_job: int = 1,
-    ) -> DataFrame | None:
-        """Write the ranges not yet complete; return the full extract when all are.
+    ) -> DataFrame:
+        """Write the ranges not yet complete and return the full extract.
 
-        ``max_ranges`` bounds how many ranges this call writes, so a long
-        extract can be spread over several runs; it returns ``None`` while
-        ranges remain.  ``ranges_per_job`` ranges are written by one scan of
+        ``ranges_per_job`` ranges are written by one scan of
         the source (split by ``range_id``) and then marked complete together;
         the default of one range per job gives the finest restart points,
         larger values save source scans on big extracts.
@@ -206,12 +203,8 @@ class RestartableExtract:
             raise ValueError("ranges_per_job must be positive")
         done = self.completed(spark)
         pending = [k for k in range(plan.num_ranges) if k not in done]
-        written = 0
         while pending:
-            room = len(pending) if max_ranges is None else max_ranges - written
-            if room <= 0:
-                return None
-            group, pending = pending[: min(ranges_per_job, room)], pending[min(ranges_per_job, room):]
+            group, pending = pending[:ranges_per_job], pending[ranges_per_job:]
             attempt = uuid.uuid4().hex
             cond = R.range_filter(plan, group[0], include_nulls=True)
             for k in group[1:]:
@@ -221,7 +214,6 @@ class RestartableExtract:
             for k in group:
                 workspace.write_text(spark, self._done_path(k), attempt)
                 done[k] = attempt
-            written += len(group)
         return self.read(spark, labelled.schema, done)
 
     def read(self, spark, schema: T.StructType, done: dict[int, str]) -> DataFrame:

@@ -131,8 +131,11 @@ def check_input(target: DataFrame, records: DataFrame, spec: LoadSpec) -> list[s
     return supplied
 
 
-def build_ledger(target: DataFrame, records: DataFrame, spec: LoadSpec) -> DataFrame:
-    """One ledger row per input record (lazy; :func:`load` writes it once)."""
+def build_ledger(target: DataFrame, records: DataFrame, spec: LoadSpec, keep_messages: bool = False) -> DataFrame:
+    """One ledger row per input record (lazy; :func:`load` writes it once).
+
+    ``keep_messages`` adds ``messages``, the array that ``error_message`` joins.
+    """
     supplied = check_input(target, records, spec)
     key = spec.key
     has_key = key in supplied
@@ -179,6 +182,7 @@ def build_ledger(target: DataFrame, records: DataFrame, spec: LoadSpec) -> DataF
         F.when(~success, F.array_join(messages, "; ")).alias("error_message"),
         F.struct(*[F.col(c) for c in supplied]).alias("original_record"),
         created_date.alias("created_date"),
+        *([messages.alias("messages")] if keep_messages else []),
     )
 
 
@@ -290,12 +294,13 @@ def batch_stats(ledger: DataFrame) -> DataFrame:
 def failure_messages(ledger: DataFrame) -> DataFrame:
     """Failed records per operation and single message, with each message's share.
 
-    A record failing for two reasons counts once under each.
+    A record failing for two reasons counts once under each.  ``ledger`` keeps its
+    ``messages``: joined text cannot be split where a message holds the separator.
     """
     failed = ledger.where(~F.coalesce(F.col("success"), F.lit(False)))
     per_op = failed.groupBy("operation").agg(F.count(F.lit(1)).alias("_failures"))
     messages = (
-        failed.select("operation", F.explode(F.split("error_message", "; ")).alias("message"))
+        failed.select("operation", F.explode("messages").alias("message"))
         .groupBy("operation", "message")
         .agg(F.count(F.lit(1)).alias("failed_records"))
     )
@@ -340,8 +345,7 @@ def restartable_load(
     spec: LoadSpec,
     out_dir: str,
     batches_per_commit: int = 1,
-    max_commits: int | None = None,
-) -> LoadResult | None:
+) -> LoadResult:
     """A load whose ledger is persisted batch by batch and resumes after a stop.
 
     The ledger is first written as a whole, sorted by batch, so that a commit
@@ -349,8 +353,7 @@ def restartable_load(
     then written to a fresh attempt folder and marked committed with its first and
     last batch; a restart, also with another ``batches_per_commit``, commits just
     the batches that no marker covers.  New ids depend only on the load, attempt
-    and ``row_seq``, so every run produces the same ledger.  ``max_commits`` bounds
-    the work of one call (``None`` until the load is complete).
+    and ``row_seq``, so every run produces the same ledger.
     """
     spec.validate()
     if batches_per_commit < 1:
@@ -365,9 +368,7 @@ def restartable_load(
             done[first, last] = workspace.read_text(spark, f"{out_dir}/_committed/{name}")
     schema = build_ledger(target, records, spec).schema
     staged = None
-    for commits, (first, last) in enumerate(_open_batches(sorted(done), n_batches, batches_per_commit)):
-        if max_commits is not None and commits >= max_commits:
-            return None
+    for first, last in _open_batches(sorted(done), n_batches, batches_per_commit):
         if staged is None:
             path = f"{out_dir}/staged/run={uuid.uuid4().hex}"
             ordered = build_ledger(target, records, spec).repartitionByRange("batch_id", "row_seq")

@@ -30,23 +30,26 @@ def _base_features(df: DataFrame) -> DataFrame:
     )
 
 
-def owner_rates(train: DataFrame, label: str, prior_weight: float = 20.0) -> tuple[DataFrame, float]:
-    """Smoothed win rate per owner from training rows, and the overall rate."""
-    overall = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.5
-    rates = train.groupBy("owner_id").agg(
-        ((F.sum(F.col(label).cast("double")) + F.lit(overall * prior_weight)) / (F.count(F.lit(1)) + F.lit(prior_weight))).alias("_owner_rate")
-    )
-    return rates, overall
+def with_owner_rate(feats: DataFrame, train_filter, label: str, prior_weight: float = 20.0) -> DataFrame:
+    """``feats`` with the smoothed win rate of each row's owner over the other training rows.
+
+    A training row's own outcome is left out: the rate would otherwise tell the model
+    what it has to learn.
+    """
+    won = F.col(label).cast("double")
+    train = feats.where(train_filter)
+    overall = train.agg(F.avg(won)).first()[0] or 0.5
+    totals = train.groupBy("owner_id").agg(F.sum(won).alias("_owner_won"), F.count(F.lit(1)).alias("_owner_rows"))
+    own = F.coalesce(train_filter, F.lit(False)).cast("double")
+    wins = F.coalesce("_owner_won", F.lit(0.0)) - own * F.coalesce(won, F.lit(0.0))
+    rows = F.coalesce("_owner_rows", F.lit(0)) - own
+    rate = (wins + overall * prior_weight) / (rows + prior_weight)
+    return feats.join(totals, "owner_id", "left").withColumn("_owner_rate", rate)
 
 
 def fit_and_score(opportunities: DataFrame, train_filter, label: str = "is_won") -> DataFrame:
     """``id, win_probability`` for every opportunity, from a model fitted on ``train_filter`` rows."""
-    feats = _base_features(opportunities)
-    train = feats.where(train_filter)
-    rates, overall = owner_rates(train, label)
-    with_rate = feats.join(rates, "owner_id", "left").withColumn(
-        "_owner_rate", F.coalesce(F.col("_owner_rate"), F.lit(overall))
-    )
+    with_rate = with_owner_rate(_base_features(opportunities), train_filter, label)
     stages = []
     for c in CATEGORICAL:
         stages.append(StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_idx", handleInvalid="keep"))

@@ -26,19 +26,23 @@ def _stacked(df: DataFrame) -> DataFrame:
 
 
 def field_profile(df: DataFrame) -> DataFrame:
-    """Per column: non-null count, exact distinct count, and code-point lengths of text."""
+    """Per column: non-null count, exact distinct count, and code-point lengths of text.
+
+    Values are told apart by their SHA-256 digest, so that no long text is shuffled.
+    """
     spark = df.sparkSession
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
     per_value = (
         _stacked(df)
         .where(F.col("value").isNotNull())
-        .groupBy("column_name", "is_text", "value")
+        .groupBy("column_name", "is_text", digest, F.length("value").alias("length"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     per_column = per_value.groupBy("column_name", "is_text").agg(
         F.sum("n").alias("non_null_count"),
         F.count(F.lit(1)).alias("distinct_count"),
-        F.min(F.length("value")).alias("min_length"),
-        F.max(F.length("value")).alias("max_length"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
     )
     names = spark.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
     return names.join(F.broadcast(per_column), "column_name", "left").select(

@@ -15,10 +15,17 @@ from recordsync.functions.text import strip_ws
 
 def orphan_children(children: DataFrame, parents: DataFrame, fk: str, key: str = "id") -> DataFrame:
     """Children whose parent is missing ('missing') or deleted ('deleted')."""
+    return _with_reason(children.where(F.col(fk).isNotNull()), parents, fk, key).where("_reason IS NOT NULL").select(
+        key, fk, F.col("_reason").alias("reason")
+    )
+
+
+def _with_reason(children: DataFrame, parents: DataFrame, fk: str, key: str) -> DataFrame:
+    """``children`` with ``_reason``: null where there is no parent reference or the parent lives."""
     p = parents.select(F.col(key).alias(fk), F.col("is_deleted").alias("_parent_deleted"), F.lit(True).alias("_found"))
-    joined = children.where(F.col(fk).isNotNull()).join(p, fk, "left")
-    reason = F.when(F.col("_found").isNull(), F.lit("missing")).when(F.col("_parent_deleted"), F.lit("deleted"))
-    return joined.select(F.col(key), F.col(fk), reason.alias("reason")).where(F.col("reason").isNotNull())
+    missing = F.col(fk).isNotNull() & F.col("_found").isNull()
+    reason = F.when(missing, F.lit("missing")).when(F.col("_parent_deleted"), F.lit("deleted"))
+    return children.join(p, fk, "left").withColumn("_reason", reason)
 
 
 def normal_email(col):
@@ -101,9 +108,8 @@ def load_gate(children: DataFrame, parents: DataFrame, fk: str, key: str = "id")
     A child without a parent reference is loadable; one whose parent is missing
     or deleted is held back, so a child load never points at a dead parent.
     """
-    held = orphan_children(children, parents, fk, key).select(key, F.col("reason").alias("_reason"))
     status = F.when(F.col("_reason").isNull(), F.lit("loadable")).otherwise(F.concat(F.col("_reason"), F.lit("_parent")))
-    return children.join(held, key, "left").select(*children.columns, status.alias("status"))
+    return _with_reason(children, parents, fk, key).select(*children.columns, status.alias("status"))
 
 
 def account_overview(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, activities: DataFrame) -> DataFrame:

@@ -302,12 +302,12 @@ def export_accounts_parquet(spark: SparkSession, folder: str) -> DataFrame:
 EXPORT_ACCOUNTS_PARQUET_SQL = EXTRACT_ACCOUNTS_PARTITIONED_SQL
 
 
-def extract_restart(spark: SparkSession, folder: str, run_id: str | None = None, max_ranges: int | None = None) -> DataFrame:
+def extract_restart(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """The partitioned hot-account extract written range by range, resumable after a stop."""
     accounts = read_table(spark, folder, "accounts")
     schema = _account_schema(spark, folder)
     job = X.RestartableExtract(workspace.run_dir(spark, "extract_restart", run_id))
-    return job.run(accounts, "created_date", 10, ACCOUNT_FIELDS, HOT_ACCOUNTS, schema, max_ranges=max_ranges)
+    return job.run(accounts, "created_date", 10, ACCOUNT_FIELDS, HOT_ACCOUNTS, schema)
 
 
 EXTRACT_RESTART_SQL = EXTRACT_ACCOUNTS_PARTITIONED_SQL

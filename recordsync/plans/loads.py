@@ -94,7 +94,7 @@ def load_accounts_upsert_target(spark: SparkSession, folder: str) -> DataFrame:
 def _lazy_ledgers(spark: SparkSession, folder: str) -> list[DataFrame]:
     accounts = read_table(spark, folder, "accounts")
     records = change_records(spark, folder)
-    return [L.build_ledger(accounts, records, change_spec(op)) for op in L.OPERATIONS]
+    return [L.build_ledger(accounts, records, change_spec(op), keep_messages=True) for op in L.OPERATIONS]
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,28 +125,24 @@ def load_upsert_retry(spark: SparkSession, folder: str) -> DataFrame:
     return L.retry(first, change_spec("upsert", attempt=2), out).ledger
 
 
-def load_restart(spark: SparkSession, folder: str, run_id: str | None = None, max_commits: int | None = None,
-                 batch_size: int = BATCH_SIZE) -> DataFrame | None:
+def load_restart(spark: SparkSession, folder: str, run_id: str | None = None, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The upsert load persisted batch by batch; a rerun with the same run id resumes it."""
     accounts = read_table(spark, folder, "accounts")
     records = change_records(spark, folder)
     spec = change_spec("upsert")
     spec.batch_size = batch_size
     out = workspace.run_dir(spark, "load_restart", run_id)
-    result = L.restartable_load(accounts, records, spec, out, max_commits=max_commits)
-    return None if result is None else result.ledger
+    return L.restartable_load(accounts, records, spec, out).ledger
 
 
-def load_insert_restart(spark: SparkSession, folder: str, run_id: str | None = None, max_commits: int | None = None,
-                        batch_size: int = BATCH_SIZE) -> DataFrame | None:
+def load_insert_restart(spark: SparkSession, folder: str, run_id: str | None = None, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The insert load persisted batch by batch; created ids are the same on every run."""
     accounts = read_table(spark, folder, "accounts")
     records = change_records(spark, folder)
     spec = change_spec("insert")
     spec.batch_size = batch_size
     out = workspace.run_dir(spark, "load_insert_restart", run_id)
-    result = L.restartable_load(accounts, records, spec, out, max_commits=max_commits)
-    return None if result is None else result.ledger
+    return L.restartable_load(accounts, records, spec, out).ledger
 
 
 def repair_from_target(target: DataFrame):

@@ -3,13 +3,13 @@
 * :func:`activity_daily_counts`: live activities per related record and UTC day.
   A stateful streaming count (no watermark, so late rows count in their own
   day); each batch writes the updated counts, and the result is each key's
-  latest count.
+  latest count.  Updates are compacted, so a run reads only those that are new.
 * :func:`bulk_ledger_stream`: service responses as a stream, repeats dropped by
-  streaming state; each batch writes ledger rows for the batches it answers,
-  and at the end records of batches never answered read 'No response'.
+  streaming state and the rest stored; the requests are paired with them once.
 * :func:`changes_upsert_stream`: the change feed as a stream; each batch writes
   its valid changes and quarantines the rest; the target is the order-free
-  compaction of all valid changes applied to the starting accounts.
+  compaction of all valid changes applied to the starting accounts.  Each run adds
+  the new changes to the compacted ones of the run before.
 * :func:`decode_pages_stream`: landed account pages as a stream, repeats dropped
   by streaming state, decoded and quarantined batch by batch.
 """
@@ -45,9 +45,13 @@ def activity_daily_counts(spark: SparkSession, folder: str, work_dir: str, max_f
         sink.write(batch.sparkSession, epoch, {"counts": batch})
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/checkpoint")
-    updates = sink.read(spark, "counts", counts.schema)
-    latest = updates.groupBy("what_id", "activity_day").agg(F.max_by("activity_count", "epoch").alias("activity_count"))
-    return latest.select("what_id", "activity_day", F.col("activity_count").cast("bigint"))
+
+    def latest(updates: DataFrame) -> DataFrame:
+        return updates.groupBy("what_id", "activity_day").agg(
+            F.max_by("activity_count", "epoch").alias("activity_count"), F.max("epoch").alias("epoch")
+        )
+
+    return sink.compacted(spark, "counts", counts.schema, latest).select("what_id", "activity_day", F.col("activity_count").cast("bigint"))
 
 
 def bulk_ledger_stream(spark: SparkSession, folder: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,18 +59,12 @@ def bulk_ledger_stream(spark: SparkSession, folder: str, work_dir: str, max_file
     schema = spark.read.parquet(f"{folder.rstrip('/')}/bulk_outcomes.parquet").schema
     responses = table_stream(spark, folder, "bulk_outcomes", schema, max_files_per_trigger).dropDuplicates(B.BATCH_KEY)
     sink = EpochSink(f"{work_dir}/out")
-    ledger_schema = B.build_ledger(requests, spark.createDataFrame([], schema)).schema
 
     def write(batch: DataFrame, epoch: int) -> None:
-        answered = requests.join(batch.select(*B.BATCH_KEY).distinct(), B.BATCH_KEY, "left_semi")
-        sink.write(batch.sparkSession, epoch, {"ledger": B.build_ledger(answered, batch)})
+        sink.write(batch.sparkSession, epoch, {"responses": batch})
 
     run_to_end(responses.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
-    answered_rows = sink.read(spark, "ledger", ledger_schema).drop("epoch")
-    seen = answered_rows.select("request_id")
-    unanswered = requests.join(seen, "request_id", "left_anti")
-    pending = B.build_ledger(unanswered, spark.createDataFrame([], schema))
-    return answered_rows.unionByName(pending)
+    return B.build_ledger(requests, sink.read(spark, "responses", schema).drop("epoch"))
 
 
 def changes_upsert_stream(spark: SparkSession, folder: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,7 +81,7 @@ def changes_upsert_stream(spark: SparkSession, folder: str, work_dir: str, max_f
         })
 
     run_to_end(stream.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
-    valid = sink.read(spark, "valid", schema).drop("epoch")
+    valid = sink.compacted(spark, "valid", schema, C.compacted).drop("epoch")
     C.check_new_ids(accounts, valid)
     target, _ = C.sync_upsert(accounts, valid)
     # Every run (including a resumed one) writes the target it ends with to its own folder.

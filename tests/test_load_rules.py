@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from recordsync import workspace
 from recordsync.functions.text import is_blank
 from recordsync.operators import load as L
 from recordsync.operators.sequence import with_row_seq
@@ -85,10 +87,30 @@ def test_row_seq_is_a_dense_order(spark):
     assert all(r.row_seq == r.o for r in seq)
 
 
+@contextlib.contextmanager
+def stopped_after(commits):
+    """Make a job fail at the commit marker that follows ``commits`` others."""
+    write = workspace.write_text
+
+    def failing(spark, path, text):
+        nonlocal commits
+        if "/_committed/" in path or "/_done/" in path:
+            if not commits:
+                raise OSError("stopped")
+            commits -= 1
+        write(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(workspace, "write_text", failing)
+        yield
+
+
 def test_restart_resumes_without_repeats(spark, small):
     run = "restart-case"
-    assert loads.load_restart(spark, small, run_id=run, max_commits=0, batch_size=200) is None
-    assert loads.load_restart(spark, small, run_id=run, max_commits=2, batch_size=200) is None
+    with stopped_after(0):
+        loads.load_restart(spark, small, run_id=run, batch_size=200)
+    with stopped_after(2):
+        loads.load_restart(spark, small, run_id=run, batch_size=200)
     done = loads.load_restart(spark, small, run_id=run, batch_size=200)
     full = loads.load_accounts_upsert_ledger(spark, small)
     key = lambda r: r.row_seq
@@ -103,7 +125,8 @@ def test_restart_resumes_without_repeats(spark, small):
 
 def test_extract_restart_keeps_written_ranges(spark, small):
     run = "extract-restart-case"
-    assert extracts.extract_restart(spark, small, run_id=run, max_ranges=3) is None
+    with stopped_after(3):
+        extracts.extract_restart(spark, small, run_id=run)
     done = extracts.extract_restart(spark, small, run_id=run)
     want = extracts.extract_accounts_partitioned(spark, small)
     assert sorted(map(tuple, done.collect())) == sorted(map(tuple, want.collect()))
@@ -120,8 +143,10 @@ def test_restart_with_another_commit_size(spark, scratch):
     spec = _spec("insert")
     spec.batch_size = 4
     out = os.path.join(scratch, "sizes")
-    assert L.restartable_load(_target(spark), records, spec, out, batches_per_commit=1, max_commits=2) is None
-    assert L.restartable_load(_target(spark), records, spec, out, batches_per_commit=3, max_commits=1) is None
+    with stopped_after(2):
+        L.restartable_load(_target(spark), records, spec, out, batches_per_commit=1)
+    with stopped_after(1):
+        L.restartable_load(_target(spark), records, spec, out, batches_per_commit=3)
     ledger = L.restartable_load(_target(spark), records, spec, out, batches_per_commit=4).ledger
     assert sorted(r.row_seq for r in ledger.collect()) == list(range(40))
 
@@ -165,12 +190,11 @@ def test_insert_without_key_column_creates_every_valid_record(spark, scratch):
 def test_extract_restart_with_several_ranges_per_job(spark, small):
     from recordsync.operators import extract as X
     from recordsync.sources.tables import read_table
-    from recordsync import workspace
 
     job = X.RestartableExtract(workspace.run_dir(spark, "extract-restart-groups"))
     accounts = read_table(spark, small, "accounts")
-    assert job.run(accounts, "created_date", 10, extracts.ACCOUNT_FIELDS, extracts.HOT_ACCOUNTS,
-                   max_ranges=4, ranges_per_job=3) is None
+    with stopped_after(4):
+        job.run(accounts, "created_date", 10, extracts.ACCOUNT_FIELDS, extracts.HOT_ACCOUNTS, ranges_per_job=3)
     done = job.run(accounts, "created_date", 10, extracts.ACCOUNT_FIELDS, extracts.HOT_ACCOUNTS, ranges_per_job=3)
     want = extracts.extract_accounts_partitioned(spark, small)
     assert sorted(map(tuple, done.collect())) == sorted(map(tuple, want.select(*done.columns).collect()))
@@ -187,7 +211,8 @@ def test_generated_id_collision_is_refused(spark, scratch):
 
 def test_insert_restart_reproduces_created_ids(spark, small):
     run = "insert-restart-case"
-    assert loads.load_insert_restart(spark, small, run_id=run, max_commits=1, batch_size=100) is None
+    with stopped_after(1):
+        loads.load_insert_restart(spark, small, run_id=run, batch_size=100)
     done = loads.load_insert_restart(spark, small, run_id=run, batch_size=100)
     full = loads.load_accounts_insert_ledger(spark, small)
     got = sorted((r.row_seq, r.success, r.record_id) for r in done.collect())

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from recordsync.operators import bulk, changes, merge, preflight, ranges, raw_ranges
 from recordsync.operators.history import versions
+from recordsync.operators.load import failure_messages
 from recordsync.operators.migrate import assign_ids
+from recordsync.operators.relations import resolve_polymorphic
 from recordsync.plans import changes as change_jobs
 from recordsync.plans import extracts, migration, relations
-from recordsync.sources.describes import field_catalog
+from recordsync.sources.describes import describe_drift, field_catalog
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -168,3 +170,46 @@ def test_refresh_replaces_whole_records_and_drops_deleted(spark):
     stored = spark.createDataFrame([("a", "A", None), ("b", "B", False), ("c", "C", True)], "id string, name string, is_deleted boolean")
     changed = spark.createDataFrame([("b", None, False), ("a", "A", True), ("d", "D", False)], stored.schema)
     assert rows(changes.refreshed(stored, changed), "id") == [("b", None), ("d", "D")]
+
+
+def test_drift_compares_the_two_latest_describes(spark):
+    older = describes(spark, ("A", "string", 9, True), ("B", "string", 9, True), ("C", "int", None, True))
+    newer = describes(spark, ("A", "string", 5, True), ("C", "double", None, True), ("D", "date", None, True))
+    newest = newer.withColumns({"api_version": F.lit("61.0"), "retrieved_at": F.lit(at(2)).cast("timestamp")})
+    assert rows(describe_drift(older.unionByName(newest)), "field_name") == [
+        ("Account", "B", "removed", "string", None), ("Account", "C", "retyped", "int", "double"), ("Account", "D", "added", None, "date"),
+    ]
+
+
+def test_related_records_resolve_by_prefix_and_exact_id(spark):
+    activities = spark.createDataFrame([("1", "001a"), ("2", "001A"), ("3", "006a"), ("4", "zzza"), ("5", None)], "id string, what_id string")
+    prefixes = spark.createDataFrame([("001", "Account"), ("001", "Account"), ("006", "Opportunity")], "key_prefix string, object_name string")
+    named = {
+        "Account": spark.createDataFrame([("001a", "Ann")], "id string, name string"),
+        "Opportunity": spark.createDataFrame([("001A", "Wrong object"), ("006a", "Deal")], "id string, name string"),
+    }
+    assert rows(resolve_polymorphic(activities, prefixes, named), "id") == [
+        ("1", "001a", "Account", "Ann"), ("2", "001A", "Account", None), ("3", "006a", "Opportunity", "Deal"), ("4", "zzza", None, None),
+    ]
+
+
+def test_sync_applies_the_latest_valid_change_once(spark):
+    columns = "id string, name string, annual_revenue double, industry string, number_of_employees bigint, rating string"
+    accounts = spark.createDataFrame([("a", "Old", 1.0, "x", 1, "Hot"), ("b", "Kept", 2.0, "y", 2, None)], columns)
+    late, newest, blank, created = (3, "a", "Late", at(1)), (2, "a", "New", at(3)), (4, "a", " ", at(4)), (10**18 + 1, None, "Made", at(1))
+    feed = spark.createDataFrame([late, newest, newest, blank, created, created], "change_id bigint, id string, name string, changed_at timestamp")
+    feed = feed.withColumns({c: F.lit(None).cast(t) for c, t in accounts.dtypes if c not in ("id", "name")})
+    target, quarantine = changes.sync_upsert(accounts, feed)
+    want = [("001CHG1000000000000000001", "Made", None), ("a", "New", None), ("b", "Kept", 2.0)]
+    assert rows(target.select("id", "name", "annual_revenue"), "id") == want
+    assert [r.change_id for r in quarantine.collect()] == [4]
+    again, _ = changes.sync_upsert(accounts, changes.compacted(changes.compacted(feed.where("change_id <> 4")).unionByName(feed.where("change_id = 3"))))
+    assert rows(again.select("id", "name", "annual_revenue"), "id") == want
+
+
+def test_failure_messages_stay_whole(spark):
+    ledger = spark.createDataFrame(
+        [("insert", False, ["Name; or title", "Id"]), ("insert", False, ["Id"]), ("insert", True, [])],
+        "operation string, success boolean, messages array<string>",
+    )
+    assert rows(failure_messages(ledger), "message") == [("insert", "Id", 2, 1.0), ("insert", "Name; or title", 1, 0.5)]
