@@ -153,8 +153,8 @@ class Encoder:
         if len(ids) > self.LIMIT:
             for known in (ids, score, margin, self.paths):
                 known.clear()
-        distinct = set(words)
-        for word in distinct.difference(ids):
+        distinct = dict.fromkeys(words)  # in order of first place, which decides between equal margins
+        for word in [w for w in distinct if w not in ids]:
             ids[word], score[word], margin[word] = self.vocabulary.best(word)
         best = list(chain.from_iterable(map(ids.__getitem__, words)))
         total = sum(map(score.__getitem__, words))

@@ -42,6 +42,14 @@ def test_n_best_of_texts():
             assert len(set(got)) == len(got) and all((-s, i) in paths for s, i in got)
 
 
+def test_equal_runners_up_go_by_place():
+    letters = "hgfedcba"
+    pieces = [(f"<0x{i:02X}>", 0.0, True) for i in range(256)] + [("▁", -1.0, False)]
+    pieces += [(p, s, False) for c in letters for p, s in ((c, -1.0), ("▁" + c, -3.0))]
+    _, _, others = Encoder(Vocabulary(pieces), 3)(" ".join(letters))
+    assert [[c["start"] for c in o["changes"]] for o in others] == [[0], [2]]
+
+
 def test_pieces_may_not_cross_words():
     with pytest.raises(ValueError):
         Vocabulary([*PIECES, ("a▁b", -1.0, False)])
