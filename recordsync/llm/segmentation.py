@@ -138,6 +138,17 @@ class Vocabulary:
         return found
 
 
+class _Words(dict):
+    """Each word's best ids, their score and the margin to its runner-up, found when first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+
+    def __missing__(self, word: str) -> tuple[tuple[int, ...], float, float]:
+        found = self[word] = self.vocabulary.best(word)
+        return found
+
+
 class Encoder:
     """Segments texts; words seen before are looked up."""
 
@@ -145,38 +156,34 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, n: int) -> None:
         self.vocabulary, self.n = vocabulary, n
-        self.ids, self.score, self.margin, self.paths = {}, {}, {}, {}
+        self.words, self.paths = _Words(vocabulary), {}
 
     def __call__(self, text: str) -> tuple[list[int], float, list[dict]]:
         """Best ids, score, and the next ``n - 1`` segmentations as changes to the best."""
-        words, ids, score, margin = _WORDS.findall(" " + text), self.ids, self.score, self.margin
-        if len(ids) > self.LIMIT:
-            for known in (ids, score, margin, self.paths):
-                known.clear()
-        distinct = dict.fromkeys(words)  # in order of first place, which decides between equal margins
-        for word in [w for w in distinct if w not in ids]:
-            ids[word], score[word], margin[word] = self.vocabulary.best(word)
-        best = list(chain.from_iterable(map(ids.__getitem__, words)))
-        total = sum(map(score.__getitem__, words))
-        # Only the n - 1 closest runners-up can take part in the n best paths of the text.
-        closest = {w for w in heapq.nsmallest(self.n - 1, distinct, key=margin.__getitem__) if margin[w] < float("inf")}
-        close = [i for i, w in enumerate(words) if w in closest] if closest else []
-        close = heapq.nsmallest(self.n - 1, close, key=lambda i: (margin[words[i]], i))
+        if len(self.words) > self.LIMIT:
+            self.words.clear()
+            self.paths.clear()
+        words = _WORDS.findall(" " + text)
+        ids, scores, margins = zip(*map(self.words.__getitem__, words))
+        best, total = list(chain.from_iterable(ids)), sum(scores)
+        # Only the n - 1 closest runners-up, the first of equal ones, can take part in the n best paths of the text.
+        close = heapq.nsmallest(self.n - 1, range(len(words)), key=margins.__getitem__)
+        close = [i for i in close if margins[i] < float("inf")]
         paths = [(0.0, ())]
         for i in close:
             if words[i] not in self.paths:
                 self.paths[words[i]] = self.vocabulary.n_best(words[i], self.n)
             others = self.paths[words[i]]
-            options = [(others[0][0] - s, ((i, path),)) for s, path in others if path != ids[words[i]]]
+            options = [(others[0][0] - s, ((i, path),)) for s, path in others if path != ids[i]]
             options = [(0.0, ()), *options[: self.n - 1]]
             paths = heapq.nsmallest(self.n, ((c + d, more + change) for c, more in paths for d, change in options))
         starts, at, since = {}, 0, 0
         for i in sorted(close):
-            at += sum(map(len, map(ids.__getitem__, words[since:i])))
+            at += sum(map(len, ids[since:i]))
             starts[i], since = at, i
         rest = []
         for cost, changes in paths[1:]:
-            edits = [{"start": starts[i], "length": len(ids[words[i]]), "ids": list(path)} for i, path in sorted(changes)]
+            edits = [{"start": starts[i], "length": len(ids[i]), "ids": list(path)} for i, path in sorted(changes)]
             rest.append({"score": total - cost, "changes": edits})
         return best, total, rest
 
