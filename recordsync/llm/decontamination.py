@@ -7,6 +7,10 @@ belong to the benchmark, and Spark joins those with the benchmark's windows on
 the full hash.  A pair of windows counts if its slots agree: equal values on one
 side stand for equal values on the other, so that a question asked again with
 other values is found while unrelated values in a like phrase are not.
+
+Short items and those made mostly of placeholders have no window that tells them
+apart.  They are searched for as a whole: word for word, and with other values
+if enough plain words remain.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from recordsync.llm.storage import stored
-from recordsync.llm.words import Runs
+from recordsync.llm.words import Runs, mixed
 from recordsync.sources.tables import read_table
 from recordsync.workspace import ship_by_value
 
@@ -29,9 +33,9 @@ LITERALS = 6
 SHARE = 0.5
 FILTER_BITS = 1 << 20
 
-#: Units of measure, time and money, singular and plural.
+#: Units of measure, time and money, singular and plural; "in" is one after a number only.
 UNITS = frozenset(
-    "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
+    "mm cm m km ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
     "kilometer kilometers kilometre kilometres mg g kg t lb lbs oz gram grams kilogram kilograms pound pounds "
     "ml l liter liters litre litres gallon gallons s sec min h hr second seconds minute minutes hour hours day days "
     "week weeks month months year years cent cents dollar dollars euro euros percent degree degrees kmh mph".split()
@@ -40,6 +44,9 @@ UNITS = frozenset(
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 _ENDS_SENTENCE = 4
 _PLACEHOLDERS = np.array([0, xxh64_intdigest(b"<number>"), xxh64_intdigest(b"<unit>"), xxh64_intdigest(b"<name>")], np.uint64)
+_IN = np.uint64(xxh64_intdigest(b"in") & ~7)
+#: What a row of the window tables stands for: a window, a whole item word for word, or a whole item's template.
+_WINDOW, _COPY, _TEMPLATE = range(3)
 _OUTER = ".,;:!?\"'()[]{}«»„“”‚‘’¿¡"
 
 
@@ -66,16 +73,49 @@ class _Lexicon(dict):
         return value
 
 
-def _templates(words: list[bytes], lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """(template hashes, kinds) of the words; a capital at the start of a sentence makes no name."""
-    values = np.fromiter(map(lexicon.__getitem__, words), np.uint64, len(words))
-    kinds = (values & np.uint64(3)).astype(np.int8)
-    starts = np.concatenate([[True], (values[:-1] & np.uint64(_ENDS_SENTENCE)) > 0]) if len(words) else np.zeros(0, bool)
-    kinds[starts & (kinds == _NAME)] = _LITERAL
-    return np.where(kinds == _LITERAL, values & ~np.uint64(7), _PLACEHOLDERS[kinds]), kinds
-
+class _Words:
+    """Plain hashes and kinds of a text's words; a capital at the start of a sentence makes no name."""
+
+    def __init__(self, words: list[bytes], lexicon: _Lexicon) -> None:
+        values = np.fromiter(map(lexicon.__getitem__, words), np.uint64, len(words))
+        self.words = words
+        self.plain = values & ~np.uint64(7)
+        kinds = (values & np.uint64(3)).astype(np.int8)
+        starts = np.concatenate([[True], (values & np.uint64(_ENDS_SENTENCE)) > 0])[:-1]
+        self.first_kinds = np.where(kinds == _NAME, _LITERAL, kinds)
+        self.kinds = np.where(starts, self.first_kinds, kinds)
+        self.kinds[1:][(self.plain[1:] == _IN) & (self.kinds[:-1] == _NUMBER) & ~starts[1:]] = _UNIT
+        self.literals = np.concatenate([[0], np.cumsum(self.kinds == _LITERAL)])
+        self.copies = Runs(self.plain)
+        self.templates = Runs(self._template(self.kinds))
+
+    def _template(self, kinds: np.ndarray) -> np.ndarray:
+        return np.where(kinds == _LITERAL, self.plain, _PLACEHOLDERS[kinds])
+
+    def windows(self, size: int, literals: int) -> tuple[np.ndarray, np.ndarray]:
+        """Template hashes of all windows, and which of them hold enough plain words."""
+        return self.templates.windows(size), self.literals[size:] - self.literals[:-size] >= literals
+
+    def wholes(self, size: int, literals: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same for whole items, whose first word starts a sentence whatever stands before it."""
+        count = max(len(self.words) - size + 1, 0)
+        hashes = mixed(self._template(self.first_kinds)[:count] + self.templates.windows(size - 1)[1 : count + 1])
+        plain = self.literals[size:] - self.literals[1 : count + 1] + (self.first_kinds[:count] == _LITERAL)
+        return hashes, plain >= literals
+
+    def slots(self, part: int, at: int, size: int) -> list[str]:
+        """Values of the placeholders."""
+        if part == _COPY:
+            return []
+        kinds = self.kinds[at : at + size].copy()
+        if part == _TEMPLATE:
+            kinds[0] = self.first_kinds[at]
+        return [self.words[at + i].decode().strip(_OUTER) for i in np.flatnonzero(kinds)]
+
+
+def _windows(window: int, literals: int, bitmap: bytes | None = None, sizes: tuple[int, ...] = ()):
+    """Rows of the benchmark's items or, with a bitmap of their hashes and the sizes of whole items, of documents."""
 
-def _windows(window: int, literals: int, bitmap: bytes | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = _Lexicon()
         kept = None if bitmap is None else np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool)
@@ -83,25 +123,34 @@ def _windows(window: int, literals: int, bitmap: bytes | None):
             out: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = text.as_py().split()
-                if len(words) < window:
+                if not words or kept is not None and len(words) < min((window, *sizes)):
                     continue
-                hashes, kinds = _templates(words, lexicon)
-                found = Runs(hashes).windows(window)
-                plain = np.concatenate([[0], np.cumsum(kinds == _LITERAL)])
-                good = plain[window:] - plain[:-window] >= literals
-                if kept is not None:
-                    good &= kept[found & np.uint64(len(kept) - 1)]
-                for at in np.flatnonzero(good).tolist():
-                    slots = [words[at + i].decode().strip(_OUTER) for i in np.flatnonzero(kinds[at : at + window])]
-                    out.append((key, int(found[at].view(np.int64)), at, slots))
+                found = _Words(words, lexicon)
+                runs = [(_WINDOW, window, *found.windows(window, literals))]
+                wholes = sizes
+                # A window at the first word alone is missed where a document has no sentence end before the item.
+                if kept is None and not runs[0][3][1:].any() and any(map(str.isalnum, text.as_py().decode())):
+                    wholes = (len(words),)
+                for size in wholes:
+                    copies = found.copies.windows(size)
+                    runs += [(_COPY, size, copies, np.ones(len(copies), bool)), (_TEMPLATE, size, *found.wholes(size, literals))]
+                for part, size, hashes, good in runs:
+                    if kept is not None:
+                        good = good & kept[hashes & np.uint64(len(kept) - 1)]
+                    places = np.flatnonzero(good)
+                    if part == _COPY and kept is not None:  # the first of equal copies tells all
+                        places = places[np.unique(hashes[places], return_index=True)[1]]
+                    for at in places.tolist():
+                        out.append((key, part, size, int(hashes[at].view(np.int64)), at, found.slots(part, at, size)))
             if out:
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["key", "hash", "at", "slots"])
+                types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string()))
+                names = ["key", "part", "size", "hash", "at", "slots"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     return run
 
 
-_WINDOW_COLUMNS = "key long, hash long, at int, slots array<string>"
+_WINDOW_COLUMNS = "key long, part int, size int, hash long, at int, slots array<string>"
 
 
 def benchmark_matches(
@@ -112,41 +161,50 @@ def benchmark_matches(
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored.  A match needs windows of ``window``
     template words, at least ``literals`` of them no placeholders, with
-    consistent slots, that make up at least ``share`` of the item's windows.
+    consistent slots, that make up at least ``share`` of the item's windows.  An item
+    without such windows matches as a whole: word for word apart from case and outer
+    punctuation, or with other values if it has ``literals`` plain words.
     Returns ``doc_id``, ``item_id``, ``matched`` (the share found), ``first_word``
     (where the earliest window starts) and ``new_values`` (true when a slot holds
     another value than the item's).
 
-    Items with one text count as one, under the least id.  Items shorter than a
-    window, or made of placeholders, have no windows and match nothing; nor do
-    null and empty texts and rows without an id.  Rows that share an id count as
-    one document.  Empty tables give an empty result.
+    Items with one text count as one, under the least id.  An item of one or two
+    words matches every document that holds them.  Null texts, texts without a
+    letter or digit and rows without an id match nothing.  Rows that share an id
+    count as one document.  Empty tables give an empty result.
     """
     as_text = lambda table, key: table.where(f"{key} IS NOT NULL AND text IS NOT NULL").select(
         F.col(key).cast("long").alias("key"), F.col("text").cast("binary").alias("text")
     )
     items = as_text(benchmark, "item_id").groupBy("text").agg(F.min("key").alias("key")).select("key", "text")
-    items = stored(items.mapInArrow(_windows(window, literals, None), _WINDOW_COLUMNS), "benchmark_windows")
+    items = stored(items.mapInArrow(_windows(window, literals), _WINDOW_COLUMNS), "benchmark_windows")
     # At most FILTER_BITS values reach the driver, however large the benchmark is.
     places = items.select(F.col("hash").bitwiseAND(FILTER_BITS - 1).alias("place")).distinct().toArrow().column(0).to_numpy()
     bitmap = np.zeros(FILTER_BITS, bool)
     bitmap[places] = True
-    found = as_text(docs, "doc_id").mapInArrow(_windows(window, literals, np.packbits(bitmap).tobytes()), _WINDOW_COLUMNS)
+    sizes = tuple(items.where(F.col("part") == _COPY).select("size").distinct().toArrow().column(0).to_pylist())
+    found = as_text(docs, "doc_id").mapInArrow(_windows(window, literals, np.packbits(bitmap).tobytes(), sizes), _WINDOW_COLUMNS)
 
     pairs = F.arrays_zip(F.col("slots"), F.col("item_slots"))
     consistent = (F.size(F.array_distinct(pairs)) == F.size(F.array_distinct("slots"))) & (
         F.size(F.array_distinct(pairs)) == F.size(F.array_distinct("item_slots"))
     )
-    sizes = items.groupBy(F.col("key").alias("item_id")).agg(F.countDistinct("at").alias("windows"))
+    windows = items.groupBy(F.col("key").alias("item_id")).agg(F.count_if(F.col("part") == _WINDOW).alias("windows"))
+    wanted = items.select("part", "hash", F.col("key").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     return (
-        found.join(items.select("hash", F.col("key").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots")), "hash")
+        found.join(wanted, ["part", "hash"])
         .where(consistent)
-        .groupBy(F.col("key").alias("doc_id"), "item_id", "item_at")
+        .groupBy(F.col("key").alias("doc_id"), "item_id", "part", "item_at")
         .agg(F.min("at").alias("at"), F.min(F.col("slots") != F.col("item_slots")).alias("changed"))
         .groupBy("doc_id", "item_id")
-        .agg(F.count(F.lit(1)).alias("found"), F.min("at").alias("first_word"), F.max("changed").alias("new_values"))
-        .join(sizes, "item_id")
-        .withColumn("matched", F.col("found") / F.col("windows"))
+        .agg(
+            F.count_if(F.col("part") == _WINDOW).alias("found"),
+            F.bool_or(F.col("part") != _WINDOW).alias("whole"),
+            F.min("at").alias("first_word"),
+            (F.max("changed") & ~F.bool_or(F.col("part") == _COPY)).alias("new_values"),
+        )
+        .join(windows, "item_id")
+        .withColumn("matched", F.when(F.col("whole"), 1.0).otherwise(F.try_divide("found", "windows")))
         .where(F.col("matched") >= share)
         .select("doc_id", "item_id", "matched", "first_word", "new_values")
     )

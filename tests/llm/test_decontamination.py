@@ -25,6 +25,34 @@ def test_copies_and_new_values(spark):
     assert set(got) <= {0, 1, 2, 3} and None not in got
 
 
+def test_items_without_a_window(spark):
+    # Made up for the test.
+    capital, drive, total = "What is the capital city of France?", "A car drives 60 km in 45 minutes and 90 km in 2 hours. How far?", "12 + 30 = ?"
+    after_colon = "Which of these two large old rivers is the longest?"
+    texts = [
+        f"Question: {capital} Paris.",
+        "Quiz: What is the capital city of Spain?",
+        f"Asked: {drive}",
+        f"Sum {total}",
+        "Sum 12 + 31 = ?",
+        "The capital city of France is Paris.",
+        f"Question: {after_colon}",
+        capital.upper(),
+        "short",
+    ]
+    items = [(1, capital), (2, drive), (3, total), (4, after_colon), (5, "?!"), (6, " ")]
+    want = {0: (1, False), 1: (1, True), 2: (2, False), 3: (3, False), 6: (4, False), 7: (1, False)}
+    assert found(spark, texts, items) == want
+
+
+def test_in_is_a_unit_after_numbers_only(spark):
+    # Made up for the test; six plain words are left if "in" is one of them.
+    item = "Anna and Ben live in Rome, Carl in Oslo with Dora."
+    assert found(spark, [f"So: {item}", "Now Eva and Max live in Bonn, Paul in Bern with Lena."], [(1, item)])[0] == (1, False)
+    board = "The board is 40 in long and the shelf is as long as it."
+    assert found(spark, [board.replace("40 in", "90 cm")], [(1, board)]) == {0: (1, True)}
+
+
 def test_empty_tables(spark):
     assert found(spark, [ITEM], []) == {}
     docs = spark.createDataFrame([], "doc_id long, text string")
