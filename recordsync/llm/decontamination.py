@@ -10,7 +10,8 @@ other values is found while unrelated values in a like phrase are not.
 
 Short items and those made mostly of placeholders have no window that tells them
 apart.  They are searched for as a whole: word for word, and with other values
-if enough plain words remain.
+if enough plain words remain.  Of long items, a passage copied word for word is
+enough, however small a part of the item it is.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from recordsync.workspace import ship_by_value
 WINDOW = 10
 LITERALS = 6
 SHARE = 0.5
+PASSAGE = 30  # words in a row that two texts do not share by chance
 FILTER_BITS = 1 << 20
 
 #: Units of measure, time and money, singular and plural; "in" is one after a number only.
@@ -45,8 +47,8 @@ _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 _ENDS_SENTENCE = 4
 _PLACEHOLDERS = np.array([0, xxh64_intdigest(b"<number>"), xxh64_intdigest(b"<unit>"), xxh64_intdigest(b"<name>")], np.uint64)
 _IN = np.uint64(xxh64_intdigest(b"in") & ~7)
-#: What a row of the window tables stands for: a window, a whole item word for word, or a whole item's template.
-_WINDOW, _COPY, _TEMPLATE = range(3)
+#: What a row of the window tables stands for: a window, a whole item word for word, a whole item's template, or a passage.
+_WINDOW, _COPY, _TEMPLATE, _PASSAGE = range(4)
 _OUTER = ".,;:!?\"'()[]{}«»„“”‚‘’¿¡"
 
 
@@ -105,7 +107,7 @@ class _Words:
 
     def slots(self, part: int, at: int, size: int) -> list[str]:
         """Values of the placeholders."""
-        if part == _COPY:
+        if part in (_COPY, _PASSAGE):
             return []
         kinds = self.kinds[at : at + size].copy()
         if part == _TEMPLATE:
@@ -113,7 +115,7 @@ class _Words:
         return [self.words[at + i].decode().strip(_OUTER) for i in np.flatnonzero(kinds)]
 
 
-def _windows(window: int, literals: int, bitmap: bytes | None = None, sizes: tuple[int, ...] = ()):
+def _windows(window: int, literals: int, passage: int, bitmap: bytes | None = None, sizes: tuple[int, ...] = ()):
     """Rows of the benchmark's items or, with a bitmap of their hashes and the sizes of whole items, of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +125,7 @@ def _windows(window: int, literals: int, bitmap: bytes | None = None, sizes: tup
             out: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = text.as_py().split()
-                if not words or kept is not None and len(words) < min((window, *sizes)):
+                if not words or kept is not None and len(words) < min((window, passage, *sizes)):
                     continue
                 found = _Words(words, lexicon)
                 runs = [(_WINDOW, window, *found.windows(window, literals))]
@@ -134,11 +136,17 @@ def _windows(window: int, literals: int, bitmap: bytes | None = None, sizes: tup
                 for size in wholes:
                     copies = found.copies.windows(size)
                     runs += [(_COPY, size, copies, np.ones(len(copies), bool)), (_TEMPLATE, size, *found.wholes(size, literals))]
+                passages = found.copies.windows(passage)
+                good = np.ones(len(passages), bool)
+                if kept is None:  # rules and filler repeat few words
+                    plain = found.plain.tolist()
+                    good[:] = [len(set(plain[at : at + passage])) >= literals for at in range(len(passages))]
+                runs.append((_PASSAGE, passage, passages, good))
                 for part, size, hashes, good in runs:
                     if kept is not None:
                         good = good & kept[hashes & np.uint64(len(kept) - 1)]
                     places = np.flatnonzero(good)
-                    if part == _COPY and kept is not None:  # the first of equal copies tells all
+                    if part in (_COPY, _PASSAGE) and kept is not None:  # the first of equal copies tells all
                         places = places[np.unique(hashes[places], return_index=True)[1]]
                     for at in places.tolist():
                         out.append((key, part, size, int(hashes[at].view(np.int64)), at, found.slots(part, at, size)))
@@ -154,16 +162,22 @@ _WINDOW_COLUMNS = "key long, part int, size int, hash long, at int, slots array<
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, literals: int = LITERALS, share: float = SHARE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    literals: int = LITERALS,
+    share: float = SHARE,
+    passage: int = PASSAGE,
 ) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored.  A match needs windows of ``window``
     template words, at least ``literals`` of them no placeholders, with
-    consistent slots, that make up at least ``share`` of the item's windows.  An item
-    without such windows matches as a whole: word for word apart from case and outer
-    punctuation, or with other values if it has ``literals`` plain words.
+    consistent slots, that make up at least ``share`` of the item's windows, or
+    ``passage`` words in a row that are the same apart from case and outer
+    punctuation.  An item without such windows matches as a whole: word for word
+    in the same sense, or with other values if it has ``literals`` plain words.
     Returns ``doc_id``, ``item_id``, ``matched`` (the share found), ``first_word``
     (where the earliest window starts) and ``new_values`` (true when a slot holds
     another value than the item's).
@@ -177,19 +191,21 @@ def benchmark_matches(
         F.col(key).cast("long").alias("key"), F.col("text").cast("binary").alias("text")
     )
     items = as_text(benchmark, "item_id").groupBy("text").agg(F.min("key").alias("key")).select("key", "text")
-    items = stored(items.mapInArrow(_windows(window, literals), _WINDOW_COLUMNS), "benchmark_windows")
+    items = stored(items.mapInArrow(_windows(window, literals, passage), _WINDOW_COLUMNS), "benchmark_windows")
     # At most FILTER_BITS values reach the driver, however large the benchmark is.
     places = items.select(F.col("hash").bitwiseAND(FILTER_BITS - 1).alias("place")).distinct().toArrow().column(0).to_numpy()
     bitmap = np.zeros(FILTER_BITS, bool)
     bitmap[places] = True
     sizes = tuple(items.where(F.col("part") == _COPY).select("size").distinct().toArrow().column(0).to_pylist())
-    found = as_text(docs, "doc_id").mapInArrow(_windows(window, literals, np.packbits(bitmap).tobytes(), sizes), _WINDOW_COLUMNS)
+    found = as_text(docs, "doc_id").mapInArrow(_windows(window, literals, passage, np.packbits(bitmap).tobytes(), sizes), _WINDOW_COLUMNS)
 
     pairs = F.arrays_zip(F.col("slots"), F.col("item_slots"))
     consistent = (F.size(F.array_distinct(pairs)) == F.size(F.array_distinct("slots"))) & (
         F.size(F.array_distinct(pairs)) == F.size(F.array_distinct("item_slots"))
     )
-    windows = items.groupBy(F.col("key").alias("item_id")).agg(F.count_if(F.col("part") == _WINDOW).alias("windows"))
+    windows = items.groupBy(F.col("key").alias("item_id")).agg(
+        F.count_if(F.col("part") == _WINDOW).alias("windows"), F.count_if(F.col("part") == _PASSAGE).alias("passages")
+    )
     wanted = items.select("part", "hash", F.col("key").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     return (
         found.join(wanted, ["part", "hash"])
@@ -199,13 +215,14 @@ def benchmark_matches(
         .groupBy("doc_id", "item_id")
         .agg(
             F.count_if(F.col("part") == _WINDOW).alias("found"),
-            F.bool_or(F.col("part") != _WINDOW).alias("whole"),
+            F.count_if(F.col("part") == _PASSAGE).alias("copied"),
+            F.bool_or(F.col("part").isin(_COPY, _TEMPLATE)).alias("whole"),
             F.min("at").alias("first_word"),
             (F.max("changed") & ~F.bool_or(F.col("part") == _COPY)).alias("new_values"),
         )
         .join(windows, "item_id")
-        .withColumn("matched", F.when(F.col("whole"), 1.0).otherwise(F.try_divide("found", "windows")))
-        .where(F.col("matched") >= share)
+        .withColumn("matched", F.greatest(F.when(F.col("whole"), 1.0), F.try_divide("found", "windows"), F.try_divide("copied", "passages")))
+        .where((F.col("matched") >= share) | (F.col("copied") > 0))
         .select("doc_id", "item_id", "matched", "first_word", "new_values")
     )
 

@@ -53,6 +53,14 @@ def test_in_is_a_unit_after_numbers_only(spark):
     assert found(spark, [board.replace("40 in", "90 cm")], [(1, board)]) == {0: (1, True)}
 
 
+def test_a_copied_part_of_a_long_item(spark):
+    # Made up for the test: 300 different words, and a rule of one sign.
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnprstvwxyz"]
+    item = " ".join(words) + " -" * 100
+    texts = ["Before it " + " ".join(words[80:220]) + " after", " ".join(words[80:105]) + " after", "- " * 200]
+    assert found(spark, texts, [(1, item)]) == {0: (1, False)}
+
+
 def test_empty_tables(spark):
     assert found(spark, [ITEM], []) == {}
     docs = spark.createDataFrame([], "doc_id long, text string")
