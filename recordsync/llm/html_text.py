@@ -5,6 +5,7 @@ element.  Each line's ratio of text to tags, smoothed over its neighbours with a
 Gaussian, splits the lines into two clusters; the element that holds nearly all
 text of the dense cluster is the content region.  Everything in it is main text
 except parts that mark themselves as something else, such as menus or adverts.
+A mark does not count on an element that holds the article or most dense text.
 """
 
 from __future__ import annotations
@@ -30,19 +31,34 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr br".split()
 )
-#: Elements that never hold main text.
-_OTHER = frozenset(
-    "head title script style noscript template nav menu header footer aside form button select textarea iframe object svg "
-    "canvas dialog audio video".split()
-)
-_OTHER_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-#: Names in class and id that mark the same parts.
-_OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banner|sidebar|menu|nav|navbar|navigation|"
+_PLAIN, _DOUBTFUL, _OTHER, _NEVER = range(4)
+#: Elements that hold no main text: never, unless the article is in them, or unless most dense text is.
+_TAGS = {
+    **dict.fromkeys("title script style noscript template button select textarea iframe object svg canvas audio video".split(), _NEVER),
+    **dict.fromkeys("nav menu header footer aside dialog".split(), _OTHER),
+    **dict.fromkeys("head form".split(), _DOUBTFUL),
+}
+_ROLES = {
+    **dict.fromkeys("navigation banner contentinfo complementary dialog alert alertdialog menu menubar".split(), _OTHER),
+    **dict.fromkeys("search form".split(), _DOUBTFUL),
+}
+_COMMENTS = r"comments?|replies|disqus"
+_MARKS = (
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banner|sidebar|menu|nav|navbar|navigation|"
     r"breadcrumbs?|header|masthead|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|"
-    r"comments?|replies|disqus|share|sharing|social|related|recommended)(?:$|[\s_-])",
+    rf"share|sharing|social|related|recommended|{_COMMENTS})"
+)
+#: Whole names in class and id that mark the same parts, also with their place before or their form after them.
+_OTHER_NAME = re.compile(
+    r"(?:(?:top|bottom|left|right|main|site|page|global|primary|secondary|mobile|user|google)[_-])*"
+    rf"{_MARKS}(?:[_-]{_MARKS})*"
+    r"(?:[_-](?:bar|box|list|links?|buttons?|icons?|area|container|wrap|wrapper|inner|section|form|posts?|articles?|items?|"
+    r"widgets?|slot|unit|block|\d+))*",
     re.IGNORECASE,
 )
+#: Comments are prose, so much dense text in them is no sign of a wrong mark.
+_COMMENTS_NAME = re.compile(rf"(?:{_COMMENTS})(?:$|[_-])", re.IGNORECASE)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MARKUP = re.compile(r"<[A-Za-z/!?]")
 _SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _WHOLE = frozenset({"article", "main"})
@@ -52,25 +68,23 @@ _WHOLE = frozenset({"article", "main"})
 class _Element:
     tag: str
     number: int
-    other: bool
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, enclosing elements) per line of main or other text."""
+    """Collects (text, tags, enclosing element) per line, and the tag, parent and mark of every element."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", 0, False)]
-        self.names, self.parents = [""], [0]
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.open = [_Element("", 0)]
+        self.names, self.parents, self.marks = [""], [0], [_PLAIN]
+        self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            top = self.open[-1]
-            self.lines.append((text, self.tags, top.number, top.other))
+            self.lines.append((text, self.tags, self.open[-1].number))
             self.tags = 0
         self.parts = []
 
@@ -83,15 +97,24 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in _VOID:
             return
-        values = dict(attrs)
-        named = f"{values.get('class') or ''} {values.get('id') or ''}"
-        other = tag in _OTHER or "hidden" in values or (values.get("role") or "") in _OTHER_ROLES
-        other = other or (tag not in ("html", "body", *_WHOLE) and bool(_OTHER_NAMES.search(named)))
-        if other and tag in _INLINE:
+        mark = self._mark(tag, dict(attrs))
+        if mark and tag in _INLINE:
             self.end_line()
         self.names.append(tag)
         self.parents.append(self.open[-1].number)
-        self.open.append(_Element(tag, len(self.names) - 1, self.open[-1].other or other))
+        self.marks.append(mark)
+        self.open.append(_Element(tag, len(self.names) - 1))
+
+    def _mark(self, tag: str, values: dict[str, str | None]) -> int:
+        mark = max(_TAGS.get(tag, _PLAIN), _ROLES.get(values.get("role") or "", _PLAIN), _OTHER if "hidden" in values else _PLAIN)
+        if mark or tag in ("html", "body", *_WHOLE):
+            return mark
+        names = (values.get("class") or "").split()
+        # The id of a heading or of an article's section is its subject.
+        if tag not in _HEADINGS and not (tag == "section" and any(e.tag in _WHOLE for e in self.open)):
+            names += (values.get("id") or "").split()
+        found = [name for name in names if _OTHER_NAME.fullmatch(name)]
+        return _PLAIN if not found else _OTHER if any(map(_COMMENTS_NAME.match, found)) else _DOUBTFUL
 
     def _close_implied(self, tag: str) -> None:
         """A block ends an open paragraph, and an item ends the one before it."""
@@ -107,7 +130,7 @@ class _Lines(HTMLParser):
         self.tags += 1
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                if tag not in _INLINE or self.open[i].other != self.open[i - 1].other:
+                if tag not in _INLINE or self.marks[self.open[i].number]:
                     self.end_line()
                 del self.open[i:]
                 return
@@ -123,6 +146,48 @@ class _Lines(HTMLParser):
         self.close()
         self.end_line()
 
+    def held(self, weights: np.ndarray) -> np.ndarray:
+        """Per element, the sum of the weights of all lines in it."""
+        total = np.zeros(len(self.names))
+        np.add.at(total, [number for _, _, number in self.lines], weights)
+        for number in range(len(self.names) - 1, 0, -1):  # parents come before their children
+            total[self.parents[number]] += total[number]
+        return total
+
+    def within(self, chosen: np.ndarray) -> np.ndarray:
+        """Per element, whether it or one around it is chosen."""
+        inside = chosen.copy()
+        for number in range(1, len(inside)):
+            inside[number] |= inside[self.parents[number]]
+        return inside
+
+    def other(self) -> np.ndarray:
+        """Per line, whether it is in a part marked as something else."""
+        marks = np.array(self.marks)
+        at = [number for _, _, number in self.lines]
+        lengths = np.array([len(text) for text, _, _ in self.lines], float)
+        tags = np.array([tags for _, tags, _ in self.lines])
+        other = self.within(marks > _PLAIN)
+        if not other[at].any():
+            return other[at]
+        held = self.held(lengths * ~self.within(marks == _NEVER)[at])
+        wholes = np.array([name in _WHOLE for name in self.names]) & (held > 0)
+        if wholes.any() and not (wholes & ~other).any():
+            article = int(np.argmax(held * wholes))
+            if held[article] > lengths[~other[at]].sum():  # else a teaser in a list of other articles
+                while article:
+                    marks[article] = _NEVER if marks[article] == _NEVER else _PLAIN
+                    article = self.parents[article]
+        # Where there is an article, only the text in it matters.
+        wholes &= ~self.within(marks > _PLAIN)
+        articles = wholes & np.array([name == "article" for name in self.names])
+        scope = self.within(articles if articles.any() else wholes) if wholes.any() else np.ones(len(marks), bool)
+        lengths *= (scope & ~self.within(marks == _NEVER))[at]
+        if lengths.any():
+            held = self.held(lengths * _dense(lengths, tags))
+            marks[(marks == _DOUBTFUL) & (held > held[0] / 2)] = _PLAIN
+        return self.within(marks > _PLAIN)[at]
+
 
 def _dense(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """Lines in the upper of two clusters of smoothed text-to-tag ratios."""
@@ -147,27 +212,21 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.finish()
     lines = page.lines
-    if all(other for *_, other in lines):
+    if not lines or (other := page.other()).all():
         return ""
-    lengths = np.array([0 if other else len(text) for text, _, _, other in lines], float)
-    dense = _dense(lengths, np.array([tags for _, tags, _, _ in lines]))
+    lengths = np.array([len(text) for text, _, _ in lines]) * ~other
+    dense = _dense(lengths, np.array([tags for _, tags, _ in lines]))
     if not lengths[dense].any():
         dense[:] = True
-    weight = np.zeros(len(page.names))
-    np.add.at(weight, [number for _, _, number, _ in lines], lengths * dense)
-    for number in range(len(page.names) - 1, 0, -1):  # parents come before their children
-        weight[page.parents[number]] += weight[number]
+    weight = page.held(lengths * dense)
     region = int(np.flatnonzero(weight >= REGION_SHARE * weight[0])[-1])
     # A block of text alone is no region, and an article is one as a whole.
     up = region
     while up and page.names[up] not in _WHOLE:
         up = page.parents[up]
     region = up or page.parents[region]
-    inside = np.zeros(len(page.names), bool)
-    inside[region] = True
-    for number in range(region + 1, len(page.names)):
-        inside[number] = inside[page.parents[number]]
-    return "\n\n".join(text for text, _, number, other in lines if inside[number] and not other)
+    inside = page.within(np.arange(len(page.names)) == region)
+    return "\n\n".join(text for (text, _, number), skip in zip(lines, other) if inside[number] and not skip)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

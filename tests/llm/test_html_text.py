@@ -13,6 +13,15 @@ PAGES = {
     f"<div id=top-menu>{LONG}</div><div class=content><h2>Head</h2><p>{LONG}</p><ul><li>a<li>b</ul><p>{LONG}</div>"
     f"<div id=comments><p>{LONG}</div>": f"Head\n\n{LONG}\n\na\n\nb\n\n{LONG}",
     f"<main><div><p>{LONG}</div><aside>{LONG}</aside><form>{LONG}</form><div role=alert>{LONG}</div><p>End.</main>": f"{LONG}\n\nEnd.",
+    f"<div class='layout with-sidebar'><article><h2 id=search-methods>Search</h2><p>{LONG}</p><section id=related-work><p>Work.</p>"
+    f"</section><section id=search><p>{LONG}</section></article></div>": f"Search\n\n{LONG}\n\nWork.\n\n{LONG}",
+    f"<div class='site sidebar'><article><p>{LONG}</article></div><div class=footer>{LONG}</div>": LONG,
+    f"<form id=page><div class=menu><a href=/>Home</a></div><h1 id=notice>Head</h1><p>{LONG}<p>{LONG}</form>": f"Head\n\n{LONG}\n\n{LONG}",
+    f"<main><h1>Head</h1><form><p>{LONG}<p>{LONG}</form></main>": f"Head\n\n{LONG}\n\n{LONG}",
+    f"<main><article><p>{LONG}</article><div id=comments><p>{LONG * 9}</div></main>": LONG,
+    f"<div><p>{LONG}</div><div class=comments-area><p>{LONG * 9}</div>": LONG,
+    f"<div><p>{LONG}<p>{LONG}</div><aside><article>A teaser.</article></aside>": f"{LONG}\n\n{LONG}",
+    f"<head><title>T</title><body><p>{LONG}": LONG,
     "<script>var t='</p>'; if (a < b) x()</script><style>p{}</style>": "",
     "no tags &amp; all": "no tags & all",
     "<p>cut off <b": "cut off",
