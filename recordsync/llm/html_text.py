@@ -2,10 +2,12 @@
 
 The standard library's parser streams a page's events into lines, one per block
 element.  Each line's ratio of text to tags, smoothed over its neighbours with a
-Gaussian, splits the lines into two clusters; the element that holds nearly all
-text of the dense cluster is the content region.  Everything in it is main text
-except parts that mark themselves as something else, such as menus or adverts.
-A mark does not count on an element that holds the article or most dense text.
+Gaussian, splits the lines into two clusters; the article that holds nearly all
+text of the dense cluster is the content region.  Where no article does, the region
+is the least element that holds all text outside links, so that one long section
+does not hide short ones.  Everything in it is main text except parts that mark
+themselves as something else, such as menus or adverts.  A mark does not count on
+an element that holds the article or most dense text.
 """
 
 from __future__ import annotations
@@ -78,15 +80,19 @@ class _Lines(HTMLParser):
         self.open = [_Element("", 0)]
         self.names, self.parents, self.marks = [""], [0], [_PLAIN]
         self.lines: list[tuple[str, int, int]] = []
+        self.linked: list[bool] = []  # per line, whether all its words are in links
         self.parts: list[str] = []
+        self.unlinked = False
         self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             self.lines.append((text, self.tags, self.open[-1].number))
+            self.linked.append(not self.unlinked and not any(e.tag in _HEADINGS for e in self.open))
             self.tags = 0
         self.parts = []
+        self.unlinked = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -139,6 +145,8 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
+        if not self.unlinked and all(e.tag != "a" for e in self.open):
+            self.unlinked = any(map(str.isalnum, data))
 
     def finish(self) -> None:
         if _MARKUP.match(self.rawdata):  # a page that ends inside a tag or comment
@@ -224,6 +232,10 @@ def main_text(html: str) -> str:
     up = region
     while up and page.names[up] not in _WHOLE:
         up = page.parents[up]
+    if not up:
+        unlinked = lengths * ~np.array(page.linked)
+        weight = page.held(unlinked if unlinked.any() else lengths)
+        region = int(np.flatnonzero(weight == weight[0])[-1])
     region = up or page.parents[region]
     inside = page.within(np.arange(len(page.names)) == region)
     return "\n\n".join(text for (text, _, number), skip in zip(lines, other) if inside[number] and not skip)

@@ -34,6 +34,14 @@ def test_main_text(html):
     assert main_text(html) == PAGES[html]
 
 
+def test_a_long_section_does_not_hide_short_ones():
+    texts = [("words " * (size // 6)).strip() for size in (5000, 300, 300, 300, 300, 300)]
+    sections = "".join(f"<section><p>{text}</p></section>" for text in texts)
+    links = "<ul><li><a href=/>Home</a> | <li><a href=/all>All</a></ul>"
+    for page in (f"<body>{sections}</body>", f"<body>{links}<div><div>{sections}</div></div>{links}</body>"):
+        assert main_text(page) == "\n\n".join(texts)
+
+
 def test_table(spark, tiny):
     rows = [(i, None, h, 1) for i, h in enumerate(PAGES)] + [(None, "u", None, 1), (1, "u", "", 1), (1, "u", "", 1), (2, "u", "<p>" + "x " * 200_000, 1)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
