@@ -22,9 +22,9 @@ Supplied columns overwrite, nulls included; columns the input does not supply
 keep their values.  Check messages come first in declared order, then the key
 error, joined with '; '.
 
-Per-key facts come from one grouped aggregate joined back on the key, not a
-window partitioned by key, so a key holding a large share of the input is
-combined map-side and split by adaptive skew-join handling.
+Per-key facts come from one grouped aggregate, combined map-side.  Records without
+a key, the normal case of an insert, and those of a key with a large share of the
+input get them without meeting in one task (:mod:`recordsync.operators.skew`).
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 from recordsync import workspace
 from recordsync.functions.text import whole_number
 from recordsync.operators.sequence import with_row_seq
+from recordsync.operators.skew import with_key_facts
 
 OPERATIONS = ("insert", "update", "upsert")
 DUPLICATE_ID = "Duplicate Id"
@@ -149,11 +150,11 @@ def build_ledger(target: DataFrame, records: DataFrame, spec: LoadSpec, keep_mes
         per_key = (
             checked.where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.min(F.when(F.col("_ok"), F.col("row_seq"))).alias("_first_ok"))
+            .agg(F.min(F.when(F.col("_ok"), F.col("row_seq"))).alias("_first_ok"), F.count(F.lit(1)).alias("_rows"))
         )
         target_keys = target.select(F.col(key), F.lit(True).alias("_in_target"))
         facts = per_key.join(target_keys, key, "left")
-        rows = checked.join(facts, key, "left")
+        rows = with_key_facts(checked, facts, key, "_rows", F.col("row_seq"))
     else:
         rows = checked.withColumn("_first_ok", F.lit(None).cast("bigint")).withColumn("_in_target", F.lit(None).cast("boolean"))
 
