@@ -16,6 +16,7 @@ the threshold, and hold sets that are not connected yet, are opened.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql.window import Window
 
 from recordsync.llm.components import connected_components
 from recordsync.llm.storage import stored
-from recordsync.llm.words import Runs, mixed, word_hashes
+from recordsync.llm.words import BASE, Runs, mixed, word_hashes
 from recordsync.operators.skew import with_key_facts
 from recordsync.sources.tables import read_table
 from recordsync.workspace import ship_by_value
@@ -36,6 +37,8 @@ PERCENT = 85
 BUNDLES = 64
 #: Shingles of all sets that one task compares, 8 bytes each.
 GROUP_SHINGLES = 1 << 21
+#: Sets whose parts a task remembers to have sent.
+SEEN = 1 << 20
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -52,44 +55,44 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total])).view(np.int64)[0])
 
 
-def _sets(size: int):
+def _each_set(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Batches of a few rows, whose second column is the text, with their shingle sets."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, 256):
+            batch = whole.slice(start, 256)
+            yield batch, [shingle_set(t.as_py() or b"", size) for t in batch.column(1)]
+
+
+def _set_ids(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                sets = [shingle_set(t.as_py() or b"", size) for t in batch.column(1)]
-                ends = np.cumsum([0] + [len(s) for s in sets])
-                values = pa.array(np.concatenate(sets).view(np.int64))
-                columns = {
-                    "doc_id": batch.column(0),
-                    "set_id": pa.array([set_hash(s) for s in sets], pa.int64()),
-                    "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
-                }
-                yield pa.RecordBatch.from_pydict(columns)
+        for batch, sets in _each_set(size, batches):
+            ids = [set_hash(s) if len(s) else None for s in sets]
+            columns = [batch.column(0), pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n_shingles"])
 
     return run
 
 
-def size_levels(largest: int, percent: int) -> list[int]:
-    """Upper ends of size levels; sets that link lie in the same level or in neighbouring ones."""
+def size_levels(percent: int) -> list[int]:
+    """Upper ends of set size levels; sets that link lie in the same level or in neighbouring ones."""
     tops = [1]
-    while tops[-1] < largest:
-        tops.append(max(tops[-1] + 1, tops[-1] * 100 // percent))
+    while tops[-1] < 1 << 40:
+        tops.append(max(tops[-1] + 1, tops[-1] * 130 // percent))
     return tops
 
 
 def set_parts(shingles: np.ndarray, percent: int, tops: list[int]) -> np.ndarray:
-    """Hashes of the parts of one set, at its own size level and the next.
+    """Hashes of the parts of one set, dealt for its size level and, near the top, the next.
 
-    Sets within a level differ in at most ``differ`` shingles if they link.  There are
-    more parts than that, so that some non-empty part is equal in both unless both
-    have many empty parts; such sets share a part made for them.
+    Linked sets differ in a share of the smaller one at most.  There are more parts
+    than can differ within the level, so that some non-empty part is equal in both
+    unless both have many empty parts; such sets share a part made for them.
     """
-    own = int(np.searchsorted(tops, len(shingles)))
+    own = bisect_left(tops, len(shingles))
+    reaches_next = len(shingles) * 100 > percent * tops[own]
     found = []
-    for level in (own, own + 1):
-        # The smaller of two linked sets bounds the difference.
-        differ = tops[level] * (100 - percent) // percent if level < len(tops) else 0
+    for level in (own, own + 1) if reaches_next else (own,):
+        differ = tops[level] * (100 - percent) // percent
         if not differ:
             continue
         spare = 3 + differ // 8
@@ -99,21 +102,45 @@ def set_parts(shingles: np.ndarray, percent: int, tops: list[int]) -> np.ndarray
         order = np.argsort(part, kind="stable")
         starts = np.flatnonzero(np.diff(part[order], prepend=parts))
         sums = np.add.reduceat(mixed(spread)[order], starts)
-        found.append(mixed(sums + part[order][starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level)))
+        found.append(mixed(sums + part[order][starts] * BASE + np.uint64(level)))
         if parts - len(starts) >= spare:
             found.append(mixed(np.array([level], np.uint64)))
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
-def _parts(percent: int, tops: list[int]):
+def _parts(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets, values = batch.column(1), batch.column(1).values.to_numpy().view(np.uint64)
-            ends = sets.offsets.to_numpy()
-            parts = [set_parts(values[a:b], percent, tops) for a, b in zip(ends, ends[1:])]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(p) for p in parts])
-            parts = np.concatenate([np.empty(0, np.int64), *parts])
-            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(ids)], ["part", "set_id"])
+        tops = size_levels(percent)
+        seen: set[int] = set()  # one task sends a set's parts once, however many copies it reads
+        for _, sets in _each_set(size, batches):
+            if len(seen) > SEEN:
+                seen.clear()
+            ids, parts = [], []
+            for shingles in sets:
+                if len(shingles) and (set_id := set_hash(shingles)) not in seen:
+                    seen.add(set_id)
+                    parts.append(set_parts(shingles, percent, tops))
+                    ids.append(np.full(len(parts[-1]), set_id))
+            if ids:
+                columns = [pa.array(np.concatenate(parts)), pa.array(np.concatenate(ids))]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "set_id"])
+
+    return run
+
+
+def _shingles(size: int):
+    """``set_id, targets, shingles`` of texts joined to the set they are wanted for."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sets in _each_set(size, batches):
+            # Another text may have the same id.
+            wanted = [i for i, (s, set_id) in enumerate(zip(sets, batch.column(0).to_pylist())) if set_hash(s) == set_id]
+            sets = [sets[i] for i in wanted]
+            if sets:
+                ends = pa.array(np.cumsum([0] + [len(s) for s in sets]), pa.int32())
+                shingles = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))
+                rows = batch.take(pa.array(wanted))
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), shingles], ["set_id", "targets", "shingles"])
 
     return run
 
@@ -172,18 +199,15 @@ def _links(percent: int):
     return run
 
 
-def similar_set_links(sets: DataFrame, percent: int = PERCENT, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
-    """Links ``a, b`` that connect all distinct sets of at least ``percent`` similarity.
+def _groups(parts: DataFrame, sizes: DataFrame, group_shingles: int) -> DataFrame:
+    """``set_id, targets``: the groups in which each set that shares a part is compared.
 
-    ``sets`` holds distinct sets: ``set_id`` (long) and ``shingles`` (sorted array of
-    long, not empty).  The links connect the same sets as all similar pairs would.
+    A target is a ``group``, a pair of its cuts (``low``, ``high``) and whether the set is at ``home`` there.
     """
-    largest = sets.agg(F.max(F.size("shingles"))).first()[0] or 1
-    tops = size_levels(largest, percent)
-    parts = sets.select("set_id", "shingles").mapInArrow(_parts(percent, tops), "part long, set_id long")
     near = Window.partitionBy("part").orderBy("set_id")
-    neighbours = F.coalesce(F.lag("set_id").over(near), F.lead("set_id").over(near))
-    repeated = stored(parts.withColumn("other", neighbours).where("other IS NOT NULL").drop("other"), "shared_parts")
+    other = F.coalesce(F.lag("set_id").over(near) != F.col("set_id"), F.lit(False))
+    other |= F.coalesce(F.lead("set_id").over(near) != F.col("set_id"), F.lit(False))
+    repeated = stored(parts.withColumn("other", other).where("other").select("part", "set_id"), "shared_parts")
     homes = stored(repeated.groupBy("set_id").agg(F.min("part").alias("group")), "set_groups")
     present = repeated.join(homes, "set_id")
     # Of two sets that share a part, the one of the greater group visits the other's.
@@ -191,17 +215,16 @@ def similar_set_links(sets: DataFrame, percent: int = PERCENT, group_shingles: i
     visits = present.join(groups, "part").where(F.col("visited") < F.col("group"))
     visits = visits.select("set_id", F.col("visited").alias("group"), F.lit(False).alias("home")).distinct()
     members = homes.select("set_id", "group", F.lit(True).alias("home")).unionByName(visits)
-    members = stored(members.join(sets.select("set_id", F.size("shingles").alias("size")), "set_id"), "group_members")
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("size") / group_shingles).cast("int").alias("cuts"))
+    members = stored(members.join(sizes, "set_id"), "group_members")
+    cuts = members.groupBy("group").agg(
+        F.ceil(F.sum("n_shingles") / group_shingles).cast("int").alias("cuts"), F.count(F.lit(1)).alias("held")
+    )
     # In a large group, each cut meets every other: its sets go once to each pair of cuts.
-    dealt = members.join(sizes, "group").withColumn("cut", F.pmod(F.xxhash64("set_id"), "cuts").cast("int"))
+    dealt = with_key_facts(members, cuts, "group", "held", F.col("set_id"))
+    dealt = dealt.withColumn("cut", F.pmod(F.xxhash64("set_id"), "cuts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-    dealt = dealt.select("set_id", "group", "home", F.least("cut", "other").alias("low"), F.greatest("cut", "other").alias("high"))
-    return (
-        dealt.join(sets.select("set_id", "shingles"), "set_id")
-        .groupBy("group", "low", "high")
-        .applyInArrow(_links(percent), "a long, b long")
-    )
+    target = F.struct("group", F.least("cut", "other").alias("low"), F.greatest("cut", "other").alias("high"), "home")
+    return dealt.groupBy("set_id").agg(F.collect_list(target).alias("targets"))
 
 
 def similar_documents(
@@ -217,32 +240,35 @@ def similar_documents(
 
     Null, empty and blank texts have an empty set and link with nothing.  Equal texts
     and repeated rows link; rows that share an id but not their text do not for that.
-    A row with a null id joins a component but never names it.  An empty table gives
-    an empty result.  Shingles are compared by 64-bit hashes.
+    A row with a null id gets the component of its text but connects and names nothing.
+    An empty table gives an empty result.  Shingles are compared by 64-bit hashes.
     """
     if shingle_words < 1 or not 50 < percent <= 100:
         raise ValueError("shingles need a word at least, and the similarity must be over 50 and at most 100 percent")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    made = texts.mapInArrow(_sets(shingle_words), "doc_id long, set_id long, shingles array<long>")
+    made = texts.mapInArrow(_set_ids(shingle_words), "doc_id long, set_id long, n_shingles long")
     marked = stored(made.withColumn("row", F.monotonically_increasing_id()), "shingle_sets")
-    n_shingles = F.size("shingles").cast("long").alias("n_shingles")
-    # Of each set one row takes part in the search, found by its number alone.
-    chosen = marked.where(F.size("shingles") > 0).groupBy("set_id").agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")
-    )
-    chosen = stored(chosen, "distinct_sets")
-    components = connected_components(
-        similar_set_links(marked.join(chosen.select("row"), "row", "left_semi"), percent, group_shingles)
+    sets = marked.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies")
     )
-    sets = chosen.join(components, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "row", "doc_id", "copies", F.coalesce("component", "set_id").alias("component")
+    sets = stored(sets, "distinct_sets")
+    parts = texts.where("doc_id IS NOT NULL").mapInArrow(_parts(shingle_words, percent), "part long, set_id long")
+    targets = _groups(parts, sets.select("set_id", "n_shingles"), group_shingles)
+    # The texts are read again for these sets alone, one document for each.
+    wanted = texts.join(sets.select("set_id", "doc_id").join(targets, "set_id"), "doc_id").select("set_id", "text", "targets")
+    target = "struct<group:long,low:int,high:int,home:boolean>"
+    compared = wanted.mapInArrow(_shingles(shingle_words), f"set_id long, targets array<{target}>, shingles array<long>")
+    links = compared.select("set_id", "shingles", F.inline("targets")).groupBy("group", "low", "high")
+    components = connected_components(links.applyInArrow(_links(percent), "a long, b long"))
+    named = sets.join(components, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", "doc_id", "copies", F.coalesce("component", "set_id").alias("component")
     )
-    sets = stored(sets, "set_components")
-    least = sets.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("held"))
-    named = with_key_facts(sets, least, "component", "held", F.col("row")).select("set_id", "copies", "component_id")
-    rows = marked.select("doc_id", n_shingles, F.when(F.size("shingles") > 0, F.col("set_id")).alias("set_id"), "row")
-    return with_key_facts(rows, named, "set_id", "copies", F.col("row")).select(
-        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+    named = stored(named, "set_components")
+    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("held"))
+    named = with_key_facts(named, least, "component", "held", F.col("set_id")).select("set_id", "copies", "component_id")
+    component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return with_key_facts(marked, named, "set_id", "copies", F.col("row")).select(
+        "doc_id", "n_shingles", component.alias("component_id")
     )
 
 

@@ -83,7 +83,7 @@ def test_nulls_repeats_and_a_very_long_text(spark):
 def test_similar_sets_share_a_part():
     """No pair at the threshold is missed, at any size."""
     rng = np.random.default_rng(4)
-    tops = size_levels(5000, 85)
+    tops = size_levels(85)
     for size in [*range(7, 60), 200, 900, 4000]:
         pool = rng.integers(0, 2**63, 2 * size, dtype=np.uint64)
         keep = -(-85 * size // 100)  # a subset of this size is just similar enough
