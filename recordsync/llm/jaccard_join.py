@@ -81,16 +81,17 @@ def size_levels(percent: int) -> list[int]:
     return tops
 
 
-def set_parts(shingles: np.ndarray, percent: int, tops: list[int]) -> np.ndarray:
+def set_parts(shingles: np.ndarray, percent: int, tops: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the parts of one set, dealt for its size level and, near the top, the next.
 
-    Linked sets differ in a share of the smaller one at most.  There are more parts
-    than can differ within the level, so that some non-empty part is equal in both
-    unless both have many empty parts; such sets share a part made for them.
+    Linked sets differ in a share of the smaller one at most, and there are more parts
+    than can differ within the level.  The second array says how many parts the set
+    must share with one that it links to: the spare ones, but for its empty parts.
+    Sets that have as many empty parts as spare ones share a part made for them.
     """
     own = bisect_left(tops, len(shingles))
     reaches_next = len(shingles) * 100 > percent * tops[own]
-    found = []
+    found, needs = [], []
     for level in (own, own + 1) if reaches_next else (own,):
         differ = tops[level] * (100 - percent) // percent
         if not differ:
@@ -103,9 +104,13 @@ def set_parts(shingles: np.ndarray, percent: int, tops: list[int]) -> np.ndarray
         starts = np.flatnonzero(np.diff(part[order], prepend=parts))
         sums = np.add.reduceat(mixed(spread)[order], starts)
         found.append(mixed(sums + part[order][starts] * BASE + np.uint64(level)))
-        if parts - len(starts) >= spare:
+        need = spare - (parts - len(starts))
+        if need < 1:
             found.append(mixed(np.array([level], np.uint64)))
-    return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
+        needs.append(np.full(sum(map(len, found)) - sum(map(len, needs)), max(need, 1), np.int32))
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.int32)
+    return np.concatenate(found).view(np.int64), np.concatenate(needs)
 
 
 def _parts(size: int, percent: int):
@@ -115,15 +120,17 @@ def _parts(size: int, percent: int):
         for _, sets in _each_set(size, batches):
             if len(seen) > SEEN:
                 seen.clear()
-            ids, parts = [], []
+            ids, parts, needs = [], [], []
             for shingles in sets:
                 if len(shingles) and (set_id := set_hash(shingles)) not in seen:
                     seen.add(set_id)
-                    parts.append(set_parts(shingles, percent, tops))
-                    ids.append(np.full(len(parts[-1]), set_id))
+                    part, need = set_parts(shingles, percent, tops)
+                    parts.append(part)
+                    needs.append(need)
+                    ids.append(np.full(len(part), set_id))
             if ids:
-                columns = [pa.array(np.concatenate(parts)), pa.array(np.concatenate(ids))]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "set_id"])
+                columns = [pa.array(np.concatenate(c)) for c in (parts, ids, needs)]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "set_id", "need"])
 
     return run
 
@@ -207,12 +214,17 @@ def _groups(parts: DataFrame, sizes: DataFrame, group_shingles: int) -> DataFram
     near = Window.partitionBy("part").orderBy("set_id")
     other = F.coalesce(F.lag("set_id").over(near) != F.col("set_id"), F.lit(False))
     other |= F.coalesce(F.lead("set_id").over(near) != F.col("set_id"), F.lit(False))
-    repeated = stored(parts.withColumn("other", other).where("other").select("part", "set_id"), "shared_parts")
-    homes = stored(repeated.groupBy("set_id").agg(F.min("part").alias("group")), "set_groups")
-    present = repeated.join(homes, "set_id")
-    # Of two sets that share a part, the one of the greater group visits the other's.
+    repeated = stored(parts.withColumn("other", other).where("other").drop("other").distinct(), "shared_parts")
+    enough = F.count(F.lit(1)) >= F.col("need")
+    # Sets that share too few parts with all others together link with none.
+    shared = repeated.groupBy("set_id", "need").agg(F.min("part").alias("group"), enough.alias("enough"))
+    homes = stored(shared.where("enough").groupBy("set_id").agg(F.min("group").alias("group")), "set_groups")
+    present = stored(repeated.join(homes, "set_id"), "group_parts")
+    # Of two linked sets the one of the greater group visits the other's.  The parts that a
+    # set shares with a group's union bound those that it shares with any set there.
     groups = present.select("part", F.col("group").alias("visited")).distinct()
     visits = present.join(groups, "part").where(F.col("visited") < F.col("group"))
+    visits = visits.groupBy("set_id", "visited", "need").agg(enough.alias("enough")).where("enough")
     visits = visits.select("set_id", F.col("visited").alias("group"), F.lit(False).alias("home")).distinct()
     members = homes.select("set_id", "group", F.lit(True).alias("home")).unionByName(visits)
     members = stored(members.join(sizes, "set_id"), "group_members")
@@ -252,7 +264,7 @@ def similar_documents(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies")
     )
     sets = stored(sets, "distinct_sets")
-    parts = texts.where("doc_id IS NOT NULL").mapInArrow(_parts(shingle_words, percent), "part long, set_id long")
+    parts = texts.where("doc_id IS NOT NULL").mapInArrow(_parts(shingle_words, percent), "part long, set_id long, need int")
     targets = _groups(parts, sets.select("set_id", "n_shingles"), group_shingles)
     # The texts are read again for these sets alone, one document for each.
     wanted = texts.join(sets.select("set_id", "doc_id").join(targets, "set_id"), "doc_id").select("set_id", "text", "targets")

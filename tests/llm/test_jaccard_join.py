@@ -80,7 +80,7 @@ def test_nulls_repeats_and_a_very_long_text(spark):
     assert similar_documents(docs.where("false")).collect() == []
 
 
-def test_similar_sets_share_a_part():
+def test_similar_sets_share_enough_parts():
     """No pair at the threshold is missed, at any size."""
     rng = np.random.default_rng(4)
     tops = size_levels(85)
@@ -88,7 +88,8 @@ def test_similar_sets_share_a_part():
         pool = rng.integers(0, 2**63, 2 * size, dtype=np.uint64)
         keep = -(-85 * size // 100)  # a subset of this size is just similar enough
         one, two = np.unique(pool[:size]), np.unique(pool[:keep])
-        assert len(np.intersect1d(set_parts(one, 85, tops), set_parts(two, 85, tops))) or keep == size
+        (parts, needs), (others, _) = set_parts(one, 85, tops), set_parts(two, 85, tops)
+        assert keep == size or any(np.isin(parts[needs == n], others).sum() >= n for n in set(needs))
 
 
 def test_shingles():
