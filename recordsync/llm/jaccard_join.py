@@ -6,8 +6,8 @@ are dealt over somewhat more parts than can differ, one part at least is equal i
 both; Spark finds the sets that share such a part, which one common passage does
 not cause.
 
-A set's group is the least part it shares with any other, which brings similar sets
-together.  A set also visits the groups of all sets it shares a part with.  Every
+A set's group is the least part that it or a set next to it shares with any other,
+which brings similar sets together.  A set also visits the groups of all sets it shares a part with.  Every
 group is then searched exactly: its sets are arranged in 64 bundles of similar ones,
 a matrix of shingles and bundles holds each bundle's union, and the overlap of a set
 with a union bounds its similarity to all sets within.  Only bundles that can reach
@@ -218,8 +218,13 @@ def _groups(parts: DataFrame, sizes: DataFrame, group_shingles: int) -> DataFram
     enough = F.count(F.lit(1)) >= F.col("need")
     # Sets that share too few parts with all others together link with none.
     shared = repeated.groupBy("set_id", "need").agg(F.min("part").alias("group"), enough.alias("enough"))
-    homes = stored(shared.where("enough").groupBy("set_id").agg(F.min("group").alias("group")), "set_groups")
+    homes = shared.where("enough").groupBy("set_id").agg(F.min("group").alias("group"))
     present = stored(repeated.join(homes, "set_id"), "group_parts")
+    # Sets follow those they share a part with into the least group, so that near copies meet in one.
+    least = present.groupBy("part").agg(F.min("group").alias("least"), F.count(F.lit(1)).alias("held"))
+    followed = with_key_facts(present.drop("group"), least, "part", "held", F.col("set_id"))
+    homes = stored(followed.groupBy("set_id").agg(F.min("least").alias("group")), "set_groups")
+    present = stored(present.drop("group").join(homes, "set_id"), "group_parts")
     # Of two linked sets the one of the greater group visits the other's.  The parts that a
     # set shares with a group's union bound those that it shares with any set there.
     groups = present.select("part", F.col("group").alias("visited")).distinct()
