@@ -35,7 +35,7 @@ from recordsync.functions.types import TYPE_CLASSES
 # The capital letters A to Z in order; the text range rule steps through them.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 KINDS = ("timestamp", "timestamp_ntz", "date", "time", "number", "string")
-TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?Z?$"
+TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?Z?\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

@@ -9,6 +9,7 @@ from recordsync import workspace
 from recordsync.operators import hierarchy as H
 from recordsync.operators import merge as MG
 from recordsync.operators import relations as RL
+from recordsync.operators import waves as W
 from recordsync.sources import pages as PG
 from recordsync.sources.tables import read_table
 
@@ -238,3 +239,10 @@ r AS (SELECT 'Account' AS object_name, id, parent_id AS old_id FROM accounts WHE
       UNION ALL SELECT 'Task', id, what_id FROM activities)
 SELECT object_name, id, old_id AS old_account_id, nullif(keeper, id) AS new_account_id FROM r JOIN m USING (old_id)
 """
+
+
+def contact_load_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Live contacts in batches of 200 and waves of batches that share no parent account, written as load input."""
+    contacts = read_table(spark, folder, "contacts").where(~F.col("is_deleted")).select("id", "account_id")
+    planned = W.with_load_waves(contacts, "account_id", batch_size=200)
+    return workspace.written(planned, workspace.run_dir(spark, "contact_load_waves") + "/plan")

@@ -11,7 +11,7 @@ from recordsync.functions.envelope import strip_envelope_json
 from recordsync.functions.messages import join_error_messages
 from recordsync.functions.numbers import coerce_decimal, coerce_double, coerce_long
 from recordsync.functions.text import whole_number
-from recordsync.functions.timestamps import format_service_timestamp, parse_service_timestamp
+from recordsync.functions.timestamps import format_service_timestamp, parse_service_date, parse_service_timestamp
 from recordsync.functions.types import spark_type_name, type_class
 
 UTC = dt.timezone.utc
@@ -47,12 +47,15 @@ def test_parse_service_timestamps(spark):
         "2024-01-01T00:00:07.179Z", "2024-01-01T00:00:07Z", "2024-01-01T02:00:07.5+0200",
         "2024-01-01T02:00:07.123456+02:00", "2023-12-31T19:00:07-0500", "2024-01-01 00:00:07Z",
         "2024-01-01T00:00:07.1234567Z", "2024-02-30T00:00:00Z", "garbage", None,
+        "2024-01-01T00:00:07Z\n", "2024-01-01\n",
     ]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_service_timestamp(F.col("t"))).collect()]
     base = dt.datetime(2024, 1, 1, 0, 0, 7, tzinfo=UTC)
     want = [base.replace(microsecond=179000), base, base.replace(microsecond=500000),
-            base.replace(microsecond=123456), base, None, None, None, None, None]
+            base.replace(microsecond=123456), base, None, None, None, None, None, None, None]
+    dates = df.select(parse_service_date(F.concat(F.col("t").substr(1, 10), F.lit("\n"))))
+    assert dates.dropna().isEmpty()
     assert [g.astimezone(UTC) if g else None for g in got] == want
 
 
