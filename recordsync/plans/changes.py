@@ -10,6 +10,7 @@ from recordsync import workspace
 from recordsync.operators import changes as C
 from recordsync.operators.extract import IncrementalExtract
 from recordsync.operators.history import versions
+from recordsync.operators.linkage import match_by_name
 from recordsync.sources.pages import account_snapshot
 from recordsync.sources.tables import read_table
 
@@ -144,3 +145,40 @@ SELECT id, row_number() OVER w AS version_no, name, annual_revenue, industry, nu
        changed_at AS valid_from, lead(changed_at) OVER w AS valid_to, lead(changed_at) OVER w IS NULL AS is_current
 FROM s WINDOW w AS (PARTITION BY id ORDER BY changed_at)
 """
+
+
+def match_changes_without_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The account behind each valid change without an id, by nearly equal name and industry.
+
+    Matched changes, with their account's id, and new ones are written as upsert input,
+    ambiguous ones apart for review.
+    """
+    checked = C.reasons(C.dedupe(read_table(spark, folder, "account_changes").where("id IS NULL")))
+    changes = checked.where("is_valid").drop("reasons", "is_valid")
+    accounts = read_table(spark, folder, "accounts").where("NOT is_deleted")
+    out = workspace.run_dir(spark, "match_changes_without_id")
+    matches = workspace.written(match_by_name(changes, accounts, "change_id"), f"{out}/matches")
+    linked = changes.drop("id").join(matches, "change_id").withColumnRenamed("account_id", "id")
+    linked.where("status <> 'ambiguous'").select(changes.columns).write.parquet(f"{out}/upsert")
+    linked.where("status = 'ambiguous'").select(*changes.columns, "candidate_count").write.parquet(f"{out}/review")
+    return matches.select("change_id", "status", "account_id", "edits", "candidate_count")
+
+
+MATCH_CHANGES_WITHOUT_ID_SQL = r"""
+WITH c AS (SELECT DISTINCT ON (change_id) change_id, industry,
+                  lower(regexp_replace(regexp_replace(name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS n
+           FROM account_changes WHERE id IS NULL AND trim(coalesce(name, ''), E' \t\n\r') <> ''
+           AND coalesce(annual_revenue, 0) >= 0),
+a AS (SELECT id, industry, lower(regexp_replace(regexp_replace(name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS n
+      FROM accounts WHERE NOT is_deleted),
+p AS (SELECT change_id, a.id, levenshtein(c.n, a.n) AS edits
+      FROM c JOIN a ON abs(length(c.n) - length(a.n)) <= 1
+       AND (left(c.n, length(a.n) // 2) = left(a.n, length(a.n) // 2)
+            OR right(c.n, length(a.n) - length(a.n) // 2) = right(a.n, length(a.n) - length(a.n) // 2))
+       AND coalesce(c.industry = a.industry, TRUE)),
+b AS (SELECT change_id, id, edits, min(edits) OVER (PARTITION BY change_id) AS least FROM p WHERE edits <= 1),
+f AS (SELECT change_id, count(*) AS k, min(id) AS id, min(edits) AS edits FROM b WHERE edits = least GROUP BY 1)
+SELECT change_id, CASE WHEN k IS NULL THEN 'new' WHEN k = 1 THEN 'matched' ELSE 'ambiguous' END AS status,
+       CASE WHEN k = 1 THEN f.id END AS account_id, f.edits::INTEGER AS edits, coalesce(k, 0)::BIGINT AS candidate_count
+FROM c LEFT JOIN f USING (change_id)
+"""
