@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from recordsync import workspace
 from recordsync.operators import extract as X
 from recordsync.operators import ranges as R
+from recordsync.operators.growing import GrowingRanges
 from recordsync.operators.raw_ranges import declared_range_plan
 from recordsync.sources.describes import declared_schema, field_catalog
 from recordsync.sources.pages import page_records
@@ -386,3 +387,10 @@ def extract_activities_balanced(spark: SparkSession, folder: str) -> DataFrame:
     labelled, _ = X.extract_partitioned(acts, "created_date", 10, ["id", "what_id", "who_id", "created_date"],
                                         ~F.col("is_deleted"), plan=plan)
     return labelled
+
+
+def growing_extract_ranges(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Sixteen balanced created_date ranges of activities as of the end of every month, from stored sketches."""
+    kept = GrowingRanges(spark, workspace.run_dir(spark, "growing_extract_ranges", run_id), "created_date")
+    kept.add(read_table(spark, folder, "activities"))
+    return kept.ranges(16).withColumnRenamed("period", "run_month")
