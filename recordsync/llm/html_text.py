@@ -2,12 +2,12 @@
 
 The standard library's parser streams a page's events into lines, one per block
 element.  Each line's ratio of text to tags, smoothed over its neighbours with a
-Gaussian, splits the lines into two clusters; the article that holds nearly all
-text of the dense cluster is the content region.  Where no article does, the region
-is the least element that holds all text outside links, so that one long section
-does not hide short ones.  Everything in it is main text except parts that mark
-themselves as something else, such as menus or adverts.  A mark does not count on
-an element that holds the article or most dense text.
+Gaussian, splits the lines into two clusters.  The dense cluster selects the content:
+everything in the page's ``main`` or in its articles if they hold most dense text, and
+otherwise the lines from the first to the last dense one, with the title above and
+short blocks beside them.  Parts that mark themselves as something else, such as menus
+or adverts, are left out.  A mark does not count on an element that holds the article
+or most dense text.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from recordsync.sources.tables import read_table
 from recordsync.workspace import ship_by_value
 
 WIDTH = 1.0  # of the smoothing, in lines
-REGION_SHARE = 0.9
+#: Characters per tag from which a line is prose on any page.
+PROSE = 40
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -61,6 +62,8 @@ _OTHER_NAME = re.compile(
 #: Comments are prose, so much dense text in them is no sign of a wrong mark.
 _COMMENTS_NAME = re.compile(rf"(?:{_COMMENTS})(?:$|[_-])", re.IGNORECASE)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: What may hold the title in an article's header.
+_TITLE = _HEADINGS | {"hgroup", "div", "section"}
 _MARKUP = re.compile(r"<[A-Za-z/!?]")
 _SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _WHOLE = frozenset({"article", "main"})
@@ -112,6 +115,11 @@ class _Lines(HTMLParser):
         self.open.append(_Element(tag, len(self.names) - 1))
 
     def _mark(self, tag: str, values: dict[str, str | None]) -> int:
+        if any(e.tag in _WHOLE for e in self.open):  # the title stays, bylines and the like do not
+            if tag == "header":
+                return _PLAIN
+            if tag not in _TITLE and tag not in _INLINE and any(e.tag == "header" for e in self.open):
+                return _OTHER
         mark = max(_TAGS.get(tag, _PLAIN), _ROLES.get(values.get("role") or "", _PLAIN), _OTHER if "hidden" in values else _PLAIN)
         if mark or tag in ("html", "body", *_WHOLE):
             return mark
@@ -198,20 +206,52 @@ class _Lines(HTMLParser):
 
 
 def _dense(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """Lines in the upper of two clusters of smoothed text-to-tag ratios."""
+    """Lines in the upper of two clusters of smoothed text-to-tag ratios, by order of magnitude."""
+    own = np.log1p(lengths / np.maximum(tags, 1))
     reach = int(3 * WIDTH)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / WIDTH) ** 2)
-    ratio = np.convolve(lengths / np.maximum(tags, 1), kernel / kernel.sum())[reach : len(lengths) + reach]
-    cut = ratio.mean()
+    inside = slice(reach, len(lengths) + reach)
+    smooth = np.convolve(own, kernel)[inside] / np.convolve(np.ones(len(own)), kernel)[inside]
+    cut = smooth.mean()
     for _ in range(20):  # two means in one dimension
-        upper = ratio >= cut
+        upper = smooth >= cut
         if upper.all():
             break
-        moved = (ratio[upper].mean() + ratio[~upper].mean()) / 2
+        moved = (smooth[upper].mean() + smooth[~upper].mean()) / 2
         if moved == cut:
             break
         cut = moved
-    return ratio >= cut
+    cut = min(cut, np.log1p(PROSE))
+    # Smoothing lifts a footer next to long paragraphs, so its own ratio counts too.
+    both = (smooth >= cut) & (own >= cut)
+    return both if both.any() else own >= min(cut, own.max())
+
+
+def _content(page: _Lines, other: np.ndarray) -> np.ndarray:
+    """Per line, whether it is in a content region; all lines of dense text are."""
+    lines = page.lines
+    lengths = np.array([len(text) for text, _, _ in lines]) * ~other
+    linked = np.array(page.linked)
+    dense = _dense(lengths * ~linked if (lengths * ~linked).any() else lengths, np.array([tags for _, tags, _ in lines])) & (lengths > 0)
+    at = np.array([number for _, _, number in lines])
+    weight = page.held(lengths * dense)
+    plain = ~page.within(np.array(page.marks) > _PLAIN)
+    for tag in ("main", "article"):  # what the page itself names its content, if most dense text is there
+        wholes = (np.array(page.names) == tag) & (weight > 0) & plain
+        inside = page.within(wholes)[at]
+        if wholes.any() and 2 * (lengths * dense * inside).sum() > weight[0]:
+            return inside
+    first, last = np.flatnonzero(dense)[[0, -1]]
+    kept = np.arange(len(lines))
+    kept = (kept >= first) & (kept <= last)
+    # Short blocks before and after belong to it if they are of the same kind and place as a dense one.
+    places = {(page.parents[n], page.names[n]) for n in at[dense]}
+    kept |= np.array([(page.parents[n], page.names[n]) in places for n in at]) & ~linked
+    for i in range(int(np.argmax(kept)) - 1, -1, -1):  # the title above the first block
+        if page.names[at[i]] not in _HEADINGS:
+            break
+        kept[i] = True
+    return kept
 
 
 def main_text(html: str) -> str:
@@ -219,26 +259,10 @@ def main_text(html: str) -> str:
     page = _Lines()
     page.feed(html)
     page.finish()
-    lines = page.lines
-    if not lines or (other := page.other()).all():
+    if not page.lines or (other := page.other()).all():
         return ""
-    lengths = np.array([len(text) for text, _, _ in lines]) * ~other
-    dense = _dense(lengths, np.array([tags for _, tags, _ in lines]))
-    if not lengths[dense].any():
-        dense[:] = True
-    weight = page.held(lengths * dense)
-    region = int(np.flatnonzero(weight >= REGION_SHARE * weight[0])[-1])
-    # A block of text alone is no region, and an article is one as a whole.
-    up = region
-    while up and page.names[up] not in _WHOLE:
-        up = page.parents[up]
-    if not up:
-        unlinked = lengths * ~np.array(page.linked)
-        weight = page.held(unlinked if unlinked.any() else lengths)
-        region = int(np.flatnonzero(weight == weight[0])[-1])
-    region = up or page.parents[region]
-    inside = page.within(np.arange(len(page.names)) == region)
-    return "\n\n".join(text for (text, _, number), skip in zip(lines, other) if inside[number] and not skip)
+    kept = _content(page, other) & ~other
+    return "\n\n".join(text for (text, _, _), keep in zip(page.lines, kept) if keep)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

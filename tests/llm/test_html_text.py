@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from html import unescape
+
 import pytest
 
 from recordsync.llm.html_text import extract_main_text, main_text, page_texts
+from recordsync.sources.tables import read_table
 
 LONG = "Plain words make up a sentence of the article, and then some more."
 PAGES = {
@@ -22,6 +26,12 @@ PAGES = {
     f"<div><p>{LONG}</div><div class=comments-area><p>{LONG * 9}</div>": LONG,
     f"<div><p>{LONG}<p>{LONG}</div><aside><article>A teaser.</article></aside>": f"{LONG}\n\n{LONG}",
     f"<head><title>T</title><body><p>{LONG}": LONG,
+    f"<main><article><p>{LONG}</article><article><p>{LONG}</article></main>": f"{LONG}\n\n{LONG}",
+    f"<article><p>{LONG * 80}</article><article><p>{LONG * 5}</article><article><p>{LONG * 5}</article>": "\n\n".join([LONG * 80, LONG * 5, LONG * 5]),
+    f"<main><h1>Title</h1><p>A lead.</p><article><p>{LONG * 9}</article></main>": f"Title\n\nA lead.\n\n{LONG * 9}",
+    f"<article><header><h1>Title</h1><p>By A. Writer</p></header><p>{LONG}</article>": f"Title\n\n{LONG}",
+    f"<div><a href=/>Home</a> <a href=/a>All</a></div><div>We use cookies. <a href=/c>More</a></div><div><h1>Title</h1><p>{LONG * 3}</p>"
+    f"<p>Short.</p><p>{LONG * 2}</p><p>The end.</p></div><div>© 2025 A company</div>": f"Title\n\n{LONG * 3}\n\nShort.\n\n{LONG * 2}\n\nThe end.",
     "<script>var t='</p>'; if (a < b) x()</script><style>p{}</style>": "",
     "no tags &amp; all": "no tags & all",
     "<p>cut off <b": "cut off",
@@ -49,3 +59,18 @@ def test_table(spark, tiny):
     assert len(got) == len(rows) and all(r.n_chars == len(r.text) for r in got)
     assert extract_main_text(pages.limit(0)).collect() == []
     assert page_texts(spark, tiny).where("n_chars = 0").count() == 0
+
+
+def test_table_against_its_own_layout(spark, small):
+    """Every page of the table holds one article; its text is all text between its tags."""
+    rows = read_table(spark, small, "pages").select("page_id", "html").collect()
+    blocks = re.compile(r"</?(?:article|h1|p)>")
+
+    def plain(html):
+        parts = blocks.split(html[html.index("<article>") : html.index("</article>")])
+        parts = [" ".join(unescape(re.sub(r"<[^>]*>", " ", part)).split()) for part in parts]
+        return "\n\n".join(part for part in parts if part)
+
+    want = {r["page_id"]: plain(r["html"]) for r in rows}
+    got = {r["page_id"]: r["text"] for r in page_texts(spark, small).collect()}
+    assert [i for i in want if want[i] != got[i]] == []
