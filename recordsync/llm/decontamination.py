@@ -33,14 +33,21 @@ WINDOW = 10
 LITERALS = 6
 SHARE = 0.5
 PASSAGE = 30  # words in a row that two texts do not share by chance
+LEAST_WORDS = 4  # of an item that is searched for within other text
 FILTER_BITS = 1 << 20
 
-#: Units of measure, time and money, singular and plural; "in" is one after a number only.
+#: Units of measure, time and money, singular and plural, in English, German, French and Spanish; "in" is one after a number only.
 UNITS = frozenset(
     "mm cm m km ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
     "kilometer kilometers kilometre kilometres mg g kg t lb lbs oz gram grams kilogram kilograms pound pounds "
     "ml l liter liters litre litres gallon gallons s sec min h hr second seconds minute minutes hour hours day days "
-    "week weeks month months year years cent cents dollar dollars euro euros percent degree degrees kmh mph".split()
+    "week weeks month months year years cent cents dollar dollars euro euros percent degree degrees kmh mph "
+    "sekunde sekunden minuten stunde stunden tag tage tagen woche wochen monat monate monaten jahr jahre jahren meile meilen "
+    "gramm kilogramm pfund prozent grad "
+    "seconde secondes heure heures jour jours semaine semaines mois an ans mètre mètres kilomètre kilomètres gramme grammes "
+    "kilogramme kilogrammes litre litres degré degrés "
+    "segundo segundos minuto minutos hora horas día días semana semanas mes meses año años metro metros kilómetro kilómetros "
+    "gramo gramos kilogramo kilogramos litro litros grado grados".split()
 )
 
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
@@ -143,6 +150,8 @@ def _windows(window: int, literals: int, passage: int, bitmap: bytes | None = No
                     good[:] = [len(set(plain[at : at + passage])) >= literals for at in range(len(passages))]
                 runs.append((_PASSAGE, passage, passages, good))
                 for part, size, hashes, good in runs:
+                    if part in (_COPY, _TEMPLATE) and size < LEAST_WORDS and size != len(words):
+                        continue
                     if kept is not None:
                         good = good & kept[hashes & np.uint64(len(kept) - 1)]
                     places = np.flatnonzero(good)
@@ -180,10 +189,11 @@ def benchmark_matches(
     in the same sense, or with other values if it has ``literals`` plain words.
     Returns ``doc_id``, ``item_id``, ``matched`` (the share found), ``first_word``
     (where the earliest window starts) and ``new_values`` (true when a slot holds
-    another value than the item's).
+    another value than the item's).  Equal values of the item must stand for equal
+    values of the document over the whole match, and the other way round.
 
-    Items with one text count as one, under the least id.  An item of one or two
-    words matches every document that holds them.  Null texts, texts without a
+    Items with one text count as one, under the least id.  An item of fewer than four
+    words is common in any text; it matches only documents that hold nothing else.  Null texts, texts without a
     letter or digit and rows without an id match nothing.  Rows that share an id
     count as one document.  Empty tables give an empty result.
     """
@@ -207,11 +217,22 @@ def benchmark_matches(
         F.count_if(F.col("part") == _WINDOW).alias("windows"), F.count_if(F.col("part") == _PASSAGE).alias("passages")
     )
     wanted = items.select("part", "hash", F.col("key").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    # Values must agree over the whole match, not only within a window.
+    window_row = F.struct("item_at", "at", (F.col("slots") != F.col("item_slots")).alias("changed"))
+    values = F.array_distinct(F.flatten(F.collect_set("pairs")))
+    one_to_one = (F.size("values") == F.size(F.array_distinct("values.slots"))) & (
+        F.size("values") == F.size(F.array_distinct("values.item_slots"))
+    )
     return (
         found.join(wanted, ["part", "hash"])
+        .withColumn("pairs", pairs)
         .where(consistent)
-        .groupBy(F.col("key").alias("doc_id"), "item_id", "part", "item_at")
-        .agg(F.min("at").alias("at"), F.min(F.col("slots") != F.col("item_slots")).alias("changed"))
+        .groupBy(F.col("key").alias("doc_id"), "item_id", "part", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.collect_list(window_row).alias("windows"), values.alias("values"))  # one item's windows at most
+        .where(one_to_one)
+        .select("doc_id", "item_id", "part", F.inline("windows"))
+        .groupBy("doc_id", "item_id", "part", "item_at")
+        .agg(F.min("at").alias("at"), F.min("changed").alias("changed"))
         .groupBy("doc_id", "item_id")
         .agg(
             F.count_if(F.col("part") == _WINDOW).alias("found"),

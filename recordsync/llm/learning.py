@@ -19,12 +19,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """``doc_id, text, label`` of at most ``rows`` labelled documents outside the held-out fold.
 
-    The choice follows a hash of the id, so it is random but repeatable.  Only
-    the chosen ids, a bounded number, are broadcast; texts are not shuffled.
+    The choice follows a hash of the id, so it is random but repeatable.  Of
+    documents that share an id, one is taken.  Only the chosen ids, a bounded number,
+    are broadcast.
     """
     usable = labels.where(F.col(label).isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(rows)
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label")
 
 
 class Adam:

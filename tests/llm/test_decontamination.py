@@ -22,7 +22,7 @@ def test_copies_and_new_values(spark):
     texts = [f"Before it. {ITEM} After.", ITEM.lower().replace(" boston", " Boston").replace(" denver", " Denver"), other, mixed, cut, None, "", "word " * 5000]
     got = found(spark, texts)
     assert got[0] == (7, False) and got[1] == (7, False) and got[2] == (7, True)
-    assert set(got) <= {0, 1, 2, 3} and None not in got
+    assert set(got) == {0, 1, 2}  # not the text with two names where the item repeats one
 
 
 def test_items_without_a_window(spark):
@@ -45,6 +45,20 @@ def test_items_without_a_window(spark):
     assert found(spark, texts, items) == want
 
 
+def test_very_short_items_reject_no_other_text(spark):
+    # Made up for the test.
+    texts = ["The answer was paris in the end.", "Yes, they said yes.", "paris", "yes."]
+    assert found(spark, texts, [(1, "Paris"), (2, "Yes.")]) == {2: (1, False), 3: (2, False)}
+
+
+def test_german_questions_with_other_values(spark):
+    # Made up for the test: nouns have capitals, units are German.
+    item = "Ein Zug fährt um 9 in Bremen ab und braucht 3 Stunden nach Kassel. Wann ist er in Kassel, wenn er noch 20 Minuten hält?"
+    other = item.replace("Bremen", "Mainz").replace("Kassel", "Trier").replace("3 Stunden", "2 Tage").replace("20", "45")
+    unlike = other.replace("in Trier", "in Worms")
+    assert found(spark, [f"Frage: {item}", f"Frage: {other}", unlike], [(1, item)]) == {0: (1, False), 1: (1, True)}
+
+
 def test_in_is_a_unit_after_numbers_only(spark):
     # Made up for the test; six plain words are left if "in" is one of them.
     item = "Anna and Ben live in Rome, Carl in Oslo with Dora."
