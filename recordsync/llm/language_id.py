@@ -166,7 +166,6 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> ByteNe
         .join(counts, "lang")
         .where(order * F.col("rows") < rows_per_language)
         .select("lang", F.col("part").cast("binary"))
-        .limit(100 * rows_per_language)
         .toArrow()
     )
     rows = sorted(zip(sample.column(0).to_pylist(), sample.column(1).to_pylist()))

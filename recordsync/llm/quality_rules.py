@@ -142,8 +142,8 @@ def apply_rules(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
     """Statistics and verdict of every document.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
-    ``quality`` (0 or 1); other columns are ignored.  The trees learn from at
-    most ``training_rows`` labelled documents outside the held-out fold.  Returns
+    ``quality`` (0 or 1); other columns are ignored.  The trees learn from
+    about ``training_rows`` labelled documents outside the held-out fold.  Returns
     one row per input row: ``doc_id``, the values of ``COUNTS``, ``base_failed``
     (fewer than 50 words, or over half of them in repeated three-word windows),
     ``score`` and ``kept``.
@@ -156,8 +156,11 @@ def apply_rules(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     counted = stored(texts.mapInArrow(_count, _SCHEMA), "document_counts")
     usable = labels.where(F.col("quality").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    sample = counted.join(usable, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).limit(training_rows)
-    rows = sample.select(*COUNTS, "label").toPandas().to_numpy(dtype=float)
+    # A share of all labels by a hash of the id, so that every partition sends its part alone.
+    share = training_rows / max(usable.count(), 1)
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = counted.join(chosen, "doc_id").select(*COUNTS, "label").toArrow().to_pandas().to_numpy(dtype=float)
+    rows = sample[np.lexsort(sample.T)]
     trees = Trees(0) if len(rows) == 0 else Trees().fit(features(rows[:, :-1]), rows[:, -1], list(FEATURES.values()))
     if len(rows) == 0 or len(set(rows[:, -1])) == 1:
         trees, trees.base = Trees(0), 1.0
