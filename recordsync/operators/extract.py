@@ -102,10 +102,16 @@ def _with_range_id(schema: T.StructType | None) -> T.StructType | None:
 def union_slices(slices: list[DataFrame]) -> DataFrame:
     """Concatenate separately extracted slices, keeping duplicates.
 
-    Columns are matched by name; a column missing from a slice is null there.
+    Columns are matched by name; a column missing from a slice is null there.  A column
+    must have one type in all slices, or only types of numbers.
     """
     if not slices:
         raise ValueError("no slices to union")
+    types: dict[str, T.DataType] = {}
+    for field in (f for s in slices for f in s.schema.fields):
+        known = types.setdefault(field.name, field.dataType)
+        if known != field.dataType and not (isinstance(known, T.NumericType) and isinstance(field.dataType, T.NumericType)):
+            raise ValueError(f"slices disagree on {field.name}: {known.simpleString()} and {field.dataType.simpleString()}")
     out = slices[0]
     for s in slices[1:]:
         out = out.unionByName(s, allowMissingColumns=True)

@@ -11,10 +11,11 @@ from pyspark.sql.window import Window
 from recordsync import workspace
 from recordsync.operators import extract as X
 from recordsync.operators import ranges as R
+from recordsync.operators.files import deliver_files, delivered_records
 from recordsync.operators.growing import GrowingRanges
 from recordsync.operators.raw_ranges import declared_range_plan
 from recordsync.sources.describes import declared_schema, field_catalog
-from recordsync.sources.pages import page_records
+from recordsync.sources.pages import decode_accounts, page_records
 from recordsync.sources.tables import read_table
 
 ACCOUNT_FIELDS = ["id", "name", "industry", "annual_revenue", "created_date", "is_deleted"]
@@ -394,3 +395,44 @@ def growing_extract_ranges(spark: SparkSession, folder: str, run_id: str | None
     kept = GrowingRanges(spark, workspace.run_dir(spark, "growing_extract_ranges", run_id), "created_date")
     kept.add(read_table(spark, folder, "activities"))
     return kept.ranges(16).withColumnRenamed("period", "run_month")
+
+
+SLICE_COLUMNS = [
+    "slice", "page_id", "record_index", "id", "name", "parent_id", "account_number", "industry", "annual_revenue",
+    "number_of_employees", "billing_country", "rating", "owner_id", "created_date", "last_modified_date", "system_modstamp",
+    "is_deleted", "description", "owner_name", "legacy_code",
+]
+
+
+def unite_account_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts as landed in query pages and as extracted now, in one table with all fields of both."""
+    landed = decode_accounts(page_records(read_table(spark, folder, "query_pages"), "Account"))
+    current = read_table(spark, folder, "accounts")
+    slices = [df.withColumn("slice", F.lit(name)) for name, df in (("landed", landed), ("current", current))]
+    return X.union_slices(slices).select(SLICE_COLUMNS)
+
+
+def deliver_upload_files(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Live accounts and contacts delivered as files of 10,000 records, read back from the files."""
+    objects = {
+        name: read_table(spark, folder, table).where("NOT is_deleted")
+        for name, table in (("Account", "accounts"), ("Contact", "contacts"))
+    }
+    manifest = deliver_files(objects, workspace.run_dir(spark, "deliver_upload_files", run_id))
+    fields = F.from_json("record", "id string, name string, last_name string, created_date string")
+    return delivered_records(spark, manifest).select("object_name", "batch_no", "seq", fields.alias("r")).select(
+        "object_name",
+        "batch_no",
+        "seq",
+        "r.id",
+        F.when(F.col("object_name") == "Account", F.col("r.name")).otherwise(F.col("r.last_name")).alias("name"),
+        F.col("r.created_date").cast("timestamp").alias("created_date"),
+    )
+
+
+DELIVER_UPLOAD_FILES_SQL = """
+WITH r AS (SELECT 'Account' AS object_name, id, name, created_date FROM accounts WHERE NOT is_deleted
+           UNION ALL SELECT 'Contact', id, last_name, created_date FROM contacts WHERE NOT is_deleted),
+n AS (SELECT *, row_number() OVER (PARTITION BY object_name ORDER BY encode(id)) - 1 AS place FROM r)
+SELECT object_name, (place // 10000)::INTEGER AS batch_no, (place % 10000)::INTEGER AS seq, id, name, created_date FROM n
+"""
