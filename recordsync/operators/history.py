@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.operators.sequence import with_row_seq
+from recordsync.operators.skew import with_key_facts
 
 
 def _neighbour(rows: DataFrame, number: str, offset: int, key: str, value: str, name: str) -> DataFrame:
@@ -33,8 +34,8 @@ def versions(changes: DataFrame, values: list[str], key: str = "id", at: str = "
     compared = _neighbour(ordered, "_n", -1, key, "_values", "_before")
     starts = compared.where(F.col("_before").isNull() | ~F.col("_values").eqNullSafe(F.col("_before")))
     numbered = with_row_seq(starts.select(key, "valid_from", "_values"), [key, "valid_from"], "_n")
-    firsts = numbered.groupBy(key).agg(F.min("_n").alias("_first"))
-    dated = _neighbour(numbered, "_n", 1, key, "valid_from", "valid_to").join(firsts, key)
+    firsts = numbered.groupBy(key).agg(F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_held"))
+    dated = with_key_facts(_neighbour(numbered, "_n", 1, key, "valid_from", "valid_to"), firsts, key, "_held", F.col("_n"))
     return dated.select(
         key,
         (F.col("_n") - F.col("_first") + 1).alias("version_no"),

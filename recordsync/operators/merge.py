@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.functions.text import is_blank
+from recordsync.operators.skew import with_key_facts
 
 
 def merged_away(accounts: DataFrame) -> DataFrame:
@@ -17,12 +18,9 @@ def merged_away(accounts: DataFrame) -> DataFrame:
     remaining = live.groupBy("account_number").agg(
         F.min_by("id", F.struct("created_date", "id")).alias("new_account_id"), F.count(F.lit(1)).alias("_held")
     )
-    return (
-        live.select(F.col("id").alias("old_account_id"), "account_number")
-        .join(remaining.where("_held > 1"), "account_number")
-        .where("old_account_id <> new_account_id")
-        .select("old_account_id", "new_account_id")
-    )
+    numbered = live.select(F.col("id").alias("old_account_id"), "account_number")
+    kept = with_key_facts(numbered, remaining, "account_number", "_held", F.xxhash64("old_account_id"))
+    return kept.where("old_account_id <> new_account_id").select("old_account_id", "new_account_id")
 
 
 def without_merged(accounts: DataFrame, merged: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from recordsync import workspace
 from recordsync.sources.tables import read_table
 from recordsync.streaming import jobs as S
 from recordsync.streaming import timeouts as TO
-from recordsync.streaming.sink import table_stream
+from recordsync.streaming.sink import appended, table_stream
 
 
 def stream_activity_daily_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_batch_timeouts(
         for name, table in zip(("bulk_requests", "bulk_outcomes"), tables)
     )
     work_dir = workspace.run_dir(spark, "stream_batch_timeouts", run_id)
-    return TO.closed(TO.record_notices(TO.watched_batches(requests, responses), work_dir), *tables)
+    return TO.closed(appended(TO.watched_batches(requests, responses), work_dir, "notices"), *tables)
 
 
 STREAM_BATCH_TIMEOUTS_SQL = """

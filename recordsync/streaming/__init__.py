@@ -1,7 +1,5 @@
-"""Structured Streaming jobs: activity counts, the bulk ledger, the change sync and page decoding.
+"""Structured Streaming jobs: activity counts, the bulk ledger, the change sync, page decoding and batch time-outs.
 
-Every job reads a table folder as a file stream, keeps its state in a
-checkpoint under the shared folder, and writes each micro-batch through an
-:class:`~recordsync.streaming.sink.EpochSink`, which makes a replayed batch a
-no-op once it has committed.
+Every job reads a table folder as a file stream, keeps its state in a checkpoint under
+the shared folder, and writes through Spark's own file sink.
 """

@@ -1,17 +1,17 @@
 """The streaming jobs.
 
-* :func:`activity_daily_counts`: live activities per related record and UTC day.
-  A stateful streaming count (no watermark, so late rows count in their own
-  day); each batch writes the updated counts, and the result is each key's
-  latest count.  Updates are compacted, so a run reads only those that are new.
+Each stream is written by Spark's own file sink, which lists every row exactly once, also
+after a restart.  What a job returns is an ordinary batch query over those files.
+
+* :func:`activity_daily_counts`: live activities per related record and UTC day.  The
+  stream keeps the two keys of every activity, so late rows count in their own day.
 * :func:`bulk_ledger_stream`: service responses as a stream, repeats dropped by
-  streaming state and the rest stored; the requests are paired with them once.
-* :func:`changes_upsert_stream`: the change feed as a stream; each batch writes
-  its valid changes and quarantines the rest; the target is the order-free
-  compaction of all valid changes applied to the starting accounts.  Each run adds
-  the new changes to the compacted ones of the run before.
-* :func:`decode_pages_stream`: landed account pages as a stream, repeats dropped
-  by streaming state, decoded and quarantined batch by batch.
+  streaming state; the requests are paired with them.
+* :func:`changes_upsert_stream`: the change feed as a stream, valid changes and
+  quarantined ones apart; the target is the order-free compaction of all valid changes
+  applied to the starting accounts.
+* :func:`decode_pages_stream`: landed account pages as a stream, repeats dropped by
+  streaming state, decoded and quarantined as they arrive.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordsync import workspace
 from recordsync.operators import bulk as B
 from recordsync.operators import changes as C
 from recordsync.sources import pages as PG
-from recordsync.streaming.sink import EpochSink, run_to_end, table_stream
+from recordsync.sources.tables import read_table
+from recordsync.streaming.sink import appended, table_stream
 
 
 def utc_day(ts):
@@ -32,77 +34,36 @@ def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def activity_daily_counts(spark: SparkSession, folder: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/activities.parquet").schema
-    stream = table_stream(spark, folder, "activities", schema, max_files_per_trigger)
-    live = stream.where(~F.col("is_deleted") & F.col("what_id").isNotNull())
-    counts = live.groupBy(F.col("what_id"), utc_day(F.col("created_date")).alias("activity_day")).agg(
-        F.count(F.lit(1)).alias("activity_count")
-    )
-    sink = EpochSink(f"{work_dir}/out")
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        sink.write(batch.sparkSession, epoch, {"counts": batch})
-
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/checkpoint")
+def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
+    return table_stream(spark, folder, name, read_table(spark, folder, name).schema, max_files_per_trigger)
 
-    def latest(updates: DataFrame) -> DataFrame:
-        return updates.groupBy("what_id", "activity_day").agg(
-            F.max_by("activity_count", "epoch").alias("activity_count"), F.max("epoch").alias("epoch")
-        )
 
-    return sink.compacted(spark, "counts", counts.schema, latest).select("what_id", "activity_day", F.col("activity_count").cast("bigint"))
+def activity_daily_counts(spark: SparkSession, folder: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = _stream(spark, folder, "activities", max_files_per_trigger)
+    live = stream.where(~F.col("is_deleted") & F.col("what_id").isNotNull())
+    seen = appended(live.select("what_id", utc_day(F.col("created_date")).alias("activity_day")), work_dir, "activities")
+    return seen.groupBy("what_id", "activity_day").agg(F.count(F.lit(1)).alias("activity_count"))
 
 
 def bulk_ledger_stream(spark: SparkSession, folder: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    requests = spark.read.parquet(f"{folder.rstrip('/')}/bulk_requests.parquet")
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/bulk_outcomes.parquet").schema
-    responses = table_stream(spark, folder, "bulk_outcomes", schema, max_files_per_trigger).dropDuplicates(B.BATCH_KEY)
-    sink = EpochSink(f"{work_dir}/out")
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        sink.write(batch.sparkSession, epoch, {"responses": batch})
-
-    run_to_end(responses.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
-    return B.build_ledger(requests, sink.read(spark, "responses", schema).drop("epoch"))
+    responses = _stream(spark, folder, "bulk_outcomes", max_files_per_trigger).dropDuplicates(B.BATCH_KEY)
+    return B.build_ledger(read_table(spark, folder, "bulk_requests"), appended(responses, work_dir, "responses"))
 
 
 def changes_upsert_stream(spark: SparkSession, folder: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    accounts = spark.read.parquet(f"{folder.rstrip('/')}/accounts.parquet")
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/account_changes.parquet").schema
-    stream = table_stream(spark, folder, "account_changes", schema, max_files_per_trigger)
-    sink = EpochSink(f"{work_dir}/out")
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        checked = C.reasons(C.dedupe(batch))
-        sink.write(batch.sparkSession, epoch, {
-            "valid": checked.where("is_valid").drop("reasons", "is_valid"),
-            "quarantine": checked.where("NOT is_valid"),
-        })
-
-    run_to_end(stream.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
-    valid = sink.compacted(spark, "valid", schema, C.compacted).drop("epoch")
+    accounts = read_table(spark, folder, "accounts")
+    checked = C.reasons(_stream(spark, folder, "account_changes", max_files_per_trigger))
+    arrived = appended(checked, work_dir, "changes", ["is_valid"])  # the invalid ones stay there for review
+    valid = C.compacted(arrived.where("is_valid").drop("reasons", "is_valid"))
     C.check_new_ids(accounts, valid)
     target, _ = C.sync_upsert(accounts, valid)
-    # Every run (including a resumed one) writes the target it ends with to its own folder.
-    out = f"{work_dir}/target/run={uuid.uuid4().hex}"
-    target.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(target.schema).parquet(out)
-
-
-def decode_pages_stream(spark: SparkSession, folder: str, work_dir: str, max_files_per_trigger: int | None = None,
-                        object_name: str = "Account") -> DataFrame:
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/query_pages.parquet").schema
-    pages = table_stream(spark, folder, "query_pages", schema, max_files_per_trigger)
-    pages = pages.where(F.col("object_name") == object_name).dropDuplicates(["page_id"])
-    sink = EpochSink(f"{work_dir}/out")
-    decoded_schema = PG.decode_accounts(PG.page_records(spark.createDataFrame([], schema))).schema
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        sink.write(batch.sparkSession, epoch, {
-            "decoded": PG.decode_accounts(PG.page_records(batch, object_name)),
-            "quarantine": PG.quarantined_pages(batch, object_name),
-        })
-
-    run_to_end(pages.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
-    return sink.read(spark, "decoded", decoded_schema).drop("epoch")
+    # Every run, a resumed one too, writes the target it ends with to its own folder.
+    return workspace.written(target, f"{work_dir}/target/run={uuid.uuid4().hex}")
+
+
+def decode_pages_stream(
+    spark: SparkSession, folder: str, work_dir: str, max_files_per_trigger: int | None = None, object_name: str = "Account"
+) -> DataFrame:
+    pages = _stream(spark, folder, "query_pages", max_files_per_trigger)
+    appended(PG.quarantined_pages(pages, object_name), work_dir, "quarantine")
+    return appended(PG.decode_accounts(PG.page_records(pages, object_name)), work_dir, "decoded")

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from recordsync.streaming.sink import run_to_end
 from recordsync.workspace import ship_by_value
 
 BATCH = ["job_id", "batch_no"]
@@ -95,14 +94,6 @@ def watched_batches(requests: DataFrame, responses: DataFrame, lateness: str = "
     return both.groupBy(*BATCH).applyInPandasWithState(_watch(micros), NOTICES, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def record_notices(notices: DataFrame, work_dir: str) -> DataFrame:
-    """Run the stream over all that has arrived and return every notice so far, of earlier runs too."""
-    spark = notices.sparkSession
-    out = f"{work_dir}/notices"
-    run_to_end(notices.writeStream.format("parquet").option("path", out), f"{work_dir}/checkpoint")
-    return spark.read.schema(NOTICES).parquet(out)
-
-
 def final_notices(requests: DataFrame, responses: DataFrame, timeout: dt.timedelta = TIMEOUT) -> DataFrame:
     """All notices of loads that have ended, when every deadline has passed."""
     batches = requests.groupBy(*BATCH).agg(

@@ -6,7 +6,7 @@ import datetime as dt
 
 from recordsync.plans import streams
 from recordsync.streaming import timeouts as TO
-from recordsync.streaming.sink import table_stream
+from recordsync.streaming.sink import appended, table_stream
 from tests.oracle import assert_same, duck
 
 START = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -37,7 +37,7 @@ def test_notices_come_while_running_and_survive_restarts(spark, scratch):
 
     def run():
         sources = (table_stream(spark, folder, n, spark.read.parquet(f"{folder}/{n}.parquet").schema, 2) for n in ("requests", "responses"))
-        recorded = TO.record_notices(TO.watched_batches(*sources, lateness="1 minute"), f"{scratch}/work")
+        recorded = appended(TO.watched_batches(*sources, lateness="1 minute"), f"{scratch}/work", "notices")
         return sorted((r[0], r[1], r[2], minutes(r[3]), r[4]) for r in recorded.collect()), recorded
 
     arrive([("a", 0, 0), ("a", 0, 2), ("a", 1, 3), ("a", 2, 5)], [("a", 0, 30), ("x", 9, 31)])
