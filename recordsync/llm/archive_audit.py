@@ -1,6 +1,7 @@
 """Compare replicas of web archives by hash trees and locate damaged records.
 
-A record's leaf is the hash of its bytes.  Leaves are combined by the range of
+Pages are written as WARC files, and a replica is indexed from its stored bytes.
+A record's leaf is the hash of these bytes.  Leaves are combined by the range of
 offsets they lie in, ranges by wider ranges, up to one root per archive.  The
 audit compares roots and follows only ranges that differ, so that equal archives
 cost one comparison each and damage is found in a few small joins.
@@ -8,44 +9,103 @@ cost one comparison each and damage is found in a few small joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.llm.storage import stored
+from recordsync.workspace import ship_by_value
 
 RANGE_BYTES = 1 << 16
 FANOUT = 16
 PAGES_PER_ARCHIVE = 1000
+MAGIC = b"WARC/1.1\r\n"
+RECORD_END = b"\r\n\r\n"
+HEAD = re.compile(rb"WARC/1\.1\r\n(?:[^\r\n]+\r\n)*?Content-Length: (\d+)\r\n(?:[^\r\n]+\r\n)*\r\n")
 
 
 def warc_record(url: Column, payload: Column) -> Column:
-    """The bytes of a WARC resource record; nulls count as empty."""
-    url, payload = F.coalesce(url, F.lit("")), F.coalesce(payload, F.lit("")).cast("binary")
+    """A WARC resource record without the two line ends that close it; nulls count as empty."""
+    url, payload = F.coalesce(url, F.lit("")), F.coalesce(payload, F.lit(""))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: "), url,
-        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.length(payload).cast("string"), F.lit("\r\n\r\n"),
+        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(payload).cast("string"), F.lit("\r\n\r\n"),
     )
-    return F.concat(head.cast("binary"), payload, F.lit("\r\n\r\n").cast("binary"))
+    return F.concat(head, payload)
+
+
+def _placed(pages: DataFrame, pages_per_archive: int) -> DataFrame:
+    """``archive, page_id, value, digest``: the archive and record of every page."""
+    nameless = -1 - F.pmod(F.xxhash64("url", "html"), F.lit(pages_per_archive))
+    archive = F.coalesce(F.floor(F.col("page_id") / pages_per_archive), nameless).alias("archive")
+    rows = pages.select(archive, "page_id", warc_record(F.col("url"), F.col("html")).alias("value"))
+    return rows.withColumn("digest", F.sha2(F.concat("value", F.lit(RECORD_END.decode())).cast("binary"), 256))
+
+
+def write_archives(pages: DataFrame, folder: str, pages_per_archive: int = PAGES_PER_ARCHIVE) -> None:
+    """Write ``pages`` to the new ``folder`` as WARC files, one in each sub-folder ``archive=<number>``.
+
+    ``pages`` needs ``page_id``, ``url`` and ``html``.  An archive holds the pages of one
+    range of ids in order, so its size is bounded.  Repeated rows are records of their
+    own.  Pages with a null id are spread by their content over archives with negative numbers.
+    """
+    rows = _placed(pages, pages_per_archive).repartition("archive").sortWithinPartitions("archive", "page_id", "digest")
+    rows.select("archive", "value").write.partitionBy("archive").option("lineSep", RECORD_END.decode()).text(folder)
 
 
 def archive_index(pages: DataFrame, pages_per_archive: int = PAGES_PER_ARCHIVE) -> DataFrame:
-    """``archive, offset, length, digest`` of the records that hold ``pages``.
+    """``archive, offset, length, digest`` of the records that :func:`write_archives` writes for ``pages``.
 
-    ``pages`` needs ``page_id``, ``url`` and ``html``.  An archive holds the pages
-    of one range of ids in order, so its size is bounded; only lengths and hashes
-    are shuffled.  Repeated rows are one record; a null id is in archive null.
+    Kept from the time of writing, it tells later what the files should hold.  Only
+    lengths and hashes are shuffled.
     """
-    record = warc_record(F.col("url"), F.col("html"))
-    rows = pages.select(
-        F.floor(F.col("page_id") / pages_per_archive).alias("archive"),
-        F.col("page_id"),
-        F.length(record).cast("long").alias("length"),
-        F.sha2(record, 256).alias("digest"),
-    ).distinct()
+    length = (F.octet_length("value") + len(RECORD_END)).cast("long").alias("length")
+    rows = _placed(pages, pages_per_archive).select("archive", "page_id", length, "digest")
     before = "sum(length) OVER (PARTITION BY archive ORDER BY page_id, digest ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return rows.select("archive", F.coalesce(F.expr(before), F.lit(0)).alias("offset"), "length", "digest")
 
 
+def read_records(content: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of every record in an archive's bytes.
+
+    A record ends where its length says if it is closed there.  Otherwise its head is
+    damaged, and it ends before the next head.
+    """
+    start = 0
+    while start < len(content):
+        head = HEAD.match(content, start)
+        end = head.end() + int(head[1]) + len(RECORD_END) if head else 0
+        if not head or end > len(content) or content[end - len(RECORD_END) : end] != RECORD_END:
+            found = content.find(RECORD_END + MAGIC, start + 1)
+            end = len(content) if found < 0 else found + len(RECORD_END)
+        yield start, end
+        start = end
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for archive, content in zip(batch.column(0), batch.column(1)):
+            stored_bytes = content.as_py()
+            spans = list(read_records(stored_bytes))
+            yield pa.RecordBatch.from_pydict({
+                "archive": pa.array([archive.as_py()] * len(spans), pa.int64()),
+                "offset": pa.array([a for a, _ in spans], pa.int64()),
+                "length": pa.array([b - a for a, b in spans], pa.int64()),
+                "digest": pa.array([sha256(stored_bytes[a:b]).hexdigest() for a, b in spans], pa.string()),
+            })
+
+
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``archive, offset, length, digest`` of every record, read from the stored bytes of the files in ``folder``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").option("recursiveFileLookup", "true").load(folder)
+    archive = F.regexp_extract("path", r"/archive=(-?\d+)/", 1).cast("long")
+    return files.select(archive.alias("archive"), "content").mapInArrow(_index, "archive long, offset long, length long, digest string")
+
+
 def hash_tree(index: DataFrame, levels: int, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT) -> DataFrame:
     """``level, archive, place, digest`` of every range; level ``levels`` holds the roots."""
     leaf = F.struct("offset", "length", "digest")
@@ -109,3 +169,6 @@ def audit_replicas(ours: DataFrame, theirs: DataFrame, range_bytes: int = RANGE_
     )
     status = F.when(F.col("first") < F.col("last"), "changed").when(F.col("last") == 1, "missing").otherwise("unexpected")
     return found.select("archive", "offset", status.alias("status"), "our_digest", "their_digest")
+
+
+ship_by_value(__name__)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import os
+from glob import glob
 
-from recordsync.llm.archive_audit import archive_index, audit_replicas, warc_record
+from recordsync.llm.archive_audit import archive_index, audit_replicas, index_archives, read_records, write_archives
 
 
 def test_locates_damage(spark):
@@ -19,9 +20,32 @@ def test_locates_damage(spark):
     assert {r.status for r in audit_replicas(make(rows[:3]), make(rows).limit(0)).collect()} == {"missing"}
 
 
-def test_index(spark):
-    pages = spark.createDataFrame([(1, "u", "é"), (2, None, None), (1000, "u", "x"), (2, None, None), (None, "u", "x")], "page_id long, url string, html string")
-    content = [bytes(r[0]) for r in pages.where("page_id = 1").select(warc_record(F.col("url"), F.col("html"))).collect()][0]
-    assert b"Content-Length: 2\r\n\r\n\xc3\xa9\r\n\r\n" in content
-    got = sorted(((r.archive, r.offset) for r in archive_index(pages).collect()), key=str)
-    assert got == sorted([(0, 0), (0, len(content)), (1, 0), (None, 0)], key=str)
+def test_a_flipped_byte_in_a_stored_file_is_located(spark, scratch):
+    rows = [(i, f"http://x/{i}", None if i == 5 else f"<p>é {i}\r\n\r\n" + "x" * (i % 90)) for i in range(250)] + [(None, "u", "WARC/1.1")] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for name in ("ours", "theirs"):
+        write_archives(pages, f"{scratch}/{name}", 100)
+    files = sorted(glob(f"{scratch}/theirs/archive=*/*.txt"))
+    assert len(files) == 4
+    index = index_archives(spark, f"{scratch}/ours")
+    assert sorted(index.collect()) == sorted(archive_index(pages, 100).collect()) and index.count() == len(rows)
+    assert audit_replicas(index, index_archives(spark, f"{scratch}/theirs")).collect() == []
+    path = next(f for f in files if "archive=1/" in f)
+    content = bytearray(open(path, "rb").read())
+    spans = list(read_records(bytes(content)))
+    assert len(spans) == 100 and b"Target-URI: http://x/142\r\n" in content[slice(*spans[42])]
+    content[spans[42][1] - 6] ^= 1  # in the page's text
+    content[spans[60][0] + 2] ^= 1  # in a record's first line
+    open(path, "wb").write(content)
+    checksum = os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc")
+    os.rename(checksum, checksum + ".old")  # the file system's own check would refuse the file
+    got = audit_replicas(index, index_archives(spark, f"{scratch}/theirs")).collect()
+    assert sorted((r.archive, r.offset, r.status) for r in got) == [(1, spans[42][0], "changed"), (1, spans[60][0], "changed")]
+
+
+def test_records_are_found_whatever_their_heads():
+    """Made-up bytes: a record whose length is wrong, and one cut off."""
+    record = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    wrong = record.replace(b"3", b"9")
+    assert list(read_records(record + wrong + record[:-6])) == [(0, 38), (38, 76), (76, 108)]
+    assert list(read_records(b"")) == []
