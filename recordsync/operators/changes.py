@@ -132,3 +132,34 @@ def refreshed(stored: DataFrame, changed: DataFrame, key: str = "id") -> DataFra
     """
     merged = stored.join(changed.select(key), key, "left_anti").unionByName(changed)
     return merged.where(~F.coalesce("is_deleted", F.lit(False))).drop("is_deleted")
+
+
+def undo_source(accounts: DataFrame, changes: DataFrame, source: str, key: str = "id") -> DataFrame:
+    """What takes back the changes of ``source`` that a sync of the feed left in ``accounts``.
+
+    One row per such change: ``change_id``, ``id``, ``action`` and the supplied values.
+    'restore' puts back the latest valid change of the other sources or, without one,
+    the account as it was before the sync.  'delete' marks an account that only
+    ``source`` created; its values are null.
+    """
+    valid = reasons(dedupe(changes)).where("is_valid")
+    wrong = F.col("source_system") == source
+    order = F.struct("changed_at", "change_id")
+    per_id = valid.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max_by(F.struct("change_id", "source_system"), order).alias("_now"),
+        F.max_by(F.struct(*SUPPLIED), F.when(~wrong, order)).alias("_other"),
+    )
+    standing = per_id.where(F.col("_now.source_system") == source)
+    before = accounts.select(key, F.struct(*SUPPLIED).alias("_before"))
+    back = F.coalesce("_other", "_before")
+    undone = standing.join(before, key, "left").select(
+        F.col("_now.change_id").alias("change_id"),
+        key,
+        F.when(back.isNull(), "delete").otherwise("restore").alias("action"),
+        *[back[c].alias(c) for c in SUPPLIED],
+    )
+    types = dict(undone.dtypes)
+    created = valid.where(F.col(key).isNull() & wrong).select(
+        "change_id", key, F.lit("delete").alias("action"), *[F.lit(None).cast(types[c]).alias(c) for c in SUPPLIED]
+    )
+    return undone.unionByName(created)

@@ -182,3 +182,39 @@ SELECT change_id, CASE WHEN k IS NULL THEN 'new' WHEN k = 1 THEN 'matched' ELSE
        CASE WHEN k = 1 THEN f.id END AS account_id, f.edits::INTEGER AS edits, coalesce(k, 0)::BIGINT AS candidate_count
 FROM c LEFT JOIN f USING (change_id)
 """
+
+
+FAULTY_SOURCE = "csv_import"
+
+
+def undo_source_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What takes back the changes of one faulty source system that now stand in accounts.
+
+    Values to put back are written as update-load input, and accounts that only this source
+    created as a list for approval, under the ids that the sync gave them; nothing is deleted.
+    """
+    accounts, feed = read_table(spark, folder, "accounts"), read_table(spark, folder, "account_changes")
+    out = workspace.run_dir(spark, "undo_source_changes")
+    undone = workspace.written(C.undo_source(accounts, feed, FAULTY_SOURCE), f"{out}/undone")
+    undone.where("action = 'restore'").select("id", *C.SUPPLIED).write.parquet(f"{out}/update")
+    surplus = undone.where("action = 'delete'").select("change_id", "id")
+    surplus.where("id IS NOT NULL").unionByName(C.new_ids_for(surplus)).write.parquet(f"{out}/delete_for_approval")
+    return undone
+
+
+UNDO_SOURCE_CHANGES_SQL = f"""
+WITH {_DEDUPED},
+v AS (SELECT * FROM d WHERE NOT (name IS NULL OR trim(name) = '') AND NOT coalesce(annual_revenue < 0, false)),
+now AS (SELECT DISTINCT ON (id) * FROM v WHERE id IS NOT NULL ORDER BY id, changed_at DESC, change_id DESC),
+o AS (SELECT DISTINCT ON (id) * FROM v WHERE id IS NOT NULL AND source_system <> '{FAULTY_SOURCE}'
+      ORDER BY id, changed_at DESC, change_id DESC)
+SELECT now.change_id, now.id, CASE WHEN o.id IS NULL AND a.id IS NULL THEN 'delete' ELSE 'restore' END AS action,
+       CASE WHEN o.id IS NULL THEN a.name ELSE o.name END AS name,
+       CASE WHEN o.id IS NULL THEN a.annual_revenue ELSE o.annual_revenue END AS annual_revenue,
+       CASE WHEN o.id IS NULL THEN a.industry ELSE o.industry END AS industry,
+       CASE WHEN o.id IS NULL THEN a.number_of_employees ELSE o.number_of_employees END AS number_of_employees,
+       CASE WHEN o.id IS NULL THEN a.rating ELSE o.rating END AS rating
+FROM now LEFT JOIN o USING (id) LEFT JOIN accounts a ON a.id = now.id WHERE now.source_system = '{FAULTY_SOURCE}'
+UNION ALL
+SELECT change_id, NULL, 'delete', NULL, NULL, NULL, NULL, NULL FROM v WHERE id IS NULL AND source_system = '{FAULTY_SOURCE}'
+"""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync import workspace
 from recordsync.operators import hierarchy as H
+from recordsync.operators import identity as ID
+from recordsync.operators import masking as MK
 from recordsync.operators import merge as MG
 from recordsync.operators import relations as RL
 from recordsync.operators import waves as W
@@ -246,3 +250,22 @@ def contact_load_waves(spark: SparkSession, folder: str) -> DataFrame:
     contacts = read_table(spark, folder, "contacts").where(~F.col("is_deleted")).select("id", "account_id")
     planned = W.with_load_waves(contacts, "account_id", batch_size=200)
     return workspace.written(planned, workspace.run_dir(spark, "contact_load_waves") + "/plan")
+
+
+def contact_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Live contacts grouped by the person they stand for, written as a table before duplicates are merged."""
+    contacts = read_table(spark, folder, "contacts").where(~F.col("is_deleted"))
+    return workspace.written(ID.identity_groups(contacts), workspace.run_dir(spark, "contact_identity_groups") + "/groups")
+
+
+def mask_contacts_for_test_org(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """All contacts without personal data, as a copy for a test org.
+
+    Pass the same ``secret`` to get the same replacements again; without one, each run
+    draws its own and forgets it.
+    """
+    contacts = read_table(spark, folder, "contacts").select(
+        "id", "account_id", "first_name", "last_name", "email", "phone", "birthdate", "owner_id", "created_date", "is_deleted"
+    )
+    masked = MK.mask_contacts(contacts, secret or secrets.token_hex(32))
+    return workspace.written(masked, workspace.run_dir(spark, "mask_contacts_for_test_org") + "/contacts")

@@ -21,6 +21,7 @@ CASES = [
     (CH.validate_changes_quarantine, CH.VALIDATE_CHANGES_QUARANTINE_SQL),
     (CH.sync_latest_changes_upsert, CH.SYNC_LATEST_CHANGES_UPSERT_SQL),
     (CH.account_change_conflicts, CH.ACCOUNT_CHANGE_CONFLICTS_SQL),
+    (CH.undo_source_changes, CH.UNDO_SOURCE_CHANGES_SQL),
     (RE.orphan_contacts, RE.ORPHAN_CONTACTS_SQL),
     (RE.contact_duplicate_emails, RE.CONTACT_DUPLICATE_EMAILS_SQL),
     (RE.activity_rollup, RE.ACTIVITY_ROLLUP_SQL),
