@@ -12,6 +12,7 @@ restores every text exactly.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import os
 import re
@@ -20,7 +21,8 @@ from itertools import chain
 from math import log
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.sources.tables import read_table
@@ -143,16 +145,19 @@ class _Words(dict):
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
+        self.characters = 0
 
     def __missing__(self, word: str) -> tuple[tuple[int, ...], float, float]:
         found = self[word] = self.vocabulary.best(word)
+        self.characters += len(word)
         return found
 
 
 class Encoder:
-    """Segments texts; words seen before are looked up."""
+    """Segments texts; words seen before are looked up, within limits to their number and characters."""
 
     LIMIT = 500_000
+    CHARACTERS = 10_000_000
 
     def __init__(self, vocabulary: Vocabulary, n: int) -> None:
         self.vocabulary, self.n = vocabulary, n
@@ -160,11 +165,11 @@ class Encoder:
 
     def __call__(self, text: str) -> tuple[list[int], float, list[dict]]:
         """Best ids, score, and the next ``n - 1`` segmentations as changes to the best."""
-        if len(self.words) > self.LIMIT:
-            self.words.clear()
-            self.paths.clear()
+        if len(self.words) > self.LIMIT or self.words.characters > self.CHARACTERS:
+            self.words, self.paths = _Words(self.vocabulary), {}
         words = _WORDS.findall(" " + text)
-        ids, scores, margins = zip(*map(self.words.__getitem__, words))
+        found = [self.words[word] for word in words]
+        ids, scores, margins = ([f[i] for f in found] for i in range(3))
         best, total = list(chain.from_iterable(ids)), sum(scores)
         # Only the n - 1 closest runners-up, the first of equal ones, can take part in the n best paths of the text.
         close = heapq.nsmallest(self.n - 1, range(len(words)), key=margins.__getitem__)
@@ -202,20 +207,22 @@ def _encode(vocabulary: Vocabulary, n: int, rows: int = 256):
         for batch in batches:
             for s in range(0, batch.num_rows, rows):
                 part = batch.slice(s, rows)
-                done = [(None, None, None) if t is None else encode(t) for t in part.column(1).to_pylist()]
+                gc.disable()  # Nothing here forms cycles; collecting them would walk all known words again and again.
+                try:
+                    done = [(None, None, None) if t is None else encode(t) for t in part.column(1).to_pylist()]
+                finally:
+                    gc.enable()
                 columns = [pa.array(c, t) for c, t in zip(zip(*done), (pa.list_(pa.int32()), pa.float64(), _OTHERS))]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "ids", "score", "others"])
 
     return run
 
 
-def _decode(text: list[bytes]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [None if ids is None else b"".join(map(text.__getitem__, ids))[1:].decode() for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
-
-    return run
+def _joined(pieces: pa.Array, ids: pa.Array) -> pa.Array:
+    """The text of every list of ids: the bytes of its pieces, without the space that starts every text."""
+    lists = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values))
+    texts = pc.utf8_slice_codeunits(pc.binary_join(lists, b"").cast(pa.string()), 1)
+    return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
 
 
 def default_model() -> str:
@@ -244,15 +251,20 @@ def segment(docs: DataFrame, model: str | None = None, n: int = N_BEST) -> DataF
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_encode(vocabulary, n), _SCHEMA)
 
 
-def join_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id, text`` from ``doc_id, ids``: the inverse of :func:`segment`."""
-    text = Vocabulary.load(model or default_model()).text
-    return encoded.select("doc_id", "ids").mapInArrow(_decode(text), "doc_id long, text string")
+def text_of_pieces(ids: Column | str, model: str | None = None) -> Column:
+    """The text that a segmentation's ``ids`` stand for, null for null: the inverse of :func:`segment`."""
+    pieces = pa.array(Vocabulary.load(model or default_model()).text, pa.binary())
+
+    @F.arrow_udf("string")
+    def joined(batch: pa.Array) -> pa.Array:
+        return _joined(pieces, batch)
+
+    return joined(ids)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The best segmentations of every document."""
-    return segment(read_table(spark, folder, "documents"))
+    """The best segmentations of every document, and the SHA-256 of the text that the best one decodes to."""
+    return segment(read_table(spark, folder, "documents")).withColumn("text_sha256", F.sha2(text_of_pieces("ids"), 256))
 
 
 ship_by_value(__name__)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from corpus_pipeline import STAGES, run
-from recordsync.llm.segmentation import join_pieces
+from recordsync.llm.segmentation import text_of_pieces
 from recordsync.sources.tables import read_table
 
 
@@ -17,6 +17,6 @@ def test_stages(spark, tiny):
 
 def test_result(spark, tiny):
     docs = read_table(spark, tiny, "documents")
-    texts = join_pieces(run(spark, tiny))
+    texts = run(spark, tiny).select("doc_id", text_of_pieces("ids").alias("text"))
     assert 100 < texts.count() == texts.select("doc_id").distinct().count() < docs.count()
     assert texts.where("text rlike '[a-z0-9]@[a-z0-9]+[.]'").isEmpty()

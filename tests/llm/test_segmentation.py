@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from recordsync.llm.segmentation import Encoder, Vocabulary, default_model, document_pieces, join_pieces, segment
+from recordsync.llm.segmentation import Encoder, Vocabulary, default_model, document_pieces, segment, text_of_pieces
 from recordsync.sources.tables import read_table
 
 PIECES = [(f"<0x{i:02X}>", 0.0, True) for i in range(256)]
@@ -50,6 +50,14 @@ def test_equal_runners_up_go_by_place():
     assert [[c["start"] for c in o["changes"]] for o in others] == [[0], [2]]
 
 
+def test_known_words_are_bounded():
+    encoder = Encoder(Vocabulary(PIECES), 1)
+    encoder.CHARACTERS = 100
+    want = [Encoder(Vocabulary(PIECES), 1)("ab" * i) for i in range(60)]
+    assert [encoder("ab" * i) for i in range(60)] == want
+    assert encoder.words.characters < 300
+
+
 def test_pieces_may_not_cross_words():
     with pytest.raises(ValueError):
         Vocabulary([*PIECES, ("a▁b", -1.0, False)])
@@ -60,6 +68,10 @@ def test_round_trip(spark, tiny):
     extra = spark.createDataFrame([(i, t, 1) for i, t in odd], "doc_id long, text string, ids int")
     for docs in (extra, extra.limit(0), read_table(spark, tiny, "documents")):
         want = sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
-        assert sorted(map(tuple, join_pieces(segment(docs)).collect()), key=str) == want
-    assert document_pieces(spark, tiny).where("size(others) = 3").count() > 150
+        decoded = segment(docs).select("doc_id", text_of_pieces("ids"))
+        assert sorted(map(tuple, decoded.collect()), key=str) == want
+    pieces = document_pieces(spark, tiny)
+    assert pieces.where("size(others) = 3").count() > 150
+    digests = read_table(spark, tiny, "documents").selectExpr("doc_id", "sha2(text, 256)")
+    assert pieces.select("doc_id", "text_sha256").exceptAll(digests).isEmpty()
     assert Vocabulary.load(default_model()).best(" the")[0] == (272,)  # one piece, not two
