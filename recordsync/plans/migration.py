@@ -17,6 +17,11 @@ OBJECTS = {
     "Task": ("activities", "00T"),
 }
 REFERENCES = {"Account": "parent_id", "Contact": "account_id", "Opportunity": "account_id", "Task": "what_id"}
+# Columns of the id map, and those that hold them while references are moved.
+LINKS = {
+    "source_id": "id", "new_id": "_new_id", "related_source_id": "_related_source", "related_id": "_related",
+    "who_source_id": "_who_source", "who_id": "_who",
+}
 
 
 def migrate_org(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,21 +42,20 @@ def migrate_org(spark: SparkSession, folder: str) -> DataFrame:
     opportunities = ids["Opportunity"].join(ids["Account"], "source_id", "left_anti")
     referred = {name: ids["Account"] for name in OBJECTS} | {"Task": ids["Account"].unionByName(opportunities)}
 
-    moved = None
+    # References are moved on ids alone; each whole record is shuffled once, to meet its new ids.
     for name, records in live.items():
         own = ids[name].select(F.col("source_id").alias("id"), F.col("new_id").alias("_new_id"))
-        copy = M.move_reference(records.join(own, "id"), REFERENCES[name], referred[name], "_related_source", "_related")
+        known = records.select("id", REFERENCES[name], *(["who_id"] if name == "Task" else [])).join(own, "id")
+        known = M.move_reference(known, REFERENCES[name], referred[name], "_related_source", "_related")
         changed = {"id": "_new_id", REFERENCES[name]: "_related"}
         if name == "Task":
-            copy = M.move_reference(copy, "who_id", ids["Contact"], "_who_source", "_who")
+            known = M.move_reference(known, "who_id", ids["Contact"], "_who_source", "_who")
             changed["who_id"] = "_who"
         else:
-            copy = copy.withColumns({"_who_source": F.lit(None).cast("string"), "_who": F.lit(None).cast("string")})
-        workspace.written(M.copied(copy, changed), f"{out}/target/{OBJECTS[name][0]}")
-        links = copy.select(
-            F.lit(name).alias("object_name"), F.col("id").alias("source_id"), F.col("_new_id").alias("new_id"),
-            F.col("_related_source").alias("related_source_id"), F.col("_related").alias("related_id"),
-            F.col("_who_source").alias("who_source_id"), F.col("_who").alias("who_id"),
-        )
-        moved = links if moved is None else moved.unionByName(links)
-    return workspace.written(moved, f"{out}/id_map")
+            known = known.withColumns({"_who_source": F.lit(None).cast("string"), "_who": F.lit(None).cast("string")})
+        links = known.select(*[F.col(column).alias(link) for link, column in LINKS.items()])
+        links = workspace.written(links, f"{out}/id_map/object_name={name}")
+        new = links.select(F.col("source_id").alias("id"), *[F.col(link).alias(LINKS[link]) for link in ("new_id", "related_id", "who_id")])
+        workspace.written(M.copied(records.join(new, "id"), changed), f"{out}/target/{OBJECTS[name][0]}")
+    schema = ", ".join(f"{column} string" for column in ("object_name", *LINKS))
+    return spark.read.schema(schema).parquet(f"{out}/id_map").select("object_name", *LINKS)

@@ -98,6 +98,37 @@ def test_migration_points_references_at_copies(spark, tiny):
     assert related.where("related_id IS DISTINCT FROM expected").count() == 0
 
 
+def test_migration_joins_whole_records_once(spark, scratch, monkeypatch):
+    tables = {
+        "accounts": ([("a", "c", "A", False), ("b", None, "B", True), ("c", "c", "C", False), ("d", "b", "D", False)],
+                     "id string, parent_id string, name string, is_deleted boolean"),
+        "contacts": ([("p", "a", "P", False), ("q", "b", "Q", False)], "id string, account_id string, name string, is_deleted boolean"),
+        "opportunities": ([("o", "d", "O")], "id string, account_id string, name string"),
+        "activities": ([("t", "o", "p", "T", False), ("u", "c", "x", "U", False), ("v", "b", None, "V", False)],
+                       "id string, what_id string, who_id string, subject string, is_deleted boolean"),
+    }
+    for table, (records, schema) in tables.items():
+        spark.createDataFrame(records, schema).write.parquet(f"{scratch}/{table}.parquet")
+    targets, written = {}, migration.workspace.written
+
+    def watched(df, path):
+        if "/target/" in path:
+            targets[os.path.basename(path)] = df._jdf.queryExecution().optimizedPlan().toString().count("Join "), path
+        return written(df, path)
+
+    monkeypatch.setattr(migration.workspace, "written", watched)
+    moved = {r.source_id: r for r in migration.migrate_org(spark, scratch).collect()}
+    new = {old: r.new_id for old, r in moved.items()}
+    assert sorted(new) == list("acdopqtuv") and moved["t"].object_name == "Task"
+    assert {old: (r.related_source_id, r.who_source_id) for old, r in moved.items() if r.related_source_id} == {
+        "a": ("c", None), "c": ("c", None), "p": ("a", None), "o": ("d", None), "t": ("o", "p"), "u": ("c", None),
+    }
+    assert {table: joins for table, (joins, _) in targets.items()} == dict.fromkeys(tables, 1)
+    assert rows(spark.read.parquet(targets["activities"][1]), "subject") == [
+        (new["t"], new["o"], new["p"], "T", False), (new["u"], new["c"], None, "U", False), (new["v"], None, None, "V", False),
+    ]
+
+
 def test_preflight_names_the_first_problem(spark):
     declared = describes(
         spark, ("Id", "id", 18, False), ("Name", "string", 3, False), ("Revenue", "currency", None, None),
