@@ -10,7 +10,8 @@ cost one comparison each and damage is found in a few small joins.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from recordsync.workspace import ship_by_value
 RANGE_BYTES = 1 << 16
 FANOUT = 16
 PAGES_PER_ARCHIVE = 1000
+PAGES_AT_ONCE = 100
 MAGIC = b"WARC/1.1\r\n"
 RECORD_END = b"\r\n\r\n"
 HEAD = re.compile(rb"WARC/1\.1\r\n(?:[^\r\n]+\r\n)*?Content-Length: (\d+)\r\n(?:[^\r\n]+\r\n)*\r\n")
@@ -38,22 +40,47 @@ def warc_record(url: Column, payload: Column) -> Column:
     return F.concat(head, payload)
 
 
-def _placed(pages: DataFrame, pages_per_archive: int) -> DataFrame:
-    """``archive, page_id, value, digest``: the archive and record of every page."""
+def _archive(pages_per_archive: int) -> Column:
+    """The number of a page's archive."""
     nameless = -1 - F.pmod(F.xxhash64("url", "html"), F.lit(pages_per_archive))
-    archive = F.coalesce(F.floor(F.col("page_id") / pages_per_archive), nameless).alias("archive")
-    rows = pages.select(archive, "page_id", warc_record(F.col("url"), F.col("html")).alias("value"))
+    return F.coalesce(F.floor(F.col("page_id") / pages_per_archive), nameless).alias("archive")
+
+
+def _records(pages: DataFrame) -> DataFrame:
+    """``archive, page_id, value, digest`` of pages with an ``archive``: their records and the hashes of the stored bytes."""
+    rows = pages.select("archive", "page_id", warc_record(F.col("url"), F.col("html")).alias("value"))
     return rows.withColumn("digest", F.sha2(F.concat("value", F.lit(RECORD_END.decode())).cast("binary"), 256))
 
 
+def _with_html(pages: DataFrame, change: Callable[[bytes], bytes]) -> DataFrame:
+    """``pages`` with ``change`` made to each ``html``, the last column; few are held at once, as they can be long."""
+
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                *others, html = batch.slice(start, PAGES_AT_ONCE).columns
+                html = pa.array([change(v.as_py()) for v in html], pa.binary())
+                yield pa.RecordBatch.from_arrays([*others, html], batch.schema.names)
+
+    return pages.mapInArrow(changed, pages.schema)
+
+
+def packed_pages(pages: DataFrame, pages_per_archive: int = PAGES_PER_ARCHIVE) -> DataFrame:
+    """``archive, page_id, url, html`` of every page, where ``html`` is compressed for the way to its archive."""
+    html = F.coalesce("html", F.lit("")).cast("binary").alias("html")
+    return _with_html(pages.select(_archive(pages_per_archive), "page_id", "url", html), zlib.compress)
+
+
 def write_archives(pages: DataFrame, folder: str, pages_per_archive: int = PAGES_PER_ARCHIVE) -> None:
     """Write ``pages`` to the new ``folder`` as WARC files, one in each sub-folder ``archive=<number>``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``.  An archive holds the pages of one
     range of ids in order, so its size is bounded.  Repeated rows are records of their
     own.  Pages with a null id are spread by their content over archives with negative numbers.
+    Pages are shuffled compressed and stored plain, so that a damaged byte harms one only.
     """
-    rows = _placed(pages, pages_per_archive).repartition("archive").sortWithinPartitions("archive", "page_id", "digest")
+    met = _with_html(packed_pages(pages, pages_per_archive).repartition("archive"), zlib.decompress)
+    rows = _records(met.withColumn("html", F.col("html").cast("string"))).sortWithinPartitions("archive", "page_id", "digest")
     rows.select("archive", "value").write.partitionBy("archive").option("lineSep", RECORD_END.decode()).text(folder)
 
 
@@ -64,7 +91,7 @@ def archive_index(pages: DataFrame, pages_per_archive: int = PAGES_PER_ARCHIVE)
     lengths and hashes are shuffled.
     """
     length = (F.octet_length("value") + len(RECORD_END)).cast("long").alias("length")
-    rows = _placed(pages, pages_per_archive).select("archive", "page_id", length, "digest")
+    rows = _records(pages.withColumn("archive", _archive(pages_per_archive))).select("archive", "page_id", length, "digest")
     before = "sum(length) OVER (PARTITION BY archive ORDER BY page_id, digest ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return rows.select("archive", F.coalesce(F.expr(before), F.lit(0)).alias("offset"), "length", "digest")
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
 from glob import glob
 
-from recordsync.llm.archive_audit import archive_index, audit_replicas, index_archives, read_records, write_archives
+from recordsync.llm.archive_audit import archive_index, audit_replicas, index_archives, packed_pages, read_records, write_archives
 
 
 def test_locates_damage(spark):
@@ -43,6 +44,15 @@ def test_a_flipped_byte_in_a_stored_file_is_located(spark, scratch):
     assert sorted((r.archive, r.offset, r.status) for r in got) == [(1, spans[42][0], "changed"), (1, spans[60][0], "changed")]
 
 
+def test_pages_are_shuffled_compressed(spark):
+    """Every page travels once, in less than half of its size."""
+    html = "".join(f"<p>paragraph {i} of a made-up page</p>" for i in range(100))
+    pages = spark.createDataFrame([(i, f"http://x/{i}", html) for i in range(250)], "page_id long, url string, html string")
+    packed = packed_pages(pages, 100).collect()
+    assert sorted((r.archive, r.page_id) for r in packed) == [(i // 100, i) for i in range(250)]
+    assert all(2 * len(r.html) < len(html) and zlib.decompress(r.html) == html.encode() for r in packed)
+
+
 def test_records_are_found_whatever_their_heads():
     """Made-up bytes: a record whose length is wrong, and one cut off."""
     record = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
